@@ -1,0 +1,43 @@
+"""Keyed tables kept current by micro-batches.
+
+Parquet cannot update rows, so each micro-batch appends the rows it changed
+under ``batch_id=<id>``; the current table is the newest row per key. Writing
+a batch overwrites exactly its own folder, so replaying a batch after a
+failure changes nothing. Tombstones are not needed: the jobs here only ever
+replace a key's row, never remove it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class ChangelogTable:
+    def __init__(self, spark: SparkSession, path: str, keys):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = [keys] if isinstance(keys, str) else list(keys)
+
+    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(conf).exists(p)
+
+    def current(self) -> DataFrame:
+        """The newest row per key over all written batches."""
+        rows = self.spark.read.parquet(self.path)
+        values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+        return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def run_available(stream_writer, checkpoint: str):
+    """Run a stream over everything available now, then stop; resumes from ``checkpoint``."""
+    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
