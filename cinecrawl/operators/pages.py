@@ -7,9 +7,9 @@ Design notes for scale:
 * ``dedupe_pages`` aggregates only the light columns. One page may hold a
   large share of all fetches; the aggregation is partial (map-side) first, so
   such a page costs one row per task before the shuffle.
-* ``chosen_page_html`` brings ``html`` back only for the chosen fetches with
-  an equi-join on the unique ``page_id``; adaptive execution turns it into a
-  broadcast join only when the chosen side is measured small at run time.
+* ``parsed_pages`` extracts fields from every usable fetch where it was
+  scanned, then chooses one fetch per page over the compact fields. ``html``
+  never crosses a shuffle; repeat fetches cost parse time instead.
 * ``extract_page_fields`` is the single Python stage (Arrow batches); filter
   the kinds you need before it, as filters do not pass through it.
 """
@@ -163,7 +163,39 @@ def extract_page_fields(pages_with_html: DataFrame) -> DataFrame:
     return prepared.mapInArrow(body, FIELDS_SCHEMA)
 
 
+def spread_for_python(df: DataFrame, key: str = "page_id") -> DataFrame:
+    """Give a CPU-heavy Python stage at least one task per core.
+
+    Large inputs already arrive in many scan splits and are left alone; only an
+    input with fewer splits than the cluster has cores is reshuffled, which is
+    then cheap by definition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
+
+
+def choose_parsed(fields: DataFrame) -> DataFrame:
+    """The parsed fields of the earliest fetch per page key (ties: smaller page_id).
+
+    A partial aggregation keeps one row per key per task before the shuffle,
+    so a page fetched very often costs one row per task, not one per fetch.
+    """
+    values = [c for c in fields.columns if c != "page_key"]
+    chosen = fields.groupBy("page_key").agg(
+        F.min_by(F.struct(*values), F.struct("fetched_at", "page_id")).alias("f")
+    )
+    return chosen.select("page_key", *[F.col(f"f.{c}").alias(c) for c in values])
+
+
+def parsed_fetches(pages: DataFrame, site: Site = DEFAULT_SITE, kinds=("title", "person", "listing")) -> DataFrame:
+    """Raw fields of every usable fetch of the given kinds (no ``html``)."""
+    usable = usable_fetches(pages, site).where(F.col("kind").isin(list(kinds)))
+    usable = usable.select("page_id", "page_key", "kind", "url", "fetched_at", "html")
+    return extract_page_fields(spread_for_python(usable))
+
+
 def parsed_pages(pages: DataFrame, site: Site = DEFAULT_SITE, kinds=("title", "person", "listing")) -> DataFrame:
     """Chosen pages of the given kinds with their raw fields (no ``html``)."""
-    chosen = chosen_pages(pages, site, kinds)
-    return extract_page_fields(chosen_page_html(pages, chosen))
+    return choose_parsed(parsed_fetches(pages, site, kinds))

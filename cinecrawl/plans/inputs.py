@@ -1,8 +1,9 @@
 """Shared inputs of the jobs: the crawl, its chosen pages and their extracted fields.
 
-One ``CrawlInputs`` is built per job run. The extracted fields (the only
-Python stage) are checkpointed once and reused by every branch of the job's
-plan, since Spark would otherwise run the Python stage once per branch.
+One ``CrawlInputs`` is built per job run. The extracted fields of the chosen
+pages (the only Python stage) are checkpointed once and reused by every
+branch of the job's plan, since Spark would otherwise run the Python stage
+once per branch.
 """
 
 from __future__ import annotations
@@ -38,8 +39,7 @@ class CrawlInputs:
 
     @cached_property
     def fields(self) -> DataFrame:
-        chosen = self.chosen.where(F.col("kind").isin(list(self.kinds)))
-        return materialize(pages.extract_page_fields(pages.chosen_page_html(self.pages, chosen)))
+        return materialize(pages.parsed_pages(self.pages, self.site, self.kinds))
 
     @cached_property
     def titles(self) -> DataFrame:
@@ -94,10 +94,7 @@ class CrawlInputs:
     @cached_property
     def fetch_ratings(self) -> DataFrame:
         """The rating of every usable title fetch, not only the chosen one."""
-        usable = pages.usable_fetches(self.pages, self.site).where(F.col("kind") == "title")
-        fields = pages.extract_page_fields(
-            usable.select("page_id", "page_key", "kind", "url", "fetched_at", "html")
-        )
+        fields = pages.parsed_fetches(self.pages, self.site, ("title",))
         return materialize(fields.select(
             F.col("page_key").alias("movie_id"), "page_id", "fetched_at",
             score_value("rating_text").alias("score"),

@@ -17,7 +17,7 @@ from cinecrawl.functions.fields import score_value
 from cinecrawl.functions.urls import page_kind
 from cinecrawl.operators import catalog as cat
 from cinecrawl.operators import listings, people, scores, titles
-from cinecrawl.operators.pages import extract_page_fields, is_usable, split_quarantine, with_page_class
+from cinecrawl.operators.pages import choose_parsed, extract_page_fields, is_usable, split_quarantine, with_page_class
 from cinecrawl.site import DEFAULT_SITE, Site
 from cinecrawl.sources import sinks
 from cinecrawl.streaming.changelog import ChangelogTable, run_available
@@ -103,11 +103,7 @@ def stream_latest_ratings(pages: DataFrame, location: str, site: Site = DEFAULT_
 
 def _chosen_fields_stream(pages: DataFrame, kinds, site: Site) -> DataFrame:
     """Streaming aggregation: the extracted fields of the earliest usable fetch per page key."""
-    fields = _parsed_usable(pages, kinds, site)
-    values = [c for c in fields.columns if c != "page_key"]
-    return fields.groupBy("page_key").agg(
-        F.min_by(F.struct(*values), F.struct(*FETCH_ORDER)).alias("f")
-    ).select("page_key", *[F.col(f"f.{c}").alias(c) for c in values])
+    return choose_parsed(_parsed_usable(pages, kinds, site))
 
 
 def catalog_stream_ingest(pages: DataFrame, location: str, site: Site = DEFAULT_SITE) -> DataFrame:
