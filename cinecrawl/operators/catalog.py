@@ -50,8 +50,30 @@ def read_stored_catalog(stored: DataFrame) -> DataFrame:
     )
 
 
-def to_store_layout(catalog: DataFrame) -> DataFrame:
-    """Catalog rows in the store's layout, with its sentinels for missing values."""
+PERSON_SLOTS = (("director_id", "director", 1), ("actor_1_id", "actor", 1),
+                ("actor_2_id", "actor", 2), ("actor_3_id", "actor", 3))
+
+
+def placeholder_id(movie_id: F.Column, role: str, slot: int) -> F.Column:
+    """A stand-in person id for an empty credit slot: 'er' and seven hex digits.
+
+    Derived from the movie, role and slot, so rewriting the same catalog gives
+    the same ids; a store whose person columns must not be NULL can take them.
+    """
+    key = F.concat_ws(":", movie_id, F.lit(role), F.lit(str(slot)))
+    return F.concat(F.lit("er"), F.substring(F.md5(key), 1, 7))
+
+
+def to_store_layout(catalog: DataFrame, placeholder_ids: bool = False) -> DataFrame:
+    """Catalog rows in the store's layout, with its sentinels for missing values.
+
+    Missing person ids stay NULL unless ``placeholder_ids`` is set, which fills
+    them with :func:`placeholder_id`.
+    """
+    people = [
+        (F.coalesce(F.col(c), placeholder_id(F.col("movie_id"), role, slot)) if placeholder_ids else F.col(c)).alias(c)
+        for c, role, slot in PERSON_SLOTS
+    ]
     return catalog.select(
         F.col("movie_id").alias("id"),
         "url",
@@ -60,7 +82,7 @@ def to_store_layout(catalog: DataFrame) -> DataFrame:
         F.coalesce("aspect_ratio", F.lit("-1")).alias("aspect_ratio"),
         F.col("release_year").cast("string").alias("release_date"),
         F.coalesce("runtime", F.lit(-1)).alias("runtime"),
-        "director_id", "actor_1_id", "actor_2_id", "actor_3_id",
+        *people,
         F.coalesce("gross", F.lit("-1")).alias("gross"),
     )
 

@@ -83,17 +83,21 @@ def top_people(scores: DataFrame, profiles: DataFrame, k: int = 20, min_titles:
 
 
 def most_fetched_pages(pages: DataFrame, site: Site = DEFAULT_SITE, k: int = 20) -> DataFrame:
-    """The ``k`` page keys fetched most often (allowed hosts, any status), with their share of all rows."""
-    total = pages.agg(F.count(F.lit(1)).alias("total_rows"))
+    """The ``k`` page keys fetched most often (allowed hosts, any status), with their share of all rows.
+
+    The global top-k keeps ``k`` rows per task before its single final sort, and
+    the row total is a scalar subquery, so nothing but ``k`` rows meets in one place.
+    """
+    total_rows = pages.select(F.count(F.lit(1))).scalar()
     counts = (
         with_page_class(pages.select("page_id", "url"), site).where(F.col("allowed"))
         .groupBy("page_key").agg(F.first("kind").alias("kind"), F.count(F.lit(1)).alias("fetches"))
     )
     top = counts.orderBy(F.col("fetches").desc(), F.col("page_key")).limit(k)
     w = Window.orderBy(F.col("fetches").desc(), F.col("page_key"))
-    return top.crossJoin(total).select(
+    return top.select(
         F.row_number().over(w).alias("rank"), "page_key", "kind", "fetches",
-        (F.col("fetches") / F.col("total_rows")).alias("share"),
+        (F.col("fetches") / total_rows).cast("double").alias("share"),
     )
 
 

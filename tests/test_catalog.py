@@ -57,6 +57,21 @@ def test_store_layout_sentinels(spark):
     assert (empty.name, empty.score, empty.gross, empty.runtime, empty.aspect_ratio) == ("Error", -1.0, "-1", -1, "-1")
 
 
+def test_placeholder_ids_only_on_request(spark):
+    catalog = _catalog(spark, CATALOG_ROWS)
+    plain = {r.id: r for r in cat.to_store_layout(catalog).collect()}
+    assert plain["tt0000001"].actor_2_id is None
+    filled = {r.id: r for r in cat.to_store_layout(catalog, placeholder_ids=True).collect()}
+    again = {r.id: r for r in cat.to_store_layout(catalog, placeholder_ids=True).collect()}
+    one = filled["tt0000001"]
+    assert one.actor_1_id == "nm0000002" and one.actor_3_id == "nm0000003"
+    assert len(one.actor_2_id) == 9 and one.actor_2_id.startswith("er")
+    assert filled == again
+    empty = filled["tt0000002"]
+    ids = [empty.director_id, empty.actor_1_id, empty.actor_2_id, empty.actor_3_id]
+    assert len(set(ids)) == 4 and all(i.startswith("er") for i in ids)
+
+
 def test_insert_new_keeps_stored_rows(spark):
     stored = spark.createDataFrame(STORED_ROWS, STORED_SCHEMA)
     new = cat.insert_new_movies(_catalog(spark, CATALOG_ROWS), stored)
