@@ -280,14 +280,46 @@ def page_fields(kind: str, html: str | None) -> dict:
     return extractor(parse_html(html))
 
 
-def extract_batches(batches, passthrough: tuple):
-    """``mapInArrow`` body: keep ``passthrough`` columns, replace ``html`` by raw fields."""
+def earliest_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows of ``batch`` that are the earliest (fetched_at, then page_id) for their page_key.
+
+    A row that is not the earliest of its key within one batch can never be
+    the earliest overall, so it need not be parsed when only the chosen fetch
+    per page is wanted.
+    """
+    keys = batch.column("page_key").to_pylist()
+    times = batch.column("fetched_at").to_pylist()
+    ids = batch.column("page_id").to_pylist()
+    best: dict = {}
+    for i, key in enumerate(keys):
+        order = (times[i] is None, times[i], ids[i])
+        current = best.get(key)
+        if current is None or order < current[0]:
+            best[key] = (order, i)
+    if len(best) == len(keys):
+        return batch
+    return batch.take(pa.array(sorted(i for _, i in best.values()), type=pa.int64()))
+
+
+def extract_batches(batches, passthrough: tuple, earliest_only: bool = False):
+    """``mapInArrow`` body: keep ``passthrough`` columns, replace ``html`` by raw fields.
+
+    Identical bodies within a batch are parsed once. With ``earliest_only``,
+    only the earliest fetch per page key in each batch is kept (see
+    :func:`earliest_rows`).
+    """
     for batch in batches:
+        if earliest_only:
+            batch = earliest_rows(batch)
         kinds = batch.column("kind").to_pylist()
         htmls = batch.column("html").to_pylist()
         columns = {name: [] for name in STRING_FIELDS + LIST_FIELDS}
+        parsed: dict = {}
         for kind, html in zip(kinds, htmls):
-            fields = page_fields(kind, html)
+            memo_key = (kind, html)
+            fields = parsed.get(memo_key)
+            if fields is None:
+                fields = parsed[memo_key] = page_fields(kind, html)
             for name in STRING_FIELDS:
                 columns[name].append(fields.get(name))
             for name in LIST_FIELDS:

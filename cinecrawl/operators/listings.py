@@ -107,9 +107,16 @@ def reach_from(starts: DataFrame, succ: DataFrame, node_count: int) -> DataFrame
     d + 2^k, then keeps the smallest depth per (start, node). After
     ceil(log2(n)) + 1 rounds every depth below 2n is covered, which covers every
     simple path and closes every cycle.
+
+    Once rounds 0..k-1 have run, every walk position below 2^k is reached. If
+    round k then adds no new (start, node) pair, the positions 2^k..2^(k+1)-1
+    of every walk are missing or revisits, and since each node has at most one
+    successor so are all later ones: the loop stops there, after about
+    log2 of the longest chain rather than of all nodes.
     """
     rounds = max(1, math.ceil(math.log2(max(node_count, 2))) + 1)
-    reached = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("depth"))
+    reached = materialize(starts.select("start", F.col("start").alias("node"), F.lit(0).alias("depth")))
+    pairs = reached.count()
     jump = succ
     for k in range(rounds):
         step = 1 << k
@@ -119,6 +126,10 @@ def reach_from(starts: DataFrame, succ: DataFrame, node_count: int) -> DataFrame
         reached = materialize(
             reached.unionByName(advanced).groupBy("start", "node").agg(F.min("depth").alias("depth"))
         )
+        grown = reached.count()
+        if grown == pairs:
+            break
+        pairs = grown
         if k + 1 < rounds:
             j2 = jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.node"), "inner")
             jump = materialize(j2.select(F.col("a.node").alias("node"), F.col("b.nxt").alias("nxt")))

@@ -142,11 +142,14 @@ FIELDS_SCHEMA = T.StructType(
 )
 
 
-def extract_page_fields(pages_with_html: DataFrame) -> DataFrame:
+def extract_page_fields(pages_with_html: DataFrame, earliest_only: bool = False) -> DataFrame:
     """Raw fields of each page (``page_id, page_key, kind, url, fetched_at, html``).
 
     Row ids are matched on the raw text in the JVM; the structural selectors
     run in one Arrow-batched Python pass. ``html`` is not carried further.
+    With ``earliest_only`` a fetch that is not the earliest of its page key
+    within its Arrow batch is dropped before parsing; use it only when the
+    earliest fetch per key is chosen afterwards.
     """
     is_person = F.col("kind") == "person"
     empty = F.array().cast("array<string>")
@@ -158,7 +161,8 @@ def extract_page_fields(pages_with_html: DataFrame) -> DataFrame:
         .otherwise(empty).alias("director_row_ids"),
     )
     body = functools.partial(
-        html_fields.extract_batches, passthrough=tuple(name for name, _ in PASSTHROUGH)
+        html_fields.extract_batches, passthrough=tuple(name for name, _ in PASSTHROUGH),
+        earliest_only=earliest_only,
     )
     return prepared.mapInArrow(body, FIELDS_SCHEMA)
 
@@ -189,13 +193,18 @@ def choose_parsed(fields: DataFrame) -> DataFrame:
     return chosen.select("page_key", *[F.col(f"f.{c}").alias(c) for c in values])
 
 
-def parsed_fetches(pages: DataFrame, site: Site = DEFAULT_SITE, kinds=("title", "person", "listing")) -> DataFrame:
+def parsed_fetches(pages: DataFrame, site: Site = DEFAULT_SITE, kinds=("title", "person", "listing"),
+                   earliest_only: bool = False) -> DataFrame:
     """Raw fields of every usable fetch of the given kinds (no ``html``)."""
     usable = usable_fetches(pages, site).where(F.col("kind").isin(list(kinds)))
     usable = usable.select("page_id", "page_key", "kind", "url", "fetched_at", "html")
-    return extract_page_fields(spread_for_python(usable))
+    return extract_page_fields(spread_for_python(usable), earliest_only)
 
 
 def parsed_pages(pages: DataFrame, site: Site = DEFAULT_SITE, kinds=("title", "person", "listing")) -> DataFrame:
-    """Chosen pages of the given kinds with their raw fields (no ``html``)."""
-    return choose_parsed(parsed_fetches(pages, site, kinds))
+    """Chosen pages of the given kinds with their raw fields (no ``html``).
+
+    Repeat fetches are thinned inside the Python stage (earliest per key and
+    batch) before parsing, then the earliest per key overall is chosen.
+    """
+    return choose_parsed(parsed_fetches(pages, site, kinds, earliest_only=True))

@@ -81,9 +81,9 @@ def stream_dedupe_pages(pages: DataFrame, location: str, site: Site = DEFAULT_SI
     return chosen.select("page_key", "c.kind", "c.page_id", "c.url", "c.fetched_at", "fetches", "distinct_urls")
 
 
-def _parsed_usable(pages: DataFrame, kinds, site: Site) -> DataFrame:
+def _parsed_usable(pages: DataFrame, kinds, site: Site, earliest_only: bool = False) -> DataFrame:
     usable = with_page_class(pages, site).where(is_usable() & F.col("kind").isin(list(kinds)))
-    return extract_page_fields(usable.select("page_id", "page_key", "kind", "url", "fetched_at", "html"))
+    return extract_page_fields(usable.select("page_id", "page_key", "kind", "url", "fetched_at", "html"), earliest_only)
 
 
 def stream_latest_ratings(pages: DataFrame, location: str, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -103,7 +103,7 @@ def stream_latest_ratings(pages: DataFrame, location: str, site: Site = DEFAULT_
 
 def _chosen_fields_stream(pages: DataFrame, kinds, site: Site) -> DataFrame:
     """Streaming aggregation: the extracted fields of the earliest usable fetch per page key."""
-    return choose_parsed(_parsed_usable(pages, kinds, site))
+    return choose_parsed(_parsed_usable(pages, kinds, site, earliest_only=True))
 
 
 def catalog_stream_ingest(pages: DataFrame, location: str, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -134,3 +134,20 @@ def test_one_python_stage_and_no_html_after_it(fields):
     assert "CartesianProduct" not in plan
     schema_names = set(fields.columns)
     assert "html" not in schema_names
+
+
+def test_earliest_rows_per_batch():
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from cinecrawl.functions.html_fields import earliest_rows
+
+    t = dt.datetime(2026, 3, 2)
+    batch = pa.RecordBatch.from_pydict({
+        "page_key": ["a", "b", "a", "a", "b"],
+        "fetched_at": [t + dt.timedelta(hours=2), t, t + dt.timedelta(hours=1), t + dt.timedelta(hours=1), t],
+        "page_id": [1, 9, 5, 4, 8],
+    })
+    kept = earliest_rows(batch).to_pydict()
+    assert sorted(zip(kept["page_key"], kept["page_id"])) == [("a", 4), ("b", 8)]
