@@ -346,3 +346,40 @@ def late_arrivals(pages: DataFrame, allowance_seconds: int = 3600, block_rows: i
 
 def page_key_of(url: str = "url") -> F.Column:
     return page_key(url, page_kind(url))
+
+
+def stored_score_drift(people: DataFrame, recomputed: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Scored stored people whose stored count or mean disagrees with a recompute from the crawl.
+
+    ``people``: stored rows with ``role``; ``recomputed``: ``person_scores`` output.
+    A stored row counted from repeated records, or from titles whose rating has
+    since moved, shows up here. People the crawl cannot rate (no page, or no
+    rated title on it) are left out: there is nothing to compare with.
+    """
+    stored = people.where(F.coalesce(F.col("movie_num"), F.lit(0)) > 0).select(
+        "role", F.col("id").alias("person_id"),
+        F.col("movie_num").cast("bigint").alias("stored_num"), F.col("actor_score").alias("stored_avg"),
+    )
+    crawl = recomputed.where(F.col("movie_num") > 0).select(
+        "role", "person_id", F.col("movie_num").alias("crawl_num"), F.col("avg_score").alias("crawl_avg")
+    )
+    joined = stored.join(crawl, ["role", "person_id"], "inner")
+    delta = F.col("stored_avg") - F.col("crawl_avg")
+    off = (F.col("stored_num") != F.col("crawl_num")) | F.coalesce(F.abs(delta) > tolerance, F.lit(True))
+    return joined.where(off).select(
+        "role", "person_id", "stored_num", "crawl_num", "stored_avg", "crawl_avg", delta.alias("delta")
+    )
+
+
+def genre_person_scores(catalog: DataFrame, min_movies: int = 2) -> DataFrame:
+    """Per genre, role and person: rated catalog movies billing them in that genre and their mean.
+
+    A movie counts in each of its genres and once per person and role, whatever
+    the slot. Only people with at least ``min_movies`` rated movies in the genre are kept.
+    """
+    credits = movie_credits(catalog).select("movie_id", "role", "person_id").distinct()
+    rated = catalog.where(F.col("score").isNotNull()).select("movie_id", "score", F.explode("genres").alias("genre"))
+    per_genre = credits.join(rated, "movie_id").groupBy("genre", "role", "person_id").agg(
+        F.count(F.lit(1)).alias("movies"), _mean("score").alias("avg_score")
+    )
+    return per_genre.where(F.col("movies") >= min_movies)

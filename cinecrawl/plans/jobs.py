@@ -311,6 +311,17 @@ def person_name_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.person_name_changes(crawl.stored_people, crawl.profiles)
 
 
+def stored_score_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored person means that disagree with a recompute from this crawl's filmographies."""
+    crawl = CrawlInputs(spark, base_dir, kinds=("title", "person"))
+    return reports.stored_score_drift(crawl.stored_people, scores.person_scores(crawl.resolved))
+
+
+def genre_person_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each person's mean rating over the catalog movies billing them, per genre."""
+    return reports.genre_person_scores(_catalog(spark, base_dir))
+
+
 def top_people(spark: SparkSession, base_dir: str) -> DataFrame:
     crawl = CrawlInputs(spark, base_dir, kinds=("title", "person"))
     return reports.top_people(scores.person_scores(crawl.resolved), crawl.profiles)

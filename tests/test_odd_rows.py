@@ -35,6 +35,8 @@ KEYS = {
     "catalog_stream_ingest": ["movie_id"],
     "score_stream_update": ["role", "person_id"],
     "stream_dedupe_pages": ["page_key"],
+    "stored_score_drift": ["role", "person_id"],
+    "genre_person_scores": ["genre", "role", "person_id"],
 }
 
 
