@@ -5,6 +5,12 @@ under ``batch_id=<id>``; the current table is the newest row per key. Writing
 a batch overwrites exactly its own folder, so replaying a batch after a
 failure changes nothing. Tombstones are not needed: the jobs here only ever
 replace a key's row, never remove it.
+
+Every ``compact_every`` batches the current table is also written whole under
+``compacted/upto=<id>``. Reads start from the newest such base and add only
+the batches after it, so the cost of a read stops growing with the number of
+batches. Folders already superseded are left in place (they may be on shared
+storage other readers still use) and simply no longer read.
 """
 
 from __future__ import annotations
@@ -12,25 +18,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMPACT_EVERY = 20
+
 
 class ChangelogTable:
-    def __init__(self, spark: SparkSession, path: str, keys):
+    def __init__(self, spark: SparkSession, path: str, keys, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = [keys] if isinstance(keys, str) else list(keys)
+        self.compact_every = compact_every
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(conf), p
+
+    def _ids(self, folder: str, prefix: str) -> list[int]:
+        fs, root = self._fs(folder)
+        if not fs.exists(root):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        complete = []
+        for name in names:
+            if not name.startswith(prefix):
+                continue
+            marker_fs, marker = self._fs(f"{folder}/{name}/_SUCCESS")
+            if marker_fs.exists(marker):
+                complete.append(int(name.split("=", 1)[1]))
+        return sorted(complete)
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.current().write.mode("overwrite").parquet(f"{self.path}/compacted/upto={batch_id}")
 
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
+        fs, p = self._fs(self.path)
+        return fs.exists(p)
 
     def current(self) -> DataFrame:
-        """The newest row per key over all written batches."""
-        rows = self.spark.read.parquet(self.path)
+        """The newest row per key: the newest compacted base, then the batches after it."""
+        bases = self._ids(f"{self.path}/compacted", "upto=")
+        base_id = bases[-1] if bases else -1
+        batch_ids = [b for b in self._ids(self.path, "batch_id=") if b > base_id]
+        parts = []
+        if base_id >= 0:
+            parts.append(self.spark.read.parquet(f"{self.path}/compacted/upto={base_id}")
+                         .withColumn("batch_id", F.lit(base_id)))
+        if batch_ids:
+            paths = [f"{self.path}/batch_id={b}" for b in batch_ids]
+            parts.append(self.spark.read.option("basePath", self.path).parquet(*paths))
+        if not parts:
+            raise RuntimeError(f"no batch has been written under {self.path}")
+        rows = parts[0]
+        for extra in parts[1:]:
+            rows = rows.unionByName(extra)
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -155,19 +155,24 @@ def score_stream_update(pages: DataFrame, stored_movies: DataFrame, location: st
     return _latest_snapshot(spark, f"{location}/scores", None)
 
 
-def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+def _batch_ids(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[int]:
+    """Ids of the ``batch_id=<id>`` folders under ``folder`` whose write finished (``marker`` exists)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
-    names = [status.getPath().getName() for status in fs.listStatus(root)]
-    return [int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")]
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/{marker}")):
+            done.append(int(name.split("=", 1)[1]))
+    return done
 
 
 def _latest_snapshot(spark: SparkSession, folder: str, sub: str | None) -> DataFrame:
     """The snapshot written by the highest batch id under ``folder``."""
-    ids = _batch_ids(spark, folder)
+    ids = _batch_ids(spark, folder, f"{sub}/_SUCCESS" if sub else "_SUCCESS")
     if not ids:
         raise RuntimeError(f"no batch has been written under {folder}")
     path = f"{folder}/batch_id={max(ids)}" + (f"/{sub}" if sub else "")

@@ -105,3 +105,17 @@ def test_batch_catalog_job_returns_the_written_catalog(spark, small_dir):
     movies = jobs.movie_catalog_build(spark, small_dir)
     want = CrawlInputs(spark, small_dir, kinds=("title", "listing")).catalog
     assert rows_of(movies, want.columns) == rows_of(want)
+
+
+def test_changelog_compaction_keeps_newest_rows(spark, tmp_path):
+    from cinecrawl.streaming.changelog import ChangelogTable
+
+    table = ChangelogTable(spark, str(tmp_path / "table"), ["k"], compact_every=2)
+    want = {}
+    for batch_id in range(7):
+        rows = [(f"k{(batch_id + i) % 5}", batch_id * 10 + i) for i in range(3)]
+        for k, v in rows:
+            want[k] = v
+        table.write_batch(spark.createDataFrame(rows, "k string, v int"), batch_id)
+        assert {r.k: r.v for r in table.current().collect()} == want
+    assert (tmp_path / "table" / "compacted" / "upto=6").exists()
