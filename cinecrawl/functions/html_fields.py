@@ -111,6 +111,16 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        # The standard parser raises on a marked section it does not know (a
+        # truncated "<![CDATA[" for one); HTML treats such text as a bogus
+        # comment that ends at the next ">", so skip it the same way.
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i + 3)
+            return -1 if end < 0 else end + 1
+
     def handle_data(self, data):
         parent = self.stack[-1]
         if parent.tag in RAW_TEXT_TAGS:
@@ -123,9 +133,18 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_html(html: str) -> Element:
+    """The element tree of ``html``; never raises.
+
+    Should the standard parser still give up on some markup, the tree built up
+    to that point is returned, so one bad page yields missing fields rather
+    than a failed task.
+    """
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    try:
+        builder.feed(html)
+        builder.close()
+    except (AssertionError, ValueError, IndexError, RecursionError):
+        pass
     return builder.root
 
 

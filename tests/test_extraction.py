@@ -151,3 +151,34 @@ def test_earliest_rows_per_batch():
     })
     kept = earliest_rows(batch).to_pydict()
     assert sorted(zip(kept["page_key"], kept["page_id"])) == [("a", 4), ("b", 8)]
+
+
+def test_broken_marked_section_does_not_fail_the_page():
+    # Made-up page with a truncated CDATA section before the fields.
+    page = '<p><![CD junk> <div class="title_wrapper"><h1>Kept</h1></div><span itemprop="ratingValue">6.1</span>'
+    raw = page_fields("title", page)
+    assert raw["title_name"] == "Kept"
+    assert raw["rating_text"] == "6.1"
+
+
+FRAGMENTS = [
+    "<", ">", "</", "<!--", "-->", "<![CDATA[", "<![CD", "<![", "]]>", "<![if ", "<![endif]>", "<script>",
+    "</script>", "&", "&#", "&#x", "&#99999999;", "<div class=", '"', "'", "<!DOCTYPE", "<?xml", "\x00",
+    "<a href=", "<h1>", "</h1>", "<p>", "<table>", "<svg><", "=", "<br/>", "</br>", "<!", "<?", "\r\n", " ",
+    '<div class="plot_summary_wrapper"><div><div>', '<span itemprop="ratingValue">', '<h4>Gross:</h4>',
+    '<h3 class="lister-item-header"><a href="/title/tt1/">', '<div id="filmo-head-director">', "<time>",
+]
+
+
+def test_parser_never_raises():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=5)), max_size=60))
+    def check(parts):
+        text = "".join(parts)
+        for kind in ("title", "person", "listing"):
+            page_fields(kind, text)
+
+    check()
