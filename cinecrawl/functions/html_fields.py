@@ -74,16 +74,29 @@ def _first_text_in_order(node: Element):
 
 
 class _TreeBuilder(HTMLParser):
+    """Builds the element tree. ``open_counts`` counts open elements per tag, so
+    an end tag or a ``<p>``-closing start tag with nothing to close costs O(1)
+    instead of a scan of the whole stack (pages with thousands of unclosed
+    elements would otherwise take quadratic time)."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        self.open_counts: dict = {}
+
+    def _pop_to(self, i: int):
+        for node in self.stack[i:]:
+            self.open_counts[node.tag] -= 1
+        del self.stack[i:]
 
     def _close_p(self):
+        if not self.open_counts.get("p"):
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             tag = self.stack[i].tag
             if tag == "p":
-                del self.stack[i:]
+                self._pop_to(i)
                 return
             if tag in P_SCOPE_BOUNDARIES:
                 return
@@ -96,6 +109,7 @@ class _TreeBuilder(HTMLParser):
         parent.children.append(node)
         if tag not in VOID_TAGS:
             self.stack.append(node)
+            self.open_counts[tag] = self.open_counts.get(tag, 0) + 1
 
     def handle_startendtag(self, tag, attrs):
         if tag in P_CLOSING_TAGS:
@@ -106,9 +120,11 @@ class _TreeBuilder(HTMLParser):
         )
 
     def handle_endtag(self, tag):
+        if not self.open_counts.get(tag):
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
-                del self.stack[i:]
+                self._pop_to(i)
                 return
 
     def parse_marked_section(self, i, report=1):

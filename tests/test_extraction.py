@@ -182,3 +182,14 @@ def test_parser_never_raises():
             page_fields(kind, text)
 
     check()
+
+
+def test_deeply_unclosed_markup_stays_linear():
+    import time
+
+    # Made-up page: thousands of unclosed elements followed by stray end tags.
+    n = 20000
+    page = "<div>" * n + "</span>" * n + "<section>" * n + '<div class="title_wrapper"><h1>Deep</h1></div>'
+    start = time.perf_counter()
+    assert page_fields("title", page)["title_name"] == "Deep"
+    assert time.perf_counter() - start < 5
