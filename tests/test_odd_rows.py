@@ -1,5 +1,5 @@
 """Every job runs over the small tables with nulls, repeated rows and repeated keys,
-and the main outputs keep one row per key."""
+plans no cartesian product or nested-loop join, and keeps one row per key in its main outputs."""
 
 from __future__ import annotations
 
@@ -61,6 +61,8 @@ def _job(name):
 def test_job_runs_on_odd_rows(spark, odd_dir, name):
     df = _job(name)(spark, odd_dir)
     total = df.count()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
     key = KEYS.get(name)
     if key:
         assert df.select(*key).distinct().count() == total, name
