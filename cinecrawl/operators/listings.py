@@ -99,7 +99,7 @@ def listing_graph(chosen: DataFrame, edges: DataFrame):
     return nodes, succ
 
 
-def reach_from(starts: DataFrame, succ: DataFrame, node_count: int) -> DataFrame:
+def reach_from(starts: DataFrame, succ: DataFrame, node_count: int, max_depth: int | None = None) -> DataFrame:
     """All (start, node, depth) with the smallest depth at which ``node`` is reached.
 
     Pointer doubling: ``jump_k`` maps a node to its 2^k-th successor. Round k
@@ -113,8 +113,13 @@ def reach_from(starts: DataFrame, succ: DataFrame, node_count: int) -> DataFrame
     of every walk are missing or revisits, and since each node has at most one
     successor so are all later ones: the loop stops there, after about
     log2 of the longest chain rather than of all nodes.
+
+    With ``max_depth`` only pages at most that many links away are kept, and
+    the rounds stop once steps reach past it.
     """
     rounds = max(1, math.ceil(math.log2(max(node_count, 2))) + 1)
+    if max_depth is not None:
+        rounds = min(rounds, max(1, math.ceil(math.log2(max_depth + 1))))
     reached = materialize(starts.select("start", F.col("start").alias("node"), F.lit(0).alias("depth")))
     pairs = reached.count()
     jump = succ
@@ -133,18 +138,22 @@ def reach_from(starts: DataFrame, succ: DataFrame, node_count: int) -> DataFrame
         if k + 1 < rounds:
             j2 = jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.node"), "inner")
             jump = materialize(j2.select(F.col("a.node").alias("node"), F.col("b.nxt").alias("nxt")))
+    if max_depth is not None:
+        reached = reached.where(F.col("depth") <= max_depth)
     return reached
 
 
-def pagination_reach(seeds: DataFrame, chosen: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every chosen listing page reachable from each seed URL by next links, with its depth."""
+def pagination_reach(seeds: DataFrame, chosen: DataFrame, edges: DataFrame,
+                     max_depth: int | None = None) -> DataFrame:
+    """Every chosen listing page reachable from each seed URL by next links, with its depth
+    (at most ``max_depth`` links away when given)."""
     nodes, succ = listing_graph(chosen, edges)
     nodes = materialize(nodes)
     succ = materialize(succ)
     starts = seeds.select(F.col("url").alias("start")).distinct().join(
         nodes.withColumnRenamed("url", "start"), "start", "left_semi"
     )
-    reached = reach_from(starts, succ, nodes.count())
+    reached = reach_from(starts, succ, nodes.count(), max_depth)
     return reached.select(F.col("start").alias("seed_url"), F.col("node").alias("url"), F.col("depth").cast("int"))
 
 

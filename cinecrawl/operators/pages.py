@@ -17,6 +17,7 @@ Design notes for scale:
 from __future__ import annotations
 
 import functools
+import re
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -31,10 +32,16 @@ from cinecrawl.site import DEFAULT_SITE, Site
 cloudpickle.register_pickle_by_value(html_fields)
 
 # Raw row ids on person pages, read from the raw text (comments and scripts included).
-ACTOR_ROW_ID = r'id="actor-(tt[0-9]+)"'
+ACTOR_ROW_PREFIXES = ("actor",)
 DIRECTOR_ROW_ID = r'id="director-(tt[0-9]+)"'
 
 
+def row_id_pattern(prefixes) -> str:
+    """``id="<prefix>-tt…"`` for any of ``prefixes``, capturing the title id."""
+    alternatives = "|".join(re.escape(p) for p in prefixes)
+    return rf'id="(?:{alternatives})-(tt[0-9]+)"'
+
+
 def with_page_class(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Adds ``host``, ``kind``, ``page_key`` and ``allowed`` to each page row."""
     return (
@@ -142,20 +149,23 @@ FIELDS_SCHEMA = T.StructType(
 )
 
 
-def extract_page_fields(pages_with_html: DataFrame, earliest_only: bool = False) -> DataFrame:
+def extract_page_fields(pages_with_html: DataFrame, earliest_only: bool = False,
+                        actor_prefixes=ACTOR_ROW_PREFIXES) -> DataFrame:
     """Raw fields of each page (``page_id, page_key, kind, url, fetched_at, html``).
 
     Row ids are matched on the raw text in the JVM; the structural selectors
     run in one Arrow-batched Python pass. ``html`` is not carried further.
     With ``earliest_only`` a fetch that is not the earliest of its page key
     within its Arrow batch is dropped before parsing; use it only when the
-    earliest fetch per key is chosen afterwards.
+    earliest fetch per key is chosen afterwards. ``actor_prefixes`` names the
+    row-id prefixes that count as acting credits (``actor`` only by default;
+    add ``actress`` to count those rows too).
     """
     is_person = F.col("kind") == "person"
     empty = F.array().cast("array<string>")
     prepared = pages_with_html.select(
         "page_id", "page_key", "kind", "url", "fetched_at", "html",
-        F.when(is_person, F.regexp_extract_all("html", F.lit(ACTOR_ROW_ID), F.lit(1)))
+        F.when(is_person, F.regexp_extract_all("html", F.lit(row_id_pattern(actor_prefixes)), F.lit(1)))
         .otherwise(empty).alias("actor_row_ids"),
         F.when(is_person, F.regexp_extract_all("html", F.lit(DIRECTOR_ROW_ID), F.lit(1)))
         .otherwise(empty).alias("director_row_ids"),
@@ -194,17 +204,18 @@ def choose_parsed(fields: DataFrame) -> DataFrame:
 
 
 def parsed_fetches(pages: DataFrame, site: Site = DEFAULT_SITE, kinds=("title", "person", "listing"),
-                   earliest_only: bool = False) -> DataFrame:
+                   earliest_only: bool = False, actor_prefixes=ACTOR_ROW_PREFIXES) -> DataFrame:
     """Raw fields of every usable fetch of the given kinds (no ``html``)."""
     usable = usable_fetches(pages, site).where(F.col("kind").isin(list(kinds)))
     usable = usable.select("page_id", "page_key", "kind", "url", "fetched_at", "html")
-    return extract_page_fields(spread_for_python(usable), earliest_only)
+    return extract_page_fields(spread_for_python(usable), earliest_only, actor_prefixes)
 
 
-def parsed_pages(pages: DataFrame, site: Site = DEFAULT_SITE, kinds=("title", "person", "listing")) -> DataFrame:
+def parsed_pages(pages: DataFrame, site: Site = DEFAULT_SITE, kinds=("title", "person", "listing"),
+                 actor_prefixes=ACTOR_ROW_PREFIXES) -> DataFrame:
     """Chosen pages of the given kinds with their raw fields (no ``html``).
 
     Repeat fetches are thinned inside the Python stage (earliest per key and
     batch) before parsing, then the earliest per key overall is chosen.
     """
-    return choose_parsed(parsed_fetches(pages, site, kinds, earliest_only=True))
+    return choose_parsed(parsed_fetches(pages, site, kinds, earliest_only=True, actor_prefixes=actor_prefixes))

@@ -23,11 +23,13 @@ ALL_KINDS = ("title", "person", "listing")
 
 
 class CrawlInputs:
-    def __init__(self, spark: SparkSession, base_dir: str, site: Site = DEFAULT_SITE, kinds=ALL_KINDS):
+    def __init__(self, spark: SparkSession, base_dir: str, site: Site = DEFAULT_SITE, kinds=ALL_KINDS,
+                 actor_prefixes=pages.ACTOR_ROW_PREFIXES):
         self.spark = spark
         self.base_dir = base_dir
         self.site = site
         self.kinds = tuple(kinds)
+        self.actor_prefixes = tuple(actor_prefixes)
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -39,7 +41,7 @@ class CrawlInputs:
 
     @cached_property
     def fields(self) -> DataFrame:
-        return materialize(pages.parsed_pages(self.pages, self.site, self.kinds))
+        return materialize(pages.parsed_pages(self.pages, self.site, self.kinds, self.actor_prefixes))
 
     @cached_property
     def titles(self) -> DataFrame:

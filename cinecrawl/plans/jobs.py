@@ -243,8 +243,10 @@ def person_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return CrawlInputs(spark, base_dir, kinds=("person",)).profiles
 
 
-def actor_filmography(spark: SparkSession, base_dir: str) -> DataFrame:
-    return people.actor_filmography(CrawlInputs(spark, base_dir, kinds=("person",)).fields)
+def actor_filmography(spark: SparkSession, base_dir: str, actor_prefixes=("actor",)) -> DataFrame:
+    """Titles of each actor page in page order; ``actor_prefixes`` picks the row ids that count."""
+    crawl = CrawlInputs(spark, base_dir, kinds=("person",), actor_prefixes=actor_prefixes)
+    return people.actor_filmography(crawl.fields)
 
 
 def director_filmography(spark: SparkSession, base_dir: str, prefer: str = "links") -> DataFrame:

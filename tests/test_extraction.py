@@ -193,3 +193,9 @@ def test_deeply_unclosed_markup_stays_linear():
     start = time.perf_counter()
     assert page_fields("title", page)["title_name"] == "Deep"
     assert time.perf_counter() - start < 5
+
+
+def test_actor_row_prefixes_are_a_parameter(spark):
+    fields = pages.parsed_pages(crawl_frame(spark), actor_prefixes=("actor", "actress"))
+    rows = sorted((r.pos, r.movie_id) for r in people.actor_filmography(fields).collect())
+    assert rows == [(1, "tt0000002"), (2, "tt0000010"), (3, "tt0000011"), (4, "tt0000010")]

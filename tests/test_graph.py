@@ -125,6 +125,17 @@ def test_pagination_reach_long_chain_and_cycle(spark):
     assert got == want
 
 
+def test_pagination_reach_max_depth(spark):
+    chain = [f"https://films.example.com/search/title/?genres=drama&start={50 * i + 1}" for i in range(40)]
+    chosen, edge_df = _listing_frames(spark, chain, list(zip(chain, chain[1:])))
+    seeds = spark.createDataFrame([(chain[0],), (chain[35],)], "url string")
+    for max_depth in (0, 1, 5, 8, 100):
+        got = {(r.seed_url, r.url): r.depth
+               for r in listings.pagination_reach(seeds, chosen, edge_df, max_depth=max_depth).collect()}
+        want = {(chain[s], chain[s + d]): d for s in (0, 35) for d in range(max_depth + 1) if s + d < 40}
+        assert got == want, max_depth
+
+
 def test_listing_chain_lengths(spark):
     chain = [f"https://films.example.com/search/title/?genres=drama&start={50 * i + 1}" for i in range(37)]
     other = ["https://films.example.com/search/title/?genres=war&start=1"]
