@@ -114,3 +114,16 @@ def test_catalog_diff_statuses(spark):
     assert got["tt0000001"] == ("new", [])
     assert got["tt0000009"] == ("stored_only", [])
     assert got["tt0000003"] == ("changed", ["name", "runtime", "score"])
+
+
+def test_json_round_trip_of_store_layout(spark, tmp_path):
+    from cinecrawl.sources import sinks, tables
+
+    catalog = _catalog(spark, CATALOG_ROWS)
+    stubs = spark.createDataFrame([("nm0000001", "", None, None, None)],
+                                  "id string, actor_name string, actor_score double, actor_total_score string, movie_num int")
+    sinks.write_snapshot(stubs, str(tmp_path / "store" / "stored_actors"), fmt="json")
+    sinks.write_snapshot(cat.to_store_layout(catalog), str(tmp_path / "store" / "stored_movies"), fmt="json")
+    movies = tables.read_stored_movies(spark, str(tmp_path / "store"), fmt="json")
+    assert rows_of(cat.read_stored_catalog(movies).drop("genres")) == rows_of(catalog.drop("genres"))
+    assert tables.read_stored_actors(spark, str(tmp_path / "store"), fmt="json").count() == 1
