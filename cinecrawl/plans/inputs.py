@@ -1,9 +1,10 @@
 """Shared inputs of the jobs: the crawl, its chosen pages and their extracted fields.
 
 One ``CrawlInputs`` is built per job run. The extracted fields of the chosen
-pages (the only Python stage) are checkpointed once and reused by every
-branch of the job's plan, since Spark would otherwise run the Python stage
-once per branch.
+pages (the only Python stage) come from :mod:`cinecrawl.sources.extracted`:
+parsed once per crawl snapshot, written as a table and read by every job and
+every branch of a job's plan, so no plan runs the Python stage twice and jobs
+over the same snapshot do not parse it again.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from pyspark.sql import functions as F
 
 from cinecrawl.functions.fields import score_value
 from cinecrawl.operators import listings, pages, people, scores, titles
-from cinecrawl.session import materialize
 from cinecrawl.site import DEFAULT_SITE, Site
-from cinecrawl.sources import tables
+from cinecrawl.sources import extracted, tables
 
 ALL_KINDS = ("title", "person", "listing")
 
@@ -41,7 +41,10 @@ class CrawlInputs:
 
     @cached_property
     def fields(self) -> DataFrame:
-        return materialize(pages.parsed_pages(self.pages, self.site, self.kinds, self.actor_prefixes))
+        shared = extracted.chosen_page_fields(
+            self.spark, tables.table_path(self.base_dir, "crawl_pages"), self.pages, self.site, self.actor_prefixes
+        )
+        return shared.where(F.col("kind").isin(list(self.kinds)))
 
     @cached_property
     def titles(self) -> DataFrame:
@@ -96,8 +99,10 @@ class CrawlInputs:
     @cached_property
     def fetch_ratings(self) -> DataFrame:
         """The rating of every usable title fetch, not only the chosen one."""
-        fields = pages.parsed_fetches(self.pages, self.site, ("title",))
-        return materialize(fields.select(
+        fields = extracted.title_fetch_fields(
+            self.spark, tables.table_path(self.base_dir, "crawl_pages"), self.pages, self.site
+        )
+        return fields.select(
             F.col("page_key").alias("movie_id"), "page_id", "fetched_at",
             score_value("rating_text").alias("score"),
-        ))
+        )
