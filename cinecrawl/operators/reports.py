@@ -207,12 +207,14 @@ def person_name_changes(people: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def listing_coverage(links: DataFrame, titles: DataFrame, first: int = 2000, last: int = 2019) -> DataFrame:
     """Per genre: listing pages, links, distinct titles, fetched titles, fetched titles in the year range."""
-    fetched = titles.select("movie_id", F.col("release_year").between(first, last).alias("in_range"))
+    fetched = titles.select(
+        "movie_id", F.lit(True).alias("has_page"), F.col("release_year").between(first, last).alias("in_range")
+    )
     per_title = links.groupBy("genre", "movie_id").agg(F.count(F.lit(1)).alias("n"))
     flagged = per_title.join(fetched, "movie_id", "left")
     per_genre = flagged.groupBy("genre").agg(
         F.count(F.lit(1)).alias("titles"),
-        F.count("in_range").alias("fetched"),
+        F.count("has_page").alias("fetched"),
         F.count_if(F.coalesce("in_range", F.lit(False))).alias("in_years"),
     )
     pages = links.groupBy("genre").agg(
