@@ -58,25 +58,33 @@ class ChangelogTable:
         return fs.exists(p)
 
     def current(self) -> DataFrame:
-        """The newest row per key: the newest compacted base, then the batches after it."""
+        """The newest row per key: the newest compacted base, then the batches after it.
+
+        The base holds one row per key, so only the batches written since it are
+        grouped by key; base rows whose key changed since are dropped with an
+        anti join against those (few) recent keys. Reading the table therefore
+        never shuffles the whole state.
+        """
         bases = self._ids(f"{self.path}/compacted", "upto=")
         base_id = bases[-1] if bases else -1
         batch_ids = [b for b in self._ids(self.path, "batch_id=") if b > base_id]
-        parts = []
-        if base_id >= 0:
-            parts.append(self.spark.read.parquet(f"{self.path}/compacted/upto={base_id}")
-                         .withColumn("batch_id", F.lit(base_id)))
-        if batch_ids:
-            paths = [f"{self.path}/batch_id={b}" for b in batch_ids]
-            parts.append(self.spark.read.option("basePath", self.path).parquet(*paths))
-        if not parts:
-            raise RuntimeError(f"no batch has been written under {self.path}")
-        rows = parts[0]
-        for extra in parts[1:]:
-            rows = rows.unionByName(extra)
-        values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-        return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
+        base = self.spark.read.parquet(f"{self.path}/compacted/upto={base_id}") if base_id >= 0 else None
+        if not batch_ids:
+            if base is None:
+                raise RuntimeError(f"no batch has been written under {self.path}")
+            return base
+        paths = [f"{self.path}/batch_id={b}" for b in batch_ids]
+        recent = self.spark.read.option("basePath", self.path).parquet(*paths)
+        values = [c for c in recent.columns if c not in self.keys and c != "batch_id"]
+        latest = recent.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v")).select(
+            *self.keys, *[F.col(f"v.{c}").alias(c) for c in values]
+        )
+        if base is None:
+            return latest
+        changed = latest.select(*[F.col(k).alias(f"_changed_{k}") for k in self.keys])
+        same_key = [base[k].eqNullSafe(changed[f"_changed_{k}"]) for k in self.keys]
+        unchanged = base.join(changed, same_key, "left_anti")
+        return unchanged.unionByName(latest)
 
 
 def run_available(stream_writer, checkpoint: str):

@@ -18,6 +18,7 @@ from cinecrawl.functions.urls import page_kind
 from cinecrawl.operators import catalog as cat
 from cinecrawl.operators import listings, people, scores, titles
 from cinecrawl.operators.pages import choose_parsed, extract_page_fields, is_usable, split_quarantine, with_page_class
+from cinecrawl.schemas import SCORE_SUM
 from cinecrawl.site import DEFAULT_SITE, Site
 from cinecrawl.sources import sinks
 from cinecrawl.streaming.changelog import ChangelogTable, run_available
@@ -134,25 +135,75 @@ def catalog_stream_ingest(pages: DataFrame, location: str, site: Site = DEFAULT_
     return _latest_snapshot(spark, f"{location}/catalog", "movies")
 
 
+def _person_filmographies(person_fields: DataFrame) -> DataFrame:
+    """``(role, person_id, titles)`` for both roles of each person page; ``titles`` holds each title
+    once at its first position and is empty when the page lists none for that role."""
+    firsts = people.filmography(person_fields).groupBy("role", "person_id", "movie_id").agg(
+        F.min("pos").alias("pos")
+    )
+    lists = firsts.groupBy("role", "person_id").agg(F.collect_list(F.struct("pos", "movie_id")).alias("titles"))
+    roles = person_fields.select(
+        F.col("page_key").alias("person_id"), F.explode(F.array(*[F.lit(r) for r in people.ROLES])).alias("role")
+    )
+    empty = F.array().cast("array<struct<pos:int,movie_id:string>>")
+    return roles.join(lists, ["role", "person_id"], "left").select(
+        "role", "person_id", F.coalesce("titles", empty).alias("titles")
+    )
+
+
 def score_stream_update(pages: DataFrame, stored_movies: DataFrame, location: str,
                         site: Site = DEFAULT_SITE) -> DataFrame:
     """Keep every person's mean rating current as person and title pages arrive.
 
-    Each (role, person, title) counts once however often its rating arrives;
-    a later-arriving earlier fetch of a page replaces the chosen one.
+    Each (role, person, title) counts once however often its rating arrives,
+    and a later-arriving earlier fetch of a page replaces the chosen one. Each
+    micro-batch updates three keyed tables (filmographies per person and
+    role, ratings per title, scores per person and role) and recomputes scores
+    only for the people it affects: those whose page changed and those whose
+    filmography lists a title whose page changed. A filmography that became
+    empty removes the person's score.
     """
     spark = pages.sparkSession
     chosen = _chosen_fields_stream(pages, ("title", "person"), site)
-    state = ChangelogTable(spark, f"{location}/chosen_pages", ["page_key"])
+    pages_table = ChangelogTable(spark, f"{location}/chosen_pages", ["page_key"])
+    films_table = ChangelogTable(spark, f"{location}/filmographies", ["role", "person_id"])
+    ratings_table = ChangelogTable(spark, f"{location}/ratings", ["movie_id"])
+    scores_table = ChangelogTable(spark, f"{location}/scores", ["role", "person_id"])
 
     def write(batch: DataFrame, batch_id: int):
-        state.write_batch(batch, batch_id)
-        fields = state.current()
-        resolved = scores.resolve_scores(people.filmography(fields), stored_movies, titles.title_ratings(fields))
-        scores.person_scores(resolved).write.mode("overwrite").parquet(f"{location}/scores/batch_id={batch_id}")
+        pages_table.write_batch(batch, batch_id)
+        changed = spark.read.parquet(f"{pages_table.path}/batch_id={batch_id}")
+        films_table.write_batch(_person_filmographies(changed.where(F.col("kind") == "person")), batch_id)
+        ratings_table.write_batch(titles.title_ratings(changed), batch_id)
+        changed_films = spark.read.parquet(f"{films_table.path}/batch_id={batch_id}")
+        changed_titles = spark.read.parquet(f"{ratings_table.path}/batch_id={batch_id}").select("movie_id")
+
+        films_now = films_table.current()
+        listing_changed = films_now.select("role", "person_id", F.explode("titles.movie_id").alias("movie_id")).join(
+            changed_titles, "movie_id", "left_semi"
+        ).select("role", "person_id")
+        affected = changed_films.select("role", "person_id").unionByName(listing_changed).distinct()
+        affected_films = films_now.join(affected, ["role", "person_id"], "left_semi")
+        entries = affected_films.select("role", "person_id", F.explode("titles").alias("t")).select(
+            "role", "person_id", "t.pos", "t.movie_id"
+        )
+        wanted = entries.select("movie_id").distinct()
+        ratings_now = ratings_table.current().join(wanted, "movie_id", "left_semi")
+        stored_now = stored_movies.join(wanted.withColumnRenamed("movie_id", "id"), "id", "left_semi")
+        fresh = scores.person_scores(scores.resolve_scores(entries, stored_now, ratings_now)).withColumn(
+            "deleted", F.lit(False)
+        )
+        removed = affected_films.where(F.size("titles") == 0).select(
+            "role", "person_id", F.lit(None).cast("bigint").alias("movie_num"),
+            F.lit(None).cast(SCORE_SUM).alias("score_sum"), F.lit(None).cast("double").alias("avg_score"),
+            F.lit(True).alias("deleted"),
+        )
+        scores_table.write_batch(fresh.unionByName(removed), batch_id)
 
     run_available(chosen.writeStream.outputMode("update").foreachBatch(write), f"{location}/checkpoint")
-    return _latest_snapshot(spark, f"{location}/scores", None)
+    return scores_table.current().where(~F.col("deleted")).select(
+        "role", "person_id", "movie_num", "score_sum", "avg_score"
+    )
 
 
 def _batch_ids(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[int]:

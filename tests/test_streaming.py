@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -22,6 +23,12 @@ from cinecrawl.streaming.source import read_pages_stream
 from tests.compare import _norm
 
 
+ARROW_PAGES = pa.schema([
+    ("page_id", pa.int64()), ("url", pa.string()), ("fetched_at", pa.timestamp("us", tz="UTC")),
+    ("http_status", pa.int32()), ("html", pa.string()),
+])
+
+
 def rows_of(df, cols=None):
     cols = cols or df.columns
     return sorted((tuple(_norm(r[c]) for c in cols) for r in df.collect()), key=repr)
@@ -119,3 +126,55 @@ def test_changelog_compaction_keeps_newest_rows(spark, tmp_path):
         table.write_batch(spark.createDataFrame(rows, "k string, v int"), batch_id)
         assert {r.k: r.v for r in table.current().collect()} == want
     assert (tmp_path / "table" / "compacted" / "upto=6").exists()
+
+
+def test_score_stream_follows_replaced_pages(spark, tmp_path):
+    from cinecrawl.schemas import CRAWL_PAGES
+    from tests.pages import BASE, at
+
+    # Made-up pages: two actors, one title rated on two fetches, one person page fetched twice.
+    def person(*ids):
+        rows = "".join(f'<div id="actor-{i}"></div>' for i in ids)
+        return f'<span class="itemprop">P</span>{rows}'
+
+    def title(score):
+        return f'<div class="title_wrapper"><h1>T</h1></div><span itemprop="ratingValue">{score}</span>'
+
+    batches = [
+        [(1, f"{BASE}/name/nm0000001/", at(50), 200, person("tt0000001", "tt0000002")),
+         (2, f"{BASE}/name/nm0000002/", at(50), 200, person("tt0000001")),
+         (3, f"{BASE}/title/tt0000001/", at(50), 200, title("8.0")),
+         (4, f"{BASE}/title/tt0000002/", at(50), 200, title("6.0"))],
+        # An earlier fetch of tt0000001 arrives late: its rating replaces 8.0 for both actors.
+        [(5, f"{BASE}/title/tt0000001/", at(10), 200, title("4.0"))],
+        # An earlier fetch of nm0000002 arrives late and lists nothing: that score goes away.
+        [(6, f"{BASE}/name/nm0000002/", at(5), 200, person())],
+    ]
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    stored = spark.createDataFrame([], "id string, score double")
+    location = str(tmp_path / "state")
+    results = []
+    for n, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist([dict(zip(CRAWL_PAGES.fieldNames(), r)) for r in rows], schema=ARROW_PAGES),
+                       folder / f"crawl_pages_{n}.parquet")
+        out = stream_jobs.score_stream_update(read_pages_stream(spark, str(folder)), stored, location)
+        results.append({(r.role, r.person_id): (r.movie_num, float(r.score_sum)) for r in out.collect()})
+    assert results[0] == {("actor", "nm0000001"): (2, 14.0), ("actor", "nm0000002"): (1, 8.0)}
+    assert results[1] == {("actor", "nm0000001"): (2, 10.0), ("actor", "nm0000002"): (1, 4.0)}
+    assert results[2] == {("actor", "nm0000001"): (2, 10.0)}
+
+
+def test_stream_scores_equal_batch_over_many_batches(spark, small_dir, tmp_path):
+    table = pq.read_table(os.path.join(small_dir, "crawl_pages.parquet"))
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    step = table.num_rows // 4 + 1
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), folder / f"crawl_pages_{i}.parquet")
+    stored = tables.read_stored_movies(spark, small_dir)
+    got = stream_jobs.score_stream_update(
+        read_pages_stream(spark, str(folder), max_files_per_trigger=1), stored, str(tmp_path / "state")
+    )
+    want = scores.person_scores(CrawlInputs(spark, small_dir, kinds=("title", "person")).resolved)
+    assert rows_of(got, want.columns) == rows_of(want)
