@@ -44,6 +44,22 @@ GENRE_CURSORS = T.StructType([
     T.StructField("cursor", T.StringType()),
 ])
 
+CATALOG = T.StructType([
+    T.StructField("movie_id", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("genres", T.ArrayType(T.StringType())),
+    T.StructField("score", T.DecimalType(3, 1)),
+    T.StructField("release_year", T.IntegerType()),
+    T.StructField("gross", T.StringType()),
+    T.StructField("runtime", T.IntegerType()),
+    T.StructField("aspect_ratio", T.StringType()),
+    T.StructField("director_id", T.StringType()),
+    T.StructField("actor_1_id", T.StringType()),
+    T.StructField("actor_2_id", T.StringType()),
+    T.StructField("actor_3_id", T.StringType()),
+])
+
 SCORE = T.DecimalType(3, 1)
 SCORE_SUM = T.DecimalType(18, 1)
 

@@ -57,22 +57,29 @@ class ChangelogTable:
         fs, p = self._fs(self.path)
         return fs.exists(p)
 
-    def current(self) -> DataFrame:
+    def current(self, before: int | None = None, schema=None) -> DataFrame:
         """The newest row per key: the newest compacted base, then the batches after it.
 
+        ``before`` reads the table as it was before batch ``before`` was written,
+        which keeps a replayed batch from seeing its own earlier attempt. With
+        ``schema`` an empty table is returned when nothing has been written yet.
+
         The base holds one row per key, so only the batches written since it are
         grouped by key; base rows whose key changed since are dropped with an
         anti join against those (few) recent keys. Reading the table therefore
         never shuffles the whole state.
         """
-        bases = self._ids(f"{self.path}/compacted", "upto=")
+        limit = before if before is not None else float("inf")
+        bases = [b for b in self._ids(f"{self.path}/compacted", "upto=") if b < limit]
         base_id = bases[-1] if bases else -1
-        batch_ids = [b for b in self._ids(self.path, "batch_id=") if b > base_id]
+        batch_ids = [b for b in self._ids(self.path, "batch_id=") if base_id < b < limit]
         base = self.spark.read.parquet(f"{self.path}/compacted/upto={base_id}") if base_id >= 0 else None
         if not batch_ids:
-            if base is None:
-                raise RuntimeError(f"no batch has been written under {self.path}")
-            return base
+            if base is not None:
+                return base
+            if schema is not None:
+                return self.spark.createDataFrame([], schema)
+            raise RuntimeError(f"no batch has been written under {self.path}")
         paths = [f"{self.path}/batch_id={b}" for b in batch_ids]
         recent = self.spark.read.option("basePath", self.path).parquet(*paths)
         values = [c for c in recent.columns if c not in self.keys and c != "batch_id"]
@@ -86,6 +93,10 @@ class ChangelogTable:
         unchanged = base.join(changed, same_key, "left_anti")
         return unchanged.unionByName(latest)
 
+    def written(self, batch_id: int) -> DataFrame:
+        """The rows written by one batch."""
+        return self.spark.read.parquet(f"{self.path}/batch_id={batch_id}")
+
 
 def run_available(stream_writer, checkpoint: str):
     """Run a stream over everything available now, then stop; resumes from ``checkpoint``."""

@@ -12,17 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinecrawl.functions.fields import score_value
 from cinecrawl.functions.urls import page_kind
 from cinecrawl.operators import catalog as cat
 from cinecrawl.operators import listings, people, scores, titles
 from cinecrawl.operators.pages import choose_parsed, extract_page_fields, is_usable, split_quarantine, with_page_class
-from cinecrawl.schemas import SCORE_SUM
+from cinecrawl.schemas import CATALOG, MOVIE_COLUMNS, SCORE_SUM
 from cinecrawl.site import DEFAULT_SITE, Site
-from cinecrawl.sources import sinks
 from cinecrawl.streaming.changelog import ChangelogTable, run_available
-from cinecrawl.streaming.source import read_pages_stream
 
 FETCH_ORDER = ("fetched_at", "page_id")
 
@@ -107,32 +106,123 @@ def _chosen_fields_stream(pages: DataFrame, kinds, site: Site) -> DataFrame:
     return choose_parsed(_parsed_usable(pages, kinds, site, earliest_only=True))
 
 
+LINKS_SCHEMA = "page_key string, links array<struct<movie_id:string,genre:string>>"
+GENRE_COUNTS_SCHEMA = "movie_id string, genre string, n bigint"
+CREDIT_COUNTS_SCHEMA = "role string, person_id string, n bigint"
+
+
+def _counted_update(table: ChangelogTable, deltas: DataFrame, keys, schema: str, batch_id: int) -> DataFrame:
+    """Add ``delta`` per key to a counted table as it stood before this batch; returns the changed rows.
+
+    A key whose count reaches 0 stays with ``n = 0``, which means absent.
+    """
+    summed = deltas.groupBy(*keys).agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
+    before = table.current(before=batch_id, schema=schema).join(summed.select(*keys), keys, "left_semi")
+    updated = summed.join(before, keys, "left").select(
+        *keys, (F.coalesce("n", F.lit(0)) + F.col("delta")).cast("bigint").alias("n")
+    )
+    table.write_batch(updated, batch_id)
+    return table.written(batch_id)
+
+
+def _listing_link_sets(listing_fields: DataFrame, site: Site) -> DataFrame:
+    """``(page_key, links)``: the distinct (title, genre) links of each listing page, empty when none."""
+    links = listings.listing_links(listing_fields, site).join(
+        listing_fields.select(F.col("page_id").alias("listing_page_id"), "page_key"), "listing_page_id"
+    )
+    sets = links.groupBy("page_key").agg(F.collect_set(F.struct("movie_id", "genre")).alias("links"))
+    empty = F.array().cast("array<struct<movie_id:string,genre:string>>")
+    return listing_fields.select("page_key").join(sets, "page_key", "left").select(
+        "page_key", F.coalesce("links", empty).alias("links")
+    )
+
+
+def _signed_links(link_sets: DataFrame, sign: int) -> DataFrame:
+    return link_sets.select(F.explode("links").alias("l")).select(
+        "l.movie_id", "l.genre", F.lit(sign).cast("bigint").alias("delta")
+    )
+
+
+def _signed_credits(catalog_rows: DataFrame, sign: int) -> DataFrame:
+    return titles.movie_credits(catalog_rows).select("role", "person_id", F.lit(sign).cast("bigint").alias("delta"))
+
+
 def catalog_stream_ingest(pages: DataFrame, location: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Grow the movie catalog as pages arrive, in any order, surviving restarts.
 
-    The chosen title and listing pages are keyed streaming state; title pages
-    that arrive before the listing linking them simply wait in that state. Each
-    batch writes the catalog and its person stubs (people first) as a snapshot
-    for that batch; the newest snapshot is the catalog.
+    Keyed tables under ``location`` hold, per micro-batch, only what changed:
+    the chosen fields per page, each listing page's (title, genre) links, the
+    typed record per title, how many listing pages link each (title, genre),
+    the catalog row per title (or its removal) and, for person stubs, how many
+    catalog movies credit each (role, person). A batch reads those tables as
+    they stood before it, applies +1 / -1 for replaced listing links and
+    catalog credits, and recomputes catalog rows only for the titles whose page
+    or genres changed. Title pages that arrive before their listing wait as
+    title records until a link makes them catalog rows. Stubs are written
+    before the movies that credit them. Every read of "before" state excludes
+    the batch's own folders, so a replayed batch writes the same rows again.
+    A stub is present while its count is above 0.
     """
     spark = pages.sparkSession
     chosen = _chosen_fields_stream(pages, ("title", "listing"), site)
-    state = ChangelogTable(spark, f"{location}/chosen_pages", ["page_key"])
+    pages_table = ChangelogTable(spark, f"{location}/chosen_pages", ["page_key"])
+    links_table = ChangelogTable(spark, f"{location}/listing_links", ["page_key"])
+    genre_table = ChangelogTable(spark, f"{location}/genre_counts", ["movie_id", "genre"])
+    titles_table = ChangelogTable(spark, f"{location}/titles", ["movie_id"])
+    catalog_table = ChangelogTable(spark, f"{location}/movies", ["movie_id"])
+    stubs_table = ChangelogTable(spark, f"{location}/person_stubs", ["role", "person_id"])
+    catalog_schema = T.StructType(CATALOG.fields + [T.StructField("deleted", T.BooleanType())])
 
     def write(batch: DataFrame, batch_id: int):
-        state.write_batch(batch, batch_id)
-        fields = state.current()
-        catalog = cat.movie_catalog(titles.title_records(fields), listings.listing_links(fields, site))
-        stubs = titles.movie_credits(catalog).select("role", "person_id").distinct().select(
-            "role", "person_id", F.lit("").alias("name"),
-            F.lit(None).cast("bigint").alias("movie_num"), F.lit(None).cast("double").alias("avg_score"),
+        pages_table.write_batch(batch, batch_id)
+        changed = pages_table.written(batch_id)
+
+        listing_fields = changed.where(F.col("kind") == "listing")
+        new_links = _listing_link_sets(listing_fields, site)
+        old_links = links_table.current(before=batch_id, schema=LINKS_SCHEMA).join(
+            listing_fields.select("page_key"), "page_key", "left_semi"
+        )
+        links_table.write_batch(new_links, batch_id)
+        link_deltas = _signed_links(links_table.written(batch_id), 1).unionByName(_signed_links(old_links, -1))
+        changed_genres = _counted_update(genre_table, link_deltas, ["movie_id", "genre"], GENRE_COUNTS_SCHEMA, batch_id)
+
+        titles_table.write_batch(titles.title_records(changed).drop("page_id", "fetched_at"), batch_id)
+        affected = titles_table.written(batch_id).select("movie_id").unionByName(
+            changed_genres.select("movie_id")
+        ).distinct()
+
+        genres = genre_table.current().join(affected, "movie_id", "left_semi").where(F.col("n") > 0).groupBy(
+            "movie_id"
+        ).agg(F.sort_array(F.collect_list("genre")).alias("genres"))
+        records = titles_table.current().join(affected, "movie_id", "left_semi")
+        rows = titles.movies_in_years(records, cat.CATALOG_FIRST_YEAR, cat.CATALOG_LAST_YEAR).join(
+            genres, "movie_id", "inner"
+        ).select(*MOVIE_COLUMNS)
+        old_rows = catalog_table.current(before=batch_id, schema=catalog_schema).join(
+            affected, "movie_id", "left_semi"
+        ).where(~F.col("deleted"))
+
+        credit_deltas = _signed_credits(rows, 1).unionByName(_signed_credits(old_rows, -1))
+        _counted_update(stubs_table, credit_deltas, ["role", "person_id"], CREDIT_COUNTS_SCHEMA, batch_id)
+
+        removed = affected.join(rows.select("movie_id"), "movie_id", "left_anti").select(
+            "movie_id", *[F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in catalog_schema.fields if f.name not in ("movie_id", "deleted")],
+            F.lit(True).alias("deleted"),
         )
-        snapshot = f"{location}/catalog/batch_id={batch_id}"
-        stubs.write.mode("overwrite").parquet(f"{snapshot}/people")
-        catalog.write.mode("overwrite").parquet(f"{snapshot}/movies")
+        catalog_table.write_batch(rows.withColumn("deleted", F.lit(False)).unionByName(removed), batch_id)
 
     run_available(chosen.writeStream.outputMode("update").foreachBatch(write), f"{location}/checkpoint")
-    return _latest_snapshot(spark, f"{location}/catalog", "movies")
+    return catalog_table.current().where(~F.col("deleted")).select(*MOVIE_COLUMNS)
+
+
+def catalog_stream_stubs(spark: SparkSession, location: str) -> DataFrame:
+    """The person stubs of a catalog stream's current catalog: one per credited (role, person)."""
+    counts = ChangelogTable(spark, f"{location}/person_stubs", ["role", "person_id"]).current()
+    return counts.where(F.col("n") > 0).select(
+        "role", "person_id", F.lit("").alias("name"),
+        F.lit(None).cast("bigint").alias("movie_num"), F.lit(None).cast("double").alias("avg_score"),
+    )
 
 
 def _person_filmographies(person_fields: DataFrame) -> DataFrame:

@@ -178,3 +178,61 @@ def test_stream_scores_equal_batch_over_many_batches(spark, small_dir, tmp_path)
     )
     want = scores.person_scores(CrawlInputs(spark, small_dir, kinds=("title", "person")).resolved)
     assert rows_of(got, want.columns) == rows_of(want)
+
+
+def test_catalog_stream_follows_replaced_pages(spark, tmp_path):
+    from cinecrawl.schemas import CRAWL_PAGES
+    from cinecrawl.streaming.jobs import catalog_stream_stubs
+    from tests.pages import BASE, at
+
+    # Made-up pages: two listings, two titles, and late earlier fetches that replace them.
+    def listing(*ids):
+        return "".join(f'<h3 class="lister-item-header"><a href="/title/{i}/">x</a></h3>' for i in ids)
+
+    def title(year, star):
+        return (f'<div class="title_wrapper"><h1>T</h1></div><div id="titleYear"><a>{year}</a></div>'
+                f'<div class="plot_summary_wrapper"><div><div></div><div><a href="/name/nm0000009/">D</a></div>'
+                f'<div></div><div><a href="/name/{star}/">S</a></div></div></div>')
+
+    comedy = f"{BASE}/search/title/?genres=comedy&start=1"
+    drama = f"{BASE}/search/title/?genres=drama&start=1"
+    batches = [
+        # A title page before any listing links it: no catalog row yet.
+        [(1, f"{BASE}/title/tt0000001/", at(50), 200, title(2005, "nm0000001"))],
+        [(2, comedy, at(50), 200, listing("tt0000001", "tt0000002")),
+         (3, drama, at(50), 200, listing("tt0000001")),
+         (4, f"{BASE}/title/tt0000002/", at(50), 200, title(2010, "nm0000002"))],
+        # Earlier fetches arrive late: the comedy listing lost tt0000001, and tt0000002 was from 1999.
+        [(5, comedy, at(5), 200, listing("tt0000002")),
+         (6, f"{BASE}/title/tt0000002/", at(5), 200, title(1999, "nm0000003"))],
+    ]
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    location = str(tmp_path / "state")
+    results, stubs = [], []
+    for n, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist([dict(zip(CRAWL_PAGES.fieldNames(), r)) for r in rows], schema=ARROW_PAGES),
+                       folder / f"crawl_pages_{n}.parquet")
+        out = stream_jobs.catalog_stream_ingest(read_pages_stream(spark, str(folder)), location)
+        results.append({r.movie_id: (r.genres, r.release_year, r.actor_1_id) for r in out.collect()})
+        stubs.append({(r.role, r.person_id) for r in catalog_stream_stubs(spark, location).collect()})
+    assert results[0] == {}
+    assert results[1] == {"tt0000001": (["Comedy", "Drama"], 2005, "nm0000001"),
+                          "tt0000002": (["Comedy"], 2010, "nm0000002")}
+    assert results[2] == {"tt0000001": (["Drama"], 2005, "nm0000001")}
+    assert stubs[1] == {("director", "nm0000009"), ("actor", "nm0000001"), ("actor", "nm0000002")}
+    assert stubs[2] == {("director", "nm0000009"), ("actor", "nm0000001")}
+
+
+def test_stream_catalog_equals_batch_over_many_batches(spark, small_dir, tmp_path):
+    table = pq.read_table(os.path.join(small_dir, "crawl_pages.parquet"))
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    step = table.num_rows // 4 + 1
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), folder / f"crawl_pages_{i}.parquet")
+    got = stream_jobs.catalog_stream_ingest(
+        read_pages_stream(spark, str(folder), max_files_per_trigger=1), str(tmp_path / "state")
+    )
+    want = CrawlInputs(spark, small_dir, kinds=("title", "listing")).catalog
+    assert rows_of(got, want.columns) == rows_of(want)
