@@ -66,6 +66,19 @@ def stored_people(actors: DataFrame, directors: DataFrame) -> DataFrame:
     )
 
 
+def lookup_people(keys: DataFrame, people: DataFrame) -> DataFrame:
+    """Each ``(role, person_id)`` of ``keys`` with its stored row's fields (NULL when not stored).
+
+    ``people``: stored rows with ``role`` (see :func:`stored_people`); ids are
+    unique per role, so the left join never multiplies ``keys``.
+    """
+    stored = people.select(
+        "role", F.col("id").alias("person_id"), F.col("actor_name").alias("stored_name"),
+        F.col("actor_score").alias("stored_avg"), F.col("movie_num").cast("bigint").alias("stored_num"),
+    )
+    return keys.join(stored, ["role", "person_id"], "left")
+
+
 def pending_filter(role_col="role") -> F.Column:
     """Actors are pending with movie_num 0 or NULL; directors with movie_num NULL only."""
     role = F.col(role_col) if isinstance(role_col, str) else role_col

@@ -127,3 +127,32 @@ def test_json_round_trip_of_store_layout(spark, tmp_path):
     movies = tables.read_stored_movies(spark, str(tmp_path / "store"), fmt="json")
     assert rows_of(cat.read_stored_catalog(movies).drop("genres")) == rows_of(catalog.drop("genres"))
     assert tables.read_stored_actors(spark, str(tmp_path / "store"), fmt="json").count() == 1
+
+
+def test_lookup_people_keeps_every_key(spark):
+    from cinecrawl.operators import people
+
+    stored = spark.createDataFrame(
+        [("actor", "nm0000001", "A", 7.0, "7.0", 1), ("director", "nm0000001", "D", None, None, None)],
+        "role string, id string, actor_name string, actor_score double, actor_total_score string, movie_num int",
+    )
+    keys = spark.createDataFrame([("actor", "nm0000001"), ("actor", "nm0000002")], "role string, person_id string")
+    got = {r.person_id: (r.stored_name, r.stored_avg, r.stored_num) for r in people.lookup_people(keys, stored).collect()}
+    assert got == {"nm0000001": ("A", 7.0, 1), "nm0000002": (None, None, None)}
+
+
+def test_no_orphan_credits_after_a_load(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    from cinecrawl.operators import people, titles
+    from cinecrawl.plans.inputs import CrawlInputs
+
+    crawl = CrawlInputs(spark, mid_dir, kinds=("title", "listing"))
+    new_movies = cat.insert_new_movies(crawl.catalog, crawl.stored_movies)
+    stubs = people.person_stubs(titles.movie_credits(new_movies), crawl.stored_people)
+    loaded = crawl.stored_people.select("role", "id").unionByName(
+        stubs.select("role", F.col("person_id").alias("id"))
+    )
+    actors = loaded.where("role = 'actor'").select("id")
+    directors = loaded.where("role = 'director'").select("id")
+    assert cat.orphan_credits(cat.to_store_layout(new_movies), actors, directors).count() == 0
