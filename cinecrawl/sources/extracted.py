@@ -47,9 +47,20 @@ def _hadoop_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
+def _module_text(module) -> bytes:
+    """A module's source, or its compiled file when no source ships with the package."""
+    try:
+        return inspect.getsource(module).encode("utf-8")
+    except (OSError, TypeError):
+        with open(module.__file__, "rb") as handle:
+            return handle.read()
+
+
 def _code_digest() -> str:
-    source = "".join(inspect.getsource(m) for m in (html_fields, page_ops, urls, field_rules))
-    return hashlib.sha256(source.encode("utf-8")).hexdigest()
+    digest = hashlib.sha256()
+    for module in (html_fields, page_ops, urls, field_rules):
+        digest.update(_module_text(module))
+    return digest.hexdigest()
 
 
 def fingerprint(spark: SparkSession, pages_path: str, *params) -> str:
