@@ -14,6 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
+    # Broadcast only what adaptive execution has measured: static planning would
+    # broadcast on file-size estimates, which understate decoded sizes.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -27,7 +31,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "cinecrawl", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on and UTC as the session time zone."""
+    """A session with adaptive execution on, broadcasts decided from measured sizes only, UTC time."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
