@@ -35,16 +35,25 @@ class CrawlInputs:
     def pages(self) -> DataFrame:
         return tables.read_pages(self.spark, self.base_dir)
 
+    @cached_property
+    def shared_fields(self) -> DataFrame:
+        """Extracted fields of the chosen fetch of every title, person and listing page."""
+        return extracted.chosen_page_fields(
+            self.spark, tables.table_path(self.base_dir, "crawl_pages"), self.pages, self.site, self.actor_prefixes
+        )
+
     @cached_property
     def chosen(self) -> DataFrame:
-        return pages.dedupe_pages(self.pages, self.site)
+        """The chosen (earliest usable) fetch of every title, person and listing page.
+
+        Read from the shared fields table, which holds exactly these fetches, so
+        no job scans the html again only to pick them.
+        """
+        return self.shared_fields.select("page_key", "kind", "page_id", "url", "fetched_at")
 
     @cached_property
     def fields(self) -> DataFrame:
-        shared = extracted.chosen_page_fields(
-            self.spark, tables.table_path(self.base_dir, "crawl_pages"), self.pages, self.site, self.actor_prefixes
-        )
-        return shared.where(F.col("kind").isin(list(self.kinds)))
+        return self.shared_fields.where(F.col("kind").isin(list(self.kinds)))
 
     @cached_property
     def titles(self) -> DataFrame:

@@ -44,3 +44,11 @@ def test_new_crawl_files_give_a_new_table(spark, small_dir, tmp_path):
     assert extracted.fingerprint(spark, path, "chosen", ("actor", "actress")) != after
     grown = CrawlInputs(spark, str(folder)).fields
     assert rows_of(grown) == rows_of(page_ops.parsed_pages(tables.read_pages(spark, small_dir)))
+
+
+def test_chosen_pages_equal_dedupe(spark, small_dir):
+    chosen = CrawlInputs(spark, small_dir).chosen
+    direct = page_ops.dedupe_pages(tables.read_pages(spark, small_dir)).where(
+        "kind IN ('title', 'person', 'listing')"
+    ).select(*chosen.columns)
+    assert rows_of(chosen) == rows_of(direct)
