@@ -385,3 +385,32 @@ def genre_person_scores(catalog: DataFrame, min_movies: int = 2) -> DataFrame:
         F.count(F.lit(1)).alias("movies"), _mean("score").alias("avg_score")
     )
     return per_genre.where(F.col("movies") >= min_movies)
+
+
+def crawl_health_daily(pages: DataFrame, late_rows: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Per UTC day: fetches, and the shares of usable fetches, repeated bodies and late rows.
+
+    ``repeated_share`` is the share of the day's usable fetches whose body repeats
+    an earlier usable fetch of the same page; it counts the originals per
+    (page, body) group instead of joining fetches back, so no per-row join runs.
+    ``late_rows``: output of :func:`late_arrivals`.
+    """
+    rows = with_page_class(pages, site).select(
+        utc_day("fetched_at").alias("day"), is_usable().alias("usable"), "page_key", "fetched_at", "page_id",
+        F.when(is_usable(), body_digest()).alias("digest"), F.when(is_usable(), F.length("html")).alias("chars"),
+    )
+    per_day = rows.groupBy("day").agg(F.count(F.lit(1)).alias("fetches"), F.count_if("usable").alias("usable"))
+    originals = (
+        rows.where("usable").groupBy("page_key", "digest", "chars")
+        .agg(F.min_by("day", F.struct("fetched_at", "page_id")).alias("day"))
+        .groupBy("day").agg(F.count(F.lit(1)).alias("originals"))
+    )
+    late = late_rows.groupBy(utc_day("fetched_at").alias("day")).agg(F.count(F.lit(1)).alias("late"))
+    joined = per_day.join(originals, "day", "left").join(late, "day", "left")
+    originals_n = F.coalesce("originals", F.lit(0))
+    return joined.select(
+        "day", "fetches",
+        (F.col("usable") / F.col("fetches")).cast("double").alias("usable_share"),
+        F.when(F.col("usable") > 0, (F.col("usable") - originals_n) / F.col("usable")).cast("double").alias("repeated_share"),
+        (F.coalesce("late", F.lit(0)) / F.col("fetches")).cast("double").alias("late_share"),
+    )

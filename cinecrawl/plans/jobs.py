@@ -71,6 +71,11 @@ def late_arrivals(spark: SparkSession, base_dir: str, allowance_seconds: int = 3
     return reports.late_arrivals(crawl, allowance_seconds)
 
 
+def crawl_health_daily(spark: SparkSession, base_dir: str, allowance_seconds: int = 3600) -> DataFrame:
+    """Per crawl day: fetches and the shares of usable, repeated-body and late rows."""
+    return reports.crawl_health_daily(tables.read_pages(spark, base_dir), late_arrivals(spark, base_dir, allowance_seconds))
+
+
 def url_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.url_variants(tables.read_pages(spark, base_dir))
 

@@ -37,6 +37,7 @@ KEYS = {
     "stream_dedupe_pages": ["page_key"],
     "stored_score_drift": ["role", "person_id"],
     "genre_person_scores": ["genre", "role", "person_id"],
+    "crawl_health_daily": ["day"],
 }
 
 

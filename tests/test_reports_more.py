@@ -184,3 +184,39 @@ def test_approximate_reports_within_their_error(spark, mid_dir, crawl):
             ranks = [i + 1 for i, v in enumerate(values) if v == got_value]
             target = q * n
             assert min(abs(rank - target) for rank in ranks) <= max(1, 0.01 * n) + 1, (r.genre, q)
+
+
+def test_crawl_health_daily(spark, mid_dir):
+    from cinecrawl.operators import pages
+    from cinecrawl.sources import tables
+
+    rows = pages.with_page_class(tables.read_pages(spark, mid_dir)).collect()
+    late = {r.page_id for r in jobs.late_arrivals(spark, mid_dir).collect()}
+    per_day = defaultdict(lambda: [0, 0, 0, 0])
+    firsts = {}
+    for r in rows:
+        day = r.fetched_at.date()
+        acc = per_day[day]
+        acc[0] += 1
+        acc[3] += r.page_id in late
+        if r.http_status == 200 and r.html is not None and r.allowed:
+            acc[1] += 1
+            key = (r.page_key, r.html)
+            order = (r.fetched_at, r.page_id)
+            if key not in firsts or order < firsts[key][0]:
+                firsts[key] = (order, day)
+    originals = defaultdict(int)
+    for _, day in firsts.values():
+        originals[day] += 1
+    want = {
+        day: (n, usable / n, ((usable - originals[day]) / usable) if usable else None, lateness / n)
+        for day, (n, usable, _, lateness) in per_day.items()
+    }
+    got = {r.day: (r.fetches, r.usable_share, r.repeated_share, r.late_share)
+           for r in jobs.crawl_health_daily(spark, mid_dir).collect()}
+    assert set(got) == set(want)
+    for day, w in want.items():
+        g = got[day]
+        assert g[0] == w[0]
+        for a, b in zip(g[1:], w[1:]):
+            assert (a is None and b is None) or a == pytest.approx(b)
