@@ -220,3 +220,24 @@ def test_crawl_health_daily(spark, mid_dir):
         assert g[0] == w[0]
         for a, b in zip(g[1:], w[1:]):
             assert (a is None and b is None) or a == pytest.approx(b)
+
+
+def test_catalog_upsert_on_the_crawl(spark, mid_dir, crawl):
+    stored = {r.id: r for r in crawl.stored_movies.collect()}
+    catalog = {r.movie_id: r for r in crawl.catalog.collect()}
+    want = {}
+    for movie_id, r in stored.items():
+        genres = sorted(set(catalog[movie_id].genres)) if movie_id in catalog else []
+        want[movie_id] = (r.name, r.score, r.release_date, r.runtime, r.gross, genres)
+    for movie_id, m in catalog.items():
+        if movie_id in stored:
+            continue
+        want[movie_id] = (
+            m.name if m.name is not None else "Error",
+            float(m.score) if m.score is not None else -1.0,
+            str(m.release_year), m.runtime if m.runtime is not None else -1,
+            m.gross if m.gross is not None else "-1", sorted(set(m.genres)),
+        )
+    got = {r.id: (r.name, r.score, r.release_date, r.runtime, r.gross, r.genres)
+           for r in jobs.catalog_upsert(spark, mid_dir).collect()}
+    assert got == want
