@@ -32,6 +32,7 @@ def movie_catalog(titles: DataFrame, links: DataFrame, first: int = CATALOG_FIRS
 
 
 def catalog_credits(catalog: DataFrame) -> DataFrame:
+    """The billed credits of catalog movies."""
     return movie_credits(catalog)
 
 

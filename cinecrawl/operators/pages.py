@@ -65,6 +65,7 @@ def allowed_host_pages(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame
 
 
 def is_usable() -> F.Column:
+    """Status 200, a body and an allowed host: a fetch the jobs can use."""
     return (F.col("http_status") == 200) & F.col("html").isNotNull() & F.col("allowed")
 
 
@@ -100,6 +101,7 @@ def split_quarantine(pages: DataFrame, site: Site = DEFAULT_SITE):
 
 
 def page_quarantine(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Unusable fetches with the reason they were set aside."""
     return split_quarantine(pages, site)[0]
 
 

@@ -29,10 +29,12 @@ def utc_day(ts) -> F.Column:
 
 
 def by_genre(catalog: DataFrame) -> DataFrame:
+    """Catalog rows once per genre of the movie."""
     return catalog.select("*", F.explode("genres").alias("genre"))
 
 
 def genre_summary(catalog: DataFrame) -> DataFrame:
+    """Per genre: movies, rated movies, mean rating and runtime, first and last year."""
     return by_genre(catalog).groupBy("genre").agg(
         F.count(F.lit(1)).alias("movies"),
         F.count("score").alias("rated"),
@@ -44,12 +46,14 @@ def genre_summary(catalog: DataFrame) -> DataFrame:
 
 
 def year_genre_counts(catalog: DataFrame) -> DataFrame:
+    """Movies and mean rating per release year and genre."""
     return by_genre(catalog).groupBy("release_year", "genre").agg(
         F.count(F.lit(1)).alias("movies"), _mean("score").alias("avg_score")
     )
 
 
 def top_movies_per_genre(catalog: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-rated movies per genre, ties by title id."""
     rated = by_genre(catalog).where(F.col("score").isNotNull())
     w = Window.partitionBy("genre").orderBy(F.col("score").desc(), F.col("movie_id"))
     return rated.select("genre", "movie_id", "name", "score", F.row_number().over(w).alias("rank")).where(
@@ -64,6 +68,7 @@ def gross_amount(gross) -> F.Column:
 
 
 def top_grossing_movies(catalog: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` highest-grossing movies per release year, ties by title id."""
     with_amount = catalog.select("release_year", "movie_id", "name", gross_amount("gross").alias("amount")).where(
         F.col("amount").isNotNull()
     )
@@ -74,6 +79,7 @@ def top_grossing_movies(catalog: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_people(scores: DataFrame, profiles: DataFrame, k: int = 20, min_titles: int = 3) -> DataFrame:
+    """The ``k`` best-scored people per role with at least ``min_titles`` rated titles."""
     eligible = scores.where(F.col("movie_num") >= min_titles)
     w = Window.partitionBy("role").orderBy(F.col("avg_score").desc(), F.col("person_id"))
     ranked = eligible.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= k)
@@ -102,6 +108,7 @@ def most_fetched_pages(pages: DataFrame, site: Site = DEFAULT_SITE, k: int = 20)
 
 
 def crawl_daily_volume(pages: DataFrame) -> DataFrame:
+    """Per UTC day and kind: fetches, successes, failures and body characters."""
     ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
     return pages.select(
         utc_day("fetched_at").alias("day"), page_kind("url").alias("kind"), ok.alias("ok"),
@@ -120,6 +127,7 @@ def body_digest(html: str = "html") -> F.Column:
 
 
 def refetch_stats(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Per allowed page: fetches, successful fetches, distinct bodies, first and last fetch time."""
     rows = with_page_class(pages, site).where(F.col("allowed")).select(
         "page_key", "kind", "fetched_at",
         ((F.col("http_status") == 200) & F.col("html").isNotNull()).alias("ok"),
@@ -149,6 +157,7 @@ def duplicate_bodies(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 
 def url_variants(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Titles and people fetched under two or more distinct URLs, with the sorted URLs."""
     rows = with_page_class(pages.select("page_id", "url"), site).where(
         F.col("allowed") & F.col("kind").isin("title", "person")
     )
@@ -186,6 +195,7 @@ def latest_ratings(fetch_ratings: DataFrame) -> DataFrame:
 
 
 def stale_stored_ratings(stored_movies: DataFrame, fetch_ratings: DataFrame) -> DataFrame:
+    """Stored movies whose stored rating differs from the latest rated fetch (NULL differs from any value)."""
     latest = latest_ratings(fetch_ratings)
     stored = stored_movies.select(
         F.col("id").alias("movie_id"),
@@ -197,6 +207,7 @@ def stale_stored_ratings(stored_movies: DataFrame, fetch_ratings: DataFrame) ->
 
 
 def person_name_changes(people: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Named stored people whose page name differs once both are trimmed of spaces."""
     named = people.where(F.col("actor_name").isNotNull() & (F.col("actor_name") != "")).select(
         "role", F.col("id").alias("person_id"), F.col("actor_name").alias("stored_name")
     )
@@ -224,6 +235,7 @@ def listing_coverage(links: DataFrame, titles: DataFrame, first: int = 2000, las
 
 
 def filmography_coverage(resolved: DataFrame) -> DataFrame:
+    """Per person and role: distinct titles, rated from store or page, unrated, and the rated share."""
     titles = resolved.groupBy("role", "person_id", "movie_id").agg(F.first("source", ignorenulls=True).alias("source"))
     agg = titles.groupBy("role", "person_id").agg(
         F.count(F.lit(1)).alias("titles"),
@@ -295,6 +307,7 @@ def extraction_report(titles: DataFrame, profiles: DataFrame, films: DataFrame,
 
 
 def approx_daily_distinct_pages(pages: DataFrame, site: Site = DEFAULT_SITE, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct page keys per UTC day and kind."""
     rows = with_page_class(pages.select("page_id", "url", "fetched_at"), site).where(F.col("allowed"))
     return rows.groupBy(utc_day("fetched_at").alias("day"), "kind").agg(
         F.approx_count_distinct("page_key", rsd).alias("pages")
@@ -302,6 +315,7 @@ def approx_daily_distinct_pages(pages: DataFrame, site: Site = DEFAULT_SITE, rsd
 
 
 def approx_score_quantiles(catalog: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate quartiles of catalog ratings per genre."""
     rated = by_genre(catalog).where(F.col("score").isNotNull())
     q = F.percentile_approx(F.col("score").cast("double"), [0.25, 0.5, 0.75], accuracy)
     return rated.groupBy("genre").agg(F.count(F.lit(1)).alias("rated"), q.alias("q")).select(
@@ -310,6 +324,7 @@ def approx_score_quantiles(catalog: DataFrame, accuracy: int = 10000) -> DataFra
 
 
 def approx_people_per_genre(catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct credited people per genre and role."""
     credits = movie_credits(catalog).join(catalog.select("movie_id", "genres"), "movie_id")
     return credits.select("role", "person_id", F.explode("genres").alias("genre")).groupBy("genre", "role").agg(
         F.approx_count_distinct("person_id", rsd).alias("people")
@@ -347,6 +362,7 @@ def late_arrivals(pages: DataFrame, allowance_seconds: int = 3600, block_rows: i
 
 
 def page_key_of(url: str = "url") -> F.Column:
+    """The page key of a URL column."""
     return page_key(url, page_kind(url))
 
 

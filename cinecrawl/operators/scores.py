@@ -100,6 +100,7 @@ def history_text(titles: DataFrame, group=("role", "person_id")) -> DataFrame:
 
 
 def score_history(resolved: DataFrame) -> DataFrame:
+    """Each person's rated titles' ratings in page order as one text."""
     return history_text(distinct_titles(resolved))
 
 

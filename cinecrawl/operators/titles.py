@@ -33,6 +33,7 @@ def title_records(fields: DataFrame) -> DataFrame:
 
 
 def title_extract(fields: DataFrame) -> DataFrame:
+    """Typed title records in the published column order."""
     return title_records(fields).select(*TITLE_COLUMNS)
 
 

@@ -29,10 +29,12 @@ def classify_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def allowed_host_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetches from the film site or one of its subdomains; everything else is not the site's content."""
     return pages.allowed_host_pages(tables.read_pages(spark, base_dir))
 
 
 def dedupe_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The earliest usable fetch per page, with how often and under how many URLs the page was fetched."""
     return pages.dedupe_pages(tables.read_pages(spark, base_dir))
 
 
@@ -45,20 +47,24 @@ def page_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extraction_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per page kind and field, how many chosen pages lack a usable value: where the selectors miss."""
     crawl = CrawlInputs(spark, base_dir)
     listing_pages = crawl.fields.where(F.col("kind") == "listing").select(F.col("page_id").alias("listing_page_id"))
     return reports.extraction_report(crawl.titles, crawl.profiles, crawl.films, crawl.links, listing_pages)
 
 
 def refetch_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per page: fetches, successful fetches, distinct bodies and the time span, to tune how often to recrawl."""
     return reports.refetch_stats(tables.read_pages(spark, base_dir))
 
 
 def crawl_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day and page kind: fetches, successes, failures and body characters."""
     return reports.crawl_daily_volume(tables.read_pages(spark, base_dir))
 
 
 def duplicate_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable fetches whose body repeats an earlier usable fetch of the same page, with that original."""
     return reports.duplicate_bodies(tables.read_pages(spark, base_dir))
 
 
@@ -77,66 +83,81 @@ def crawl_health_daily(spark: SparkSession, base_dir: str, allowance_seconds: in
 
 
 def url_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles and people fetched under more than one URL form, with those forms."""
     return reports.url_variants(tables.read_pages(spark, base_dir))
 
 
 def most_fetched_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty pages fetched most often and their share of all rows, a sign of crawl loops."""
     return reports.most_fetched_pages(tables.read_pages(spark, base_dir))
 
 
 def approx_daily_distinct_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct pages per UTC day and kind (HyperLogLog, 1% standard error)."""
     return reports.approx_daily_distinct_pages(tables.read_pages(spark, base_dir))
 
 
 # ---- titles and listings ---------------------------------------------------
 
 def title_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One typed movie record per chosen title page, any year; a bad field is NULL and spoils nothing else."""
     return titles.title_extract(CrawlInputs(spark, base_dir, kinds=("title",)).fields)
 
 
 def title_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rating of every chosen title page, NULL when absent or not a plain number."""
     return titles.title_ratings(CrawlInputs(spark, base_dir, kinds=("title",)).fields)
 
 
 def movie_credits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every extracted movie's billed director and first three actors, one row per credit."""
     return titles.movie_credits(titles.title_extract(CrawlInputs(spark, base_dir, kinds=("title",)).fields))
 
 
 def movies_in_years(spark: SparkSession, base_dir: str, first: int = 2000, last: int = 2019) -> DataFrame:
+    """Extracted movies released 2000-2019; a missing or malformed year is dropped."""
     extracted = titles.title_extract(CrawlInputs(spark, base_dir, kinds=("title",)).fields)
     return titles.movies_in_years(extracted, first, last)
 
 
 def co_director_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles whose director block links several people, of whom the catalog keeps only the first."""
     return titles.co_director_titles(CrawlInputs(spark, base_dir, kinds=("title",)).fields)
 
 
 def listing_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every title link on the chosen listing pages, in page order, with the listing's genre."""
     return CrawlInputs(spark, base_dir, kinds=("listing",)).links
 
 
 def next_page_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each chosen listing page's next-page link: one edge of its listing chain."""
     return CrawlInputs(spark, base_dir, kinds=("listing",)).edges
 
 
 def movie_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sorted genres under which each title was listed, and how many listing pages link it."""
     return listings.movie_genres(CrawlInputs(spark, base_dir, kinds=("listing",)).links)
 
 
 def resolve_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing links joined by title id to the fetched title page, carrying the listing's genre."""
     crawl = CrawlInputs(spark, base_dir, kinds=("listing",))
     return listings.resolve_links(crawl.links, crawl.chosen)
 
 
 def offset_seed_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing URLs to start from, one per page index of each genre's range (offset 50 i + 1)."""
     return listings.offset_seed_urls(tables.read_genre_ranges(spark, base_dir))
 
 
 def cursor_seed_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing URLs to start from, one per opaque genre cursor."""
     return listings.cursor_seed_urls(tables.read_genre_cursors(spark, base_dir))
 
 
 def pagination_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every fetched listing page reachable from the seed URLs by next links, with its smallest depth."""
     crawl = CrawlInputs(spark, base_dir, kinds=("listing",))
     seeds = listings.offset_seed_urls(tables.read_genre_ranges(spark, base_dir)).select("url").unionByName(
         listings.cursor_seed_urls(tables.read_genre_cursors(spark, base_dir)).select("url")
@@ -145,6 +166,7 @@ def pagination_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listing_chain_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per listing chain head: pages reached and the last page, NULL when the chain ends in a cycle."""
     crawl = CrawlInputs(spark, base_dir, kinds=("listing",))
     return listings.listing_chain_lengths(crawl.chosen, crawl.edges)
 
@@ -164,6 +186,7 @@ def dead_title_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unlisted_title_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetched title pages that no listing page links to."""
     crawl = CrawlInputs(spark, base_dir, kinds=("title", "listing"))
     return crawl.titles.join(crawl.links.select("movie_id"), "movie_id", "left_anti").select(
         "movie_id", "page_id", "release_year"
@@ -197,10 +220,12 @@ def catalog_to_store_layout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_stored_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored movie table in the catalog layout, its sentinels turned into NULL."""
     return cat.read_stored_catalog(tables.read_stored_movies(spark, base_dir))
 
 
 def insert_new_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog movies not in the stored movie table yet; for stored ids the stored row wins."""
     crawl = CrawlInputs(spark, base_dir, kinds=("title", "listing"))
     return cat.insert_new_movies(crawl.catalog, crawl.stored_movies)
 
@@ -217,6 +242,7 @@ def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_credits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored movie credits whose person has no row in that role's stored table."""
     return cat.orphan_credits(
         tables.read_stored_movies(spark, base_dir),
         tables.read_stored_actors(spark, base_dir),
@@ -225,6 +251,7 @@ def orphan_credits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per title, whether it is new, only stored, the same or changed against the store, and which fields changed."""
     crawl = CrawlInputs(spark, base_dir, kinds=("title", "listing"))
     return cat.catalog_diff(crawl.catalog, cat.read_stored_catalog(crawl.stored_movies))
 
@@ -245,6 +272,7 @@ def movie_features(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- people and scores -----------------------------------------------------
 
 def person_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each chosen person page's id and displayed name, as shown."""
     return CrawlInputs(spark, base_dir, kinds=("person",)).profiles
 
 
@@ -255,42 +283,51 @@ def actor_filmography(spark: SparkSession, base_dir: str, actor_prefixes=("actor
 
 
 def director_filmography(spark: SparkSession, base_dir: str, prefer: str = "links") -> DataFrame:
+    """Titles of each director page in page order: the director block's links, else its row ids."""
     return people.director_filmography(CrawlInputs(spark, base_dir, kinds=("person",)).fields, prefer)
 
 
 def people_with_filmography(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Person pages with a non-empty filmography for a role; only these are named and scored."""
     crawl = CrawlInputs(spark, base_dir, kinds=("person",))
     return people.people_with_filmography(crawl.profiles, crawl.films)
 
 
 def pending_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored people not scored yet (actors with no or zero titles, directors with none), with their page URL."""
     stored = people.stored_people(tables.read_stored_actors(spark, base_dir), tables.read_stored_directors(spark, base_dir))
     return people.pending_people(stored)
 
 
 def person_stubs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One unscored stub per person credited on the catalog who has no stored row yet."""
     crawl = CrawlInputs(spark, base_dir, kinds=("title", "listing"))
     return people.person_stubs(titles.movie_credits(crawl.catalog), crawl.stored_people)
 
 
 def resolve_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each filmography entry with its rating: the store's when it has one, else the title page's."""
     return CrawlInputs(spark, base_dir, kinds=("title", "person")).resolved
 
 
 def missing_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filmography titles with no stored rating and no fetched page: the title pages still to fetch."""
     crawl = CrawlInputs(spark, base_dir, kinds=("person",))
     return scores.missing_titles(crawl.films, crawl.stored_movies, crawl.chosen)
 
 
 def person_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean rating per person and role over the distinct rated titles of their filmography."""
     return scores.person_scores(CrawlInputs(spark, base_dir, kinds=("title", "person")).resolved)
 
 
 def score_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each person's rated titles' ratings as one text in page order, in the store's list format."""
     return scores.score_history(CrawlInputs(spark, base_dir, kinds=("title", "person")).resolved)
 
 
 def filmography_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per person and role, how many filmography titles were rated from the store, from pages, or not at all."""
     return reports.filmography_coverage(CrawlInputs(spark, base_dir, kinds=("title", "person")).resolved)
 
 
@@ -304,16 +341,19 @@ def merge_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The total, token count and zero-token count of each stored rating list, to load the store's layout."""
     stored = people.stored_people(tables.read_stored_actors(spark, base_dir), tables.read_stored_directors(spark, base_dir))
     return scores.history_totals(stored)
 
 
 def stored_people_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored scored person rows whose name, list, count or mean disagree, with the first failed check."""
     stored = people.stored_people(tables.read_stored_actors(spark, base_dir), tables.read_stored_directors(spark, base_dir))
     return scores.stored_people_audit(stored)
 
 
 def person_name_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored people whose page now shows another name."""
     crawl = CrawlInputs(spark, base_dir, kinds=("person",))
     return reports.person_name_changes(crawl.stored_people, crawl.profiles)
 
@@ -330,11 +370,13 @@ def genre_person_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty best-scored people per role with at least three rated titles."""
     crawl = CrawlInputs(spark, base_dir, kinds=("title", "person"))
     return reports.top_people(scores.person_scores(crawl.resolved), crawl.profiles)
 
 
 def person_credit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per person and role: catalog billings, filmography length, and billings missing from the filmography."""
     crawl = CrawlInputs(spark, base_dir)
     return reports.person_credit_counts(crawl.catalog, crawl.films, crawl.profiles)
 
@@ -389,59 +431,73 @@ def _catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def co_star_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of actors billed together on at least two catalog movies."""
     return graph.co_star_pairs(_catalog(spark, base_dir))
 
 
 def co_star_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each billed actor's connected group of co-billed actors (smallest id) and its size."""
     return graph.co_star_components(materialize(_catalog(spark, base_dir)))
 
 
 def co_star_distance(spark: SparkSession, base_dir: str, source: str = DEFAULT_SOURCE_ACTOR) -> DataFrame:
+    """Shared-billing hops from one actor to every actor reachable from them."""
     return graph.co_star_distance(materialize(_catalog(spark, base_dir)), source)
 
 
 def director_actor_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Directors and the actors they bill on at least two catalog movies, with those movies' mean rating."""
     return graph.director_actor_pairs(_catalog(spark, base_dir))
 
 
 def genre_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many movies are listed under both genres of each pair."""
     return graph.genre_pairs(listings.movie_genres(CrawlInputs(spark, base_dir, kinds=("listing",)).links))
 
 
 def genre_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre: catalog movies, rated movies, mean rating and runtime, first and last year."""
     return reports.genre_summary(_catalog(spark, base_dir))
 
 
 def year_genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog movies and mean rating per release year and genre."""
     return reports.year_genre_counts(_catalog(spark, base_dir))
 
 
 def top_movies_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-rated catalog movies of each genre (ties by title id)."""
     return reports.top_movies_per_genre(_catalog(spark, base_dir))
 
 
 def top_grossing_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five highest-grossing catalog movies of each release year."""
     return reports.top_grossing_movies(_catalog(spark, base_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate rating quartiles per genre (values that occur, within 1% in rank)."""
     return reports.approx_score_quantiles(_catalog(spark, base_dir))
 
 
 def approx_people_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct credited people per genre and role (HyperLogLog)."""
     return reports.approx_people_per_genre(_catalog(spark, base_dir))
 
 
 def listing_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre: listing pages, links, linked titles, and how many of those were fetched and are in range."""
     crawl = CrawlInputs(spark, base_dir, kinds=("title", "listing"))
     return reports.listing_coverage(crawl.links, crawl.titles)
 
 
 def rating_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles whose rating changed between fetches: first, last, lowest and highest rating."""
     return reports.rating_drift(CrawlInputs(spark, base_dir).fetch_ratings)
 
 
 def stale_stored_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored movies whose rating differs from the latest crawled rating."""
     crawl = CrawlInputs(spark, base_dir)
     return reports.stale_stored_ratings(crawl.stored_movies, crawl.fetch_ratings)
 

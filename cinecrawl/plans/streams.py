@@ -21,26 +21,32 @@ def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_page_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the folder's pages, diverting unusable ones to a quarantine table."""
     return jobs.stream_page_quarantine(_stream(spark, base_dir), fresh_dir(spark, "stream_page_quarantine"))
 
 
 def stream_hourly_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the folder's pages into hourly fetch and failure counts per page kind."""
     return jobs.stream_hourly_fetches(_stream(spark, base_dir), fresh_dir(spark, "stream_hourly_fetches"))
 
 
 def stream_dedupe_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the folder's pages, keeping the earliest usable fetch per page current."""
     return jobs.stream_dedupe_pages(_stream(spark, base_dir), fresh_dir(spark, "stream_dedupe_pages"))
 
 
 def stream_latest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the folder's pages, keeping each title's latest rating current."""
     return jobs.stream_latest_ratings(_stream(spark, base_dir), fresh_dir(spark, "stream_latest_ratings"))
 
 
 def catalog_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the folder's pages into the movie catalog (and person stubs)."""
     return jobs.catalog_stream_ingest(_stream(spark, base_dir), fresh_dir(spark, "catalog_stream_ingest"))
 
 
 def score_stream_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the folder's pages into current person scores."""
     return jobs.score_stream_update(
         _stream(spark, base_dir), tables.read_stored_movies(spark, base_dir), fresh_dir(spark, "score_stream_update")
     )
