@@ -325,7 +325,7 @@ def approx_score_quantiles(catalog: DataFrame, accuracy: int = 10000) -> DataFra
 
 def approx_people_per_genre(catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct credited people per genre and role."""
-    credits = movie_credits(catalog).join(catalog.select("movie_id", "genres"), "movie_id")
+    credits = movie_credits(catalog, carry=("genres",))
     return credits.select("role", "person_id", F.explode("genres").alias("genre")).groupBy("genre", "role").agg(
         F.approx_count_distinct("person_id", rsd).alias("people")
     )
@@ -395,9 +395,10 @@ def genre_person_scores(catalog: DataFrame, min_movies: int = 2) -> DataFrame:
     A movie counts in each of its genres and once per person and role, whatever
     the slot. Only people with at least ``min_movies`` rated movies in the genre are kept.
     """
-    credits = movie_credits(catalog).select("movie_id", "role", "person_id").distinct()
-    rated = catalog.where(F.col("score").isNotNull()).select("movie_id", "score", F.explode("genres").alias("genre"))
-    per_genre = credits.join(rated, "movie_id").groupBy("genre", "role", "person_id").agg(
+    credits = movie_credits(catalog.where(F.col("score").isNotNull()), carry=("score", "genres")).select(
+        "movie_id", "role", "person_id", "score", F.explode("genres").alias("genre")
+    ).dropDuplicates(["genre", "role", "person_id", "movie_id"])
+    per_genre = credits.groupBy("genre", "role", "person_id").agg(
         F.count(F.lit(1)).alias("movies"), _mean("score").alias("avg_score")
     )
     return per_genre.where(F.col("movies") >= min_movies)

@@ -49,8 +49,12 @@ def movies_in_years(titles: DataFrame, first: int = 2000, last: int = 2019) -> D
     return titles.where(F.col("release_year").between(first, last))
 
 
-def movie_credits(movies: DataFrame) -> DataFrame:
-    """One row per movie and billed person: the director (slot 1) and actors (slots 1-3)."""
+def movie_credits(movies: DataFrame, carry=()) -> DataFrame:
+    """One row per movie and billed person: the director (slot 1) and actors (slots 1-3).
+
+    ``carry`` names other columns of the movie row to keep on each credit, so
+    callers need not join the credits back to the movies.
+    """
     slots = F.array(
         F.struct(F.lit("director").alias("role"), F.lit(1).alias("slot"), F.col("director_id").alias("person_id")),
         *[
@@ -59,8 +63,8 @@ def movie_credits(movies: DataFrame) -> DataFrame:
         ],
     )
     return (
-        movies.select("movie_id", F.explode(slots).alias("c"))
-        .select("movie_id", "c.role", "c.slot", "c.person_id")
+        movies.select("movie_id", *carry, F.explode(slots).alias("c"))
+        .select("movie_id", "c.role", "c.slot", "c.person_id", *carry)
         .where(F.col("person_id").isNotNull())
     )
 
