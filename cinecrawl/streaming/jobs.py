@@ -81,15 +81,23 @@ def stream_dedupe_pages(pages: DataFrame, location: str, site: Site = DEFAULT_SI
     return chosen.select("page_key", "c.kind", "c.page_id", "c.url", "c.fetched_at", "fetches", "distinct_urls")
 
 
-def _parsed_usable(pages: DataFrame, kinds, site: Site, earliest_only: bool = False) -> DataFrame:
+def _parsed_usable(pages: DataFrame, kinds, site: Site, earliest_only: bool = False,
+                   spread_to: int | None = None) -> DataFrame:
+    """Fields of the usable fetches of ``kinds``. ``spread_to`` repartitions by page key before
+    parsing: worth it only for small inputs that arrive in fewer splits than there are cores
+    (it moves html), and it puts a page's fetches together for the per-batch thinning."""
     usable = with_page_class(pages, site).where(is_usable() & F.col("kind").isin(list(kinds)))
-    return extract_page_fields(usable.select("page_id", "page_key", "kind", "url", "fetched_at", "html"), earliest_only)
+    usable = usable.select("page_id", "page_key", "kind", "url", "fetched_at", "html")
+    if spread_to:
+        usable = usable.repartition(spread_to, "page_key")
+    return extract_page_fields(usable, earliest_only)
 
 
-def stream_latest_ratings(pages: DataFrame, location: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def stream_latest_ratings(pages: DataFrame, location: str, site: Site = DEFAULT_SITE,
+                          spread_to: int | None = None) -> DataFrame:
     """Each title's rating at its latest rated fetch, upserted into a ratings table per batch."""
     spark = pages.sparkSession
-    fields = _parsed_usable(pages, ("title",), site)
+    fields = _parsed_usable(pages, ("title",), site, spread_to=spread_to)
     rated = fields.select(
         F.col("page_key").alias("movie_id"), "page_id", "fetched_at", score_value("rating_text").alias("score")
     ).where(F.col("score").isNotNull())
@@ -101,9 +109,9 @@ def stream_latest_ratings(pages: DataFrame, location: str, site: Site = DEFAULT_
     return table.current().select("movie_id", "score", "seen_at")
 
 
-def _chosen_fields_stream(pages: DataFrame, kinds, site: Site) -> DataFrame:
+def _chosen_fields_stream(pages: DataFrame, kinds, site: Site, spread_to: int | None = None) -> DataFrame:
     """Streaming aggregation: the extracted fields of the earliest usable fetch per page key."""
-    return choose_parsed(_parsed_usable(pages, kinds, site, earliest_only=True))
+    return choose_parsed(_parsed_usable(pages, kinds, site, earliest_only=True, spread_to=spread_to))
 
 
 LINKS_SCHEMA = "page_key string, links array<struct<movie_id:string,genre:string>>"
@@ -147,7 +155,8 @@ def _signed_credits(catalog_rows: DataFrame, sign: int) -> DataFrame:
     return titles.movie_credits(catalog_rows).select("role", "person_id", F.lit(sign).cast("bigint").alias("delta"))
 
 
-def catalog_stream_ingest(pages: DataFrame, location: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def catalog_stream_ingest(pages: DataFrame, location: str, site: Site = DEFAULT_SITE,
+                          spread_to: int | None = None) -> DataFrame:
     """Grow the movie catalog as pages arrive, in any order, surviving restarts.
 
     Keyed tables under ``location`` hold, per micro-batch, only what changed:
@@ -164,7 +173,7 @@ def catalog_stream_ingest(pages: DataFrame, location: str, site: Site = DEFAULT_
     A stub is present while its count is above 0.
     """
     spark = pages.sparkSession
-    chosen = _chosen_fields_stream(pages, ("title", "listing"), site)
+    chosen = _chosen_fields_stream(pages, ("title", "listing"), site, spread_to)
     pages_table = ChangelogTable(spark, f"{location}/chosen_pages", ["page_key"])
     links_table = ChangelogTable(spark, f"{location}/listing_links", ["page_key"])
     genre_table = ChangelogTable(spark, f"{location}/genre_counts", ["movie_id", "genre"])
@@ -242,7 +251,7 @@ def _person_filmographies(person_fields: DataFrame) -> DataFrame:
 
 
 def score_stream_update(pages: DataFrame, stored_movies: DataFrame, location: str,
-                        site: Site = DEFAULT_SITE) -> DataFrame:
+                        site: Site = DEFAULT_SITE, spread_to: int | None = None) -> DataFrame:
     """Keep every person's mean rating current as person and title pages arrive.
 
     Each (role, person, title) counts once however often its rating arrives,
@@ -254,7 +263,7 @@ def score_stream_update(pages: DataFrame, stored_movies: DataFrame, location: st
     empty removes the person's score.
     """
     spark = pages.sparkSession
-    chosen = _chosen_fields_stream(pages, ("title", "person"), site)
+    chosen = _chosen_fields_stream(pages, ("title", "person"), site, spread_to)
     pages_table = ChangelogTable(spark, f"{location}/chosen_pages", ["page_key"])
     films_table = ChangelogTable(spark, f"{location}/filmographies", ["role", "person_id"])
     ratings_table = ChangelogTable(spark, f"{location}/ratings", ["movie_id"])
