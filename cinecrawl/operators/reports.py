@@ -431,3 +431,29 @@ def crawl_health_daily(pages: DataFrame, late_rows: DataFrame, site: Site = DEFA
         F.when(F.col("usable") > 0, (F.col("usable") - originals_n) / F.col("usable")).cast("double").alias("repeated_share"),
         (F.coalesce("late", F.lit(0)) / F.col("fetches")).cast("double").alias("late_share"),
     )
+
+
+def title_rating_sources(catalog: DataFrame, stored_movies: DataFrame, fetch_ratings: DataFrame) -> DataFrame:
+    """Per catalog title: its stored rating, its chosen page's rating and its latest page rating.
+
+    ``used`` names the source the score jobs take ('store' when a stored rating
+    exists, else 'page', NULL when neither); ``agree`` is true when every
+    present rating is the same. Helps decide whether stored ratings need a refresh.
+    """
+    stored = stored_movies.select(
+        F.col("id").alias("movie_id"),
+        F.when(F.col("score") != -1, F.col("score").cast("decimal(3,1)")).alias("stored_score"),
+    )
+    latest = latest_ratings(fetch_ratings).select("movie_id", F.col("score").alias("latest_score"), "seen_at")
+    joined = (
+        catalog.select("movie_id", F.col("score").alias("chosen_score"))
+        .join(stored, "movie_id", "left")
+        .join(latest, "movie_id", "left")
+    )
+    present = F.filter(F.array("stored_score", "chosen_score", "latest_score"), lambda x: x.isNotNull())
+    return joined.select(
+        "movie_id", "stored_score", "chosen_score", "latest_score", "seen_at",
+        F.when(F.col("stored_score").isNotNull(), F.lit("store"))
+        .when(F.col("chosen_score").isNotNull(), F.lit("page")).alias("used"),
+        (F.size(F.array_distinct(present)) <= 1).alias("agree"),
+    )

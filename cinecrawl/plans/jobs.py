@@ -496,6 +496,12 @@ def rating_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.rating_drift(CrawlInputs(spark, base_dir).fetch_ratings)
 
 
+def title_rating_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per catalog title: stored, chosen-page and latest-page ratings side by side, and which one is used."""
+    crawl = CrawlInputs(spark, base_dir, kinds=("title", "listing"))
+    return reports.title_rating_sources(crawl.catalog, crawl.stored_movies, crawl.fetch_ratings)
+
+
 def stale_stored_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored movies whose rating differs from the latest crawled rating."""
     crawl = CrawlInputs(spark, base_dir)

@@ -38,6 +38,7 @@ KEYS = {
     "stored_score_drift": ["role", "person_id"],
     "genre_person_scores": ["genre", "role", "person_id"],
     "crawl_health_daily": ["day"],
+    "title_rating_sources": ["movie_id"],
 }
 
 

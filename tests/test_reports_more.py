@@ -241,3 +241,21 @@ def test_catalog_upsert_on_the_crawl(spark, mid_dir, crawl):
     got = {r.id: (r.name, r.score, r.release_date, r.runtime, r.gross, r.genres)
            for r in jobs.catalog_upsert(spark, mid_dir).collect()}
     assert got == want
+
+
+def test_title_rating_sources(spark, mid_dir, crawl):
+    stored = {r.id: (None if r.score == -1 else Decimal(str(r.score)).quantize(Decimal("0.1")))
+              for r in crawl.stored_movies.collect()}
+    latest = {}
+    for r in crawl.fetch_ratings.collect():
+        if r.score is not None and (r.movie_id not in latest or (r.fetched_at, r.page_id) > latest[r.movie_id][0]):
+            latest[r.movie_id] = ((r.fetched_at, r.page_id), r.score)
+    want = {}
+    for m in crawl.catalog.collect():
+        s, c = stored.get(m.movie_id), m.score
+        l = latest.get(m.movie_id, (None, None))[1]
+        used = "store" if s is not None else ("page" if c is not None else None)
+        want[m.movie_id] = (s, c, l, used, len({v for v in (s, c, l) if v is not None}) <= 1)
+    got = {r.movie_id: (r.stored_score, r.chosen_score, r.latest_score, r.used, r.agree)
+           for r in jobs.title_rating_sources(spark, mid_dir).collect()}
+    assert got == want
