@@ -219,6 +219,18 @@ def catalog_to_store_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     return movies
 
 
+def catalog_export_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalog in the store's layout written as JSON lines, stub person rows first; returns the movies."""
+    crawl = CrawlInputs(spark, base_dir, kinds=("title", "listing"))
+    catalog = materialize(crawl.catalog)
+    stubs = titles.movie_credits(catalog).select("role", F.col("person_id").alias("id")).distinct().select(
+        "role", "id", F.lit("").alias("actor_name"), F.lit(None).cast("double").alias("actor_score"),
+        F.lit(None).cast("string").alias("actor_total_score"), F.lit(None).cast("int").alias("movie_num"),
+    )
+    movies, _ = sinks.write_catalog(cat.to_store_layout(catalog), stubs, fresh_dir(spark, "catalog_json"), fmt="json")
+    return movies
+
+
 def read_stored_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored movie table in the catalog layout, its sentinels turned into NULL."""
     return cat.read_stored_catalog(tables.read_stored_movies(spark, base_dir))

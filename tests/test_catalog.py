@@ -156,3 +156,12 @@ def test_no_orphan_credits_after_a_load(spark, mid_dir):
     actors = loaded.where("role = 'actor'").select("id")
     directors = loaded.where("role = 'director'").select("id")
     assert cat.orphan_credits(cat.to_store_layout(new_movies), actors, directors).count() == 0
+
+
+def test_catalog_export_json_round_trips(spark, mid_dir):
+    from cinecrawl.plans import jobs
+    from cinecrawl.plans.inputs import CrawlInputs
+
+    exported = jobs.catalog_export_json(spark, mid_dir)
+    catalog = CrawlInputs(spark, mid_dir, kinds=("title", "listing")).catalog
+    assert rows_of(cat.read_stored_catalog(exported).drop("genres")) == rows_of(catalog.drop("genres"))

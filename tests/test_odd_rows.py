@@ -39,6 +39,7 @@ KEYS = {
     "genre_person_scores": ["genre", "role", "person_id"],
     "crawl_health_daily": ["day"],
     "title_rating_sources": ["movie_id"],
+    "catalog_export_json": ["id"],
 }
 
 
