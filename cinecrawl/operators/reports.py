@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinecrawl.functions.urls import page_key, page_kind
+from cinecrawl.functions.urls import page_key, page_kind, title_id_of_href
 from cinecrawl.operators.pages import is_usable, with_page_class
 from cinecrawl.operators.titles import movie_credits
 from cinecrawl.site import DEFAULT_SITE, Site
@@ -457,3 +457,30 @@ def title_rating_sources(catalog: DataFrame, stored_movies: DataFrame, fetch_rat
         .when(F.col("chosen_score").isNotNull(), F.lit("page")).alias("used"),
         (F.size(F.array_distinct(present)) <= 1).alias("agree"),
     )
+
+
+def listing_page_drift(listing_fetches: DataFrame) -> DataFrame:
+    """Listing pages whose set of linked titles differs between usable fetches.
+
+    ``listing_fetches``: parsed fields of every usable listing fetch. Per page:
+    fetches, how many distinct title sets were seen, and the titles added and
+    removed between the earliest and the latest fetch. A page whose titles all
+    moved by the same offset shows as equal adds and removes (a pagination
+    shift); only adds means newly listed titles.
+    """
+    ids = F.array_sort(F.array_distinct(F.filter(
+        F.transform("title_hrefs", lambda h: title_id_of_href(h)), lambda x: x.isNotNull()
+    )))
+    rows = listing_fetches.select("page_key", "page_id", "fetched_at", ids.alias("ids"))
+    order = F.struct("fetched_at", "page_id")
+    per_page = rows.groupBy("page_key").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.countDistinct(F.array_join("ids", ",")).alias("distinct_link_sets"),
+        F.min_by("ids", order).alias("first_ids"),
+        F.max_by("ids", order).alias("last_ids"),
+    )
+    return per_page.where(F.col("distinct_link_sets") >= 2).select(
+        "page_key", "fetches", "distinct_link_sets",
+        F.array_except("last_ids", "first_ids").alias("added"),
+        F.array_except("first_ids", "last_ids").alias("removed"),
+    )

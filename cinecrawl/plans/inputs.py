@@ -115,3 +115,10 @@ class CrawlInputs:
             F.col("page_key").alias("movie_id"), "page_id", "fetched_at",
             score_value("rating_text").alias("score"),
         )
+
+    @cached_property
+    def listing_fetches(self) -> DataFrame:
+        """The fields of every usable listing fetch, not only the chosen one."""
+        return extracted.listing_fetch_fields(
+            self.spark, tables.table_path(self.base_dir, "crawl_pages"), self.pages, self.site
+        )

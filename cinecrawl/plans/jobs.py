@@ -514,6 +514,11 @@ def title_rating_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.title_rating_sources(crawl.catalog, crawl.stored_movies, crawl.fetch_ratings)
 
 
+def listing_page_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing pages whose linked titles changed between fetches, with the titles added and removed."""
+    return reports.listing_page_drift(CrawlInputs(spark, base_dir).listing_fetches)
+
+
 def stale_stored_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored movies whose rating differs from the latest crawled rating."""
     crawl = CrawlInputs(spark, base_dir)

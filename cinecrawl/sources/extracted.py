@@ -129,3 +129,12 @@ def title_fetch_fields(spark: SparkSession, pages_path: str, pages: DataFrame, s
         spark, "title_fetch_fields", key,
         lambda: page_ops.parsed_fetches(pages, site, ("title",)), page_ops.FIELDS_SCHEMA,
     )
+
+
+def listing_fetch_fields(spark: SparkSession, pages_path: str, pages: DataFrame, site) -> DataFrame:
+    """Raw fields of every usable listing fetch, not only the chosen one."""
+    key = fingerprint(spark, pages_path, "listing_fetches", site)
+    return shared_table(
+        spark, "listing_fetch_fields", key,
+        lambda: page_ops.parsed_fetches(pages, site, ("listing",)), page_ops.FIELDS_SCHEMA,
+    )

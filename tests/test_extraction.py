@@ -199,3 +199,24 @@ def test_actor_row_prefixes_are_a_parameter(spark):
     fields = pages.parsed_pages(crawl_frame(spark), actor_prefixes=("actor", "actress"))
     rows = sorted((r.pos, r.movie_id) for r in people.actor_filmography(fields).collect())
     assert rows == [(1, "tt0000002"), (2, "tt0000010"), (3, "tt0000011"), (4, "tt0000010")]
+
+
+def test_listing_page_drift_on_refetched_listing(spark):
+    from cinecrawl.operators import reports
+    from tests.pages import at
+
+    # Made-up listing fetched three times: tt0000100 drops off, tt0000103 appears.
+    url = f"{BASE}/search/title/?genres=war&start=1"
+
+    def listing(*ids):
+        return "".join(f'<h3 class="lister-item-header"><a href="/title/{i}/">x</a></h3>' for i in ids)
+
+    rows = [
+        (1, url, at(1), 200, listing("tt0000100", "tt0000101")),
+        (2, url + "#top", at(2), 200, listing("tt0000101", "tt0000100")),
+        (3, url, at(3), 200, listing("tt0000101", "tt0000103")),
+    ]
+    fetches = pages.parsed_fetches(crawl_frame(spark, rows), kinds=("listing",))
+    got = [(r.page_key, r.fetches, r.distinct_link_sets, r.added, r.removed)
+           for r in reports.listing_page_drift(fetches).collect()]
+    assert got == [(url, 3, 2, ["tt0000103"], ["tt0000100"])]

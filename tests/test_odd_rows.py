@@ -40,6 +40,7 @@ KEYS = {
     "crawl_health_daily": ["day"],
     "title_rating_sources": ["movie_id"],
     "catalog_export_json": ["id"],
+    "listing_page_drift": ["page_key"],
 }
 
 

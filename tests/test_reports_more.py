@@ -259,3 +259,23 @@ def test_title_rating_sources(spark, mid_dir, crawl):
     got = {r.movie_id: (r.stored_score, r.chosen_score, r.latest_score, r.used, r.agree)
            for r in jobs.title_rating_sources(spark, mid_dir).collect()}
     assert got == want
+
+
+def test_listing_page_drift(spark, mid_dir, crawl):
+    import re
+
+    pattern = re.compile(r"/title/(tt[0-9]+)(?=[/?#]|$)")
+    per_page = defaultdict(list)
+    for r in crawl.listing_fetches.collect():
+        ids = sorted({m.group(1) for m in (pattern.search(h) for h in r.title_hrefs) if m})
+        per_page[r.page_key].append(((r.fetched_at, r.page_id), ids))
+    want = {}
+    for key, fetches in per_page.items():
+        fetches.sort()
+        sets = {tuple(ids) for _, ids in fetches}
+        if len(sets) >= 2:
+            first, last = set(fetches[0][1]), set(fetches[-1][1])
+            want[key] = (len(fetches), len(sets), sorted(last - first), sorted(first - last))
+    got = {r.page_key: (r.fetches, r.distinct_link_sets, sorted(r.added), sorted(r.removed))
+           for r in jobs.listing_page_drift(spark, mid_dir).collect()}
+    assert got == want
