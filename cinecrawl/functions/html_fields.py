@@ -176,6 +176,20 @@ def iter_elements(root: Element):
                 stack.append(c)
 
 
+class _Positions:
+    """Position of each child within its parent, computed once per parent on first use."""
+
+    def __init__(self):
+        self._by_parent: dict = {}
+
+    def index(self, node: Element) -> int:
+        parent = node.parent
+        table = self._by_parent.get(id(parent))
+        if table is None:
+            table = self._by_parent[id(parent)] = {id(c): i for i, c in enumerate(parent.children)}
+        return table[id(node)]
+
+
 def _has(el: Element, attr: str, value: str) -> bool:
     return el.attrs.get(attr) == value
 
@@ -189,13 +203,14 @@ def _nth_div(el: Element, n: int):
     return divs[n - 1] if len(divs) >= n else None
 
 
-def _text_after_label(elements, label: str):
+def _text_after_label(elements, label: str, positions: "_Positions | None" = None):
     """First text after an ``h4`` whose first own text contains ``label``.
 
     Looks through the h4's following siblings in order and returns the first
     text node found in them (a sibling text node, or the first text inside a
     sibling element), even if it is blank.
     """
+    positions = positions or _Positions()
     for h4 in elements:
         if h4.tag != "h4":
             continue
@@ -203,7 +218,7 @@ def _text_after_label(elements, label: str):
         if first is None or label not in first:
             continue
         siblings = h4.parent.children
-        idx = next(i for i, c in enumerate(siblings) if c is h4)
+        idx = positions.index(h4)
         for sib in siblings[idx + 1:]:
             if isinstance(sib, str):
                 return sib
@@ -215,6 +230,7 @@ def _text_after_label(elements, label: str):
 
 def title_fields(root: Element) -> dict:
     elements = list(iter_elements(root))
+    positions = _Positions()
     name = rating = year = None
     times: list = []
     director_hrefs: list = []
@@ -252,8 +268,8 @@ def title_fields(root: Element) -> dict:
         "title_name": name,
         "rating_text": rating,
         "year_text": year,
-        "gross_text": _text_after_label(elements, "Gross:"),
-        "ratio_text": _text_after_label(elements, "Aspect Ratio:"),
+        "gross_text": _text_after_label(elements, "Gross:", positions),
+        "ratio_text": _text_after_label(elements, "Aspect Ratio:", positions),
         "time_texts": times,
         "director_hrefs": director_hrefs,
         "cast_hrefs": cast_hrefs,
@@ -263,6 +279,7 @@ def title_fields(root: Element) -> dict:
 def person_fields(root: Element) -> dict:
     name = None
     directed: list = []
+    positions = _Positions()
     for el in iter_elements(root):
         if el.tag == "span" and _has(el, "class", "itemprop") and name is None:
             name = el.first_own_text()
@@ -270,9 +287,10 @@ def person_fields(root: Element) -> dict:
                 name = ""
         if el.tag == "div" and _has(el, "id", "filmo-head-director"):
             siblings = el.parent.children
-            idx = next(i for i, c in enumerate(siblings) if c is el)
+            idx = positions.index(el)
             before = next(
-                (c for c in reversed(siblings[:idx]) if isinstance(c, Element) and c.tag == "div"),
+                (siblings[j] for j in range(idx - 1, -1, -1)
+                 if isinstance(siblings[j], Element) and siblings[j].tag == "div"),
                 None,
             )
             if before is not None:

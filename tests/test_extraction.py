@@ -220,3 +220,13 @@ def test_listing_page_drift_on_refetched_listing(spark):
     got = [(r.page_key, r.fetches, r.distinct_link_sets, r.added, r.removed)
            for r in reports.listing_page_drift(fetches).collect()]
     assert got == [(url, 3, 2, ["tt0000103"], ["tt0000100"])]
+
+
+def test_many_director_headers_stay_linear():
+    import time
+
+    # Made-up person page with thousands of director headers.
+    page = "<div>" + '<div id="filmo-head-director"></div>' * 20000 + "</div>"
+    start = time.perf_counter()
+    assert page_fields("person", page)["directed_hrefs"] == []
+    assert time.perf_counter() - start < 5
