@@ -236,3 +236,29 @@ def test_stream_catalog_equals_batch_over_many_batches(spark, small_dir, tmp_pat
     )
     want = CrawlInputs(spark, small_dir, kinds=("title", "listing")).catalog
     assert rows_of(got, want.columns) == rows_of(want)
+
+
+def test_streams_with_frequent_compaction_equal_batch(spark, small_dir, tmp_path, monkeypatch):
+    from cinecrawl.streaming.changelog import ChangelogTable
+
+    monkeypatch.setattr(ChangelogTable.__init__, "__defaults__", (2,))
+    table = pq.read_table(os.path.join(small_dir, "crawl_pages.parquet"))
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    step = table.num_rows // 5 + 1
+    for i in range(5):
+        pq.write_table(table.slice(i * step, step), folder / f"crawl_pages_{i}.parquet")
+
+    got = stream_jobs.catalog_stream_ingest(
+        read_pages_stream(spark, str(folder), max_files_per_trigger=1), str(tmp_path / "catalog")
+    )
+    want = CrawlInputs(spark, small_dir, kinds=("title", "listing")).catalog
+    assert rows_of(got, want.columns) == rows_of(want)
+    assert (tmp_path / "catalog" / "movies" / "compacted").exists()
+
+    stored = tables.read_stored_movies(spark, small_dir)
+    got = stream_jobs.score_stream_update(
+        read_pages_stream(spark, str(folder), max_files_per_trigger=1), stored, str(tmp_path / "scores")
+    )
+    want = scores.person_scores(CrawlInputs(spark, small_dir, kinds=("title", "person")).resolved)
+    assert rows_of(got, want.columns) == rows_of(want)
