@@ -343,12 +343,29 @@ def filmography_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.filmography_coverage(CrawlInputs(spark, base_dir, kinds=("title", "person")).resolved)
 
 
-def merge_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fold this crawl's ratings into stored person state; writes the people snapshot and the counted log."""
+def merge_scores(spark: SparkSession, base_dir: str, previous: str | None = None) -> DataFrame:
+    """Fold this crawl's ratings into stored person state; writes the people snapshot and the counted log.
+
+    With ``previous`` (the output folder of an earlier merge, holding ``people``
+    and ``counted``) the merge continues from that snapshot and its log instead
+    of the stored tables, so a title counted then is not counted again.
+    """
     crawl = CrawlInputs(spark, base_dir, kinds=("title", "person"))
-    merged, seen = _merged_people(crawl)
+    new_obs = scores.observations(crawl.resolved)
+    if previous is None:
+        people_now = crawl.stored_people
+        seen = new_obs.select("role", "person_id", "movie_id").limit(0)
+    else:
+        earlier = spark.read.parquet(f"{previous.rstrip('/')}/people")
+        people_now = earlier.select(
+            "role", F.col("person_id").alias("id"), F.col("name").alias("actor_name"),
+            F.col("avg_score").alias("actor_score"), F.lit(None).cast("string").alias("actor_total_score"),
+            F.col("movie_num").cast("int").alias("movie_num"),
+        )
+        seen = spark.read.parquet(f"{previous.rstrip('/')}/counted")
+    merged, counted = scores.merge_scores(people_now, seen, new_obs, crawl.profiles)
     out = fresh_dir(spark, "merge_scores")
-    sinks.write_snapshot(seen, f"{out}/counted")
+    sinks.write_snapshot(counted, f"{out}/counted")
     return sinks.write_snapshot(merged, f"{out}/people")
 
 

@@ -168,3 +168,20 @@ def test_history_totals_tokens(spark):
 
 def test_score_column_type():
     assert SCORE.simpleString() == "decimal(3,1)"
+
+
+def test_merge_job_continues_from_an_earlier_merge(spark, mid_dir):
+    import os
+
+    first = jobs.merge_scores(spark, mid_dir)
+    folder = os.path.dirname(os.path.dirname(first.inputFiles()[0]))
+    again = jobs.merge_scores(spark, mid_dir, previous=folder)
+
+    def table(df):
+        return {(r.role, r.person_id): (r.name, r.movie_num, r.avg_score) for r in df.collect()}
+
+    once, twice = table(first), table(again)
+    assert set(once) == set(twice)
+    for key, (name, n, mean) in once.items():
+        assert twice[key][:2] == (name, n), key
+        assert (mean is None and twice[key][2] is None) or twice[key][2] == pytest.approx(mean), key
