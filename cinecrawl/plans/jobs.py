@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinecrawl.operators import catalog as cat
 from cinecrawl.operators import graph, listings, pages, people, reports, scores, titles
 from cinecrawl.plans.inputs import CrawlInputs
-from cinecrawl.schemas import TITLE_COLUMNS
+from cinecrawl.schemas import STORED_PEOPLE, TITLE_COLUMNS
 from cinecrawl.session import fresh_dir, materialize
 from cinecrawl.sources import sinks, tables
 
@@ -410,9 +410,12 @@ def person_credit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.person_credit_counts(crawl.catalog, crawl.films, crawl.profiles)
 
 
-def _refresh(spark: SparkSession, base_dir: str, role: str) -> DataFrame:
+def _refresh(spark: SparkSession, base_dir: str, role: str, previous: str | None = None) -> DataFrame:
     crawl = CrawlInputs(spark, base_dir, kinds=("title", "person"))
-    stored = crawl.stored_actors if role == "actor" else crawl.stored_directors
+    if previous is not None:
+        stored = spark.read.schema(STORED_PEOPLE).parquet(f"{previous.rstrip('/')}/stored_{role}s")
+    else:
+        stored = crawl.stored_actors if role == "actor" else crawl.stored_directors
     films = crawl.films.where(F.col("role") == role)
     pending = stored.where(people.pending_filter(F.lit(role))).select(F.col("id").alias("person_id"))
     pending_films = films.join(pending, "person_id", "left_semi")
@@ -424,14 +427,20 @@ def _refresh(spark: SparkSession, base_dir: str, role: str) -> DataFrame:
     return sinks.write_snapshot(refreshed, f"{out}/stored_{role}s")
 
 
-def actor_score_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score pending actors from their pages; a new stored_actors snapshot plus the titles still to fetch."""
-    return _refresh(spark, base_dir, "actor")
+def actor_score_refresh(spark: SparkSession, base_dir: str, previous: str | None = None) -> DataFrame:
+    """Score pending actors from their pages; a new stored_actors snapshot plus the titles still to fetch.
+
+    ``previous``: the output folder of an earlier refresh, whose snapshot replaces the stored table.
+    """
+    return _refresh(spark, base_dir, "actor", previous)
 
 
-def director_score_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score pending directors from their pages; a new stored_directors snapshot."""
-    return _refresh(spark, base_dir, "director")
+def director_score_refresh(spark: SparkSession, base_dir: str, previous: str | None = None) -> DataFrame:
+    """Score pending directors from their pages; a new stored_directors snapshot.
+
+    ``previous``: the output folder of an earlier refresh, whose snapshot replaces the stored table.
+    """
+    return _refresh(spark, base_dir, "director", previous)
 
 
 def crawl_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -544,6 +553,6 @@ def stale_stored_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "DataFrame", "SparkSession", "F", "cat", "graph", "listings", "pages", "people", "reports", "scores",
-    "titles", "CrawlInputs", "TITLE_COLUMNS", "fresh_dir", "materialize", "sinks", "tables", "annotations",
+    "titles", "CrawlInputs", "TITLE_COLUMNS", "STORED_PEOPLE", "fresh_dir", "materialize", "sinks", "tables", "annotations",
     "DEFAULT_SOURCE_ACTOR",
 )]

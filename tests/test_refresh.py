@@ -103,3 +103,15 @@ def test_late_arrivals(spark, mid_dir):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v)
+
+
+@pytest.mark.parametrize("role", ["actor", "director"])
+def test_refresh_on_its_own_output_changes_nothing(spark, mid_dir, role):
+    import os
+
+    job = jobs.actor_score_refresh if role == "actor" else jobs.director_score_refresh
+    first = job(spark, mid_dir)
+    folder = os.path.dirname(os.path.dirname(first.inputFiles()[0]))
+    again = job(spark, mid_dir, previous=folder)
+    as_map = lambda df: {r.id: (r.actor_name, r.actor_score, r.actor_total_score, r.movie_num) for r in df.collect()}
+    assert as_map(again) == as_map(first)
