@@ -242,13 +242,24 @@ def insert_new_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.insert_new_movies(crawl.catalog, crawl.stored_movies)
 
 
-def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the crawl's catalog into a new snapshot of the stored movie table, with stubs for new credits."""
+def catalog_upsert(spark: SparkSession, base_dir: str, previous: str | None = None) -> DataFrame:
+    """Merge the crawl's catalog into a new snapshot of the stored movie table, with stubs for new credits.
+
+    ``previous``: the output folder of an earlier upsert; its movie table (with
+    genres) replaces the stored one and its stubs count as stored people.
+    """
     crawl = CrawlInputs(spark, base_dir, kinds=("title", "listing"))
     catalog = materialize(crawl.catalog)
-    table = cat.catalog_upsert(crawl.stored_movies, catalog)
-    new_credits = titles.movie_credits(cat.insert_new_movies(catalog, crawl.stored_movies))
-    stubs = people.person_stubs(new_credits, crawl.stored_people)
+    stored_movies, stored_people = crawl.stored_movies, crawl.stored_people
+    if previous is not None:
+        stored_movies = spark.read.parquet(f"{previous.rstrip('/')}/movies")
+        earlier_stubs = spark.read.parquet(f"{previous.rstrip('/')}/people").select(
+            "role", F.col("person_id").alias("id")
+        )
+        stored_people = stored_people.select("role", "id").unionByName(earlier_stubs)
+    table = cat.catalog_upsert(stored_movies, catalog)
+    new_credits = titles.movie_credits(cat.insert_new_movies(catalog, stored_movies))
+    stubs = people.person_stubs(new_credits, stored_people)
     movies, _ = sinks.write_catalog(table, stubs, fresh_dir(spark, "catalog_upsert"))
     return movies
 

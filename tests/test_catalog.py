@@ -165,3 +165,16 @@ def test_catalog_export_json_round_trips(spark, mid_dir):
     exported = jobs.catalog_export_json(spark, mid_dir)
     catalog = CrawlInputs(spark, mid_dir, kinds=("title", "listing")).catalog
     assert rows_of(cat.read_stored_catalog(exported).drop("genres")) == rows_of(catalog.drop("genres"))
+
+
+def test_catalog_upsert_job_twice_gives_the_same_table(spark, mid_dir):
+    import os
+
+    from cinecrawl.plans import jobs
+
+    first = jobs.catalog_upsert(spark, mid_dir)
+    folder = os.path.dirname(os.path.dirname(first.inputFiles()[0]))
+    again = jobs.catalog_upsert(spark, mid_dir, previous=folder)
+    assert rows_of(again) == rows_of(first)
+    stubs = spark.read.parquet(os.path.join(folder, "people"))
+    assert stubs.count() > 0
