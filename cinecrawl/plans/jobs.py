@@ -562,8 +562,7 @@ def stale_stored_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.stale_stored_ratings(crawl.stored_movies, crawl.fetch_ratings)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "F", "cat", "graph", "listings", "pages", "people", "reports", "scores",
-    "titles", "CrawlInputs", "TITLE_COLUMNS", "STORED_PEOPLE", "fresh_dir", "materialize", "sinks", "tables", "annotations",
-    "DEFAULT_SOURCE_ACTOR",
-)]
+__all__ = sorted(
+    name for name, value in list(globals().items())
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+)
