@@ -93,3 +93,23 @@ def test_genre_label(spark, url, want):
 ])
 def test_allowed_hosts(spark, host, want):
     assert one(spark, urls.is_allowed_host, host) == want
+
+
+def test_seed_urls_from_odd_ranges_and_repeated_cursors(spark):
+    from cinecrawl.operators import listings
+
+    # Made-up ranges: an empty one (last before first), a single page, and a two-page range.
+    ranges = spark.createDataFrame([("war", 2, 1), ("drama", 0, 0), ("sci-fi", 3, 4)],
+                                   "genre string, first_page int, last_page int")
+    got = sorted((r.genre, r.page_index, r.start, r.url) for r in listings.offset_seed_urls(ranges).collect())
+    base = "https://films.example.com/search/title/?genres="
+    assert got == [
+        ("drama", 0, 1, base + "drama&start=1"),
+        ("sci-fi", 3, 151, base + "sci-fi&start=151"),
+        ("sci-fi", 4, 201, base + "sci-fi&start=201"),
+    ]
+    # Made-up cursors, one of them repeated.
+    cursors = spark.createDataFrame([("comedy", "QUJD"), ("comedy", "QUJD"), ("comedy", "REVG")],
+                                    "genre string, cursor string")
+    got = sorted(r.url for r in listings.cursor_seed_urls(cursors).collect())
+    assert got == [base + "comedy&after=QUJD%3D%3D", base + "comedy&after=REVG%3D%3D"]
