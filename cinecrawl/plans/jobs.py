@@ -156,13 +156,13 @@ def cursor_seed_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     return listings.cursor_seed_urls(tables.read_genre_cursors(spark, base_dir))
 
 
-def pagination_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+def pagination_reach(spark: SparkSession, base_dir: str, max_depth: int | None = None) -> DataFrame:
     """Every fetched listing page reachable from the seed URLs by next links, with its smallest depth."""
     crawl = CrawlInputs(spark, base_dir, kinds=("listing",))
     seeds = listings.offset_seed_urls(tables.read_genre_ranges(spark, base_dir)).select("url").unionByName(
         listings.cursor_seed_urls(tables.read_genre_cursors(spark, base_dir)).select("url")
     )
-    return listings.pagination_reach(seeds, crawl.chosen, crawl.edges)
+    return listings.pagination_reach(seeds, crawl.chosen, crawl.edges, max_depth)
 
 
 def listing_chain_lengths(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,3 +69,9 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
         results.append((rows(pages.dedupe_pages(shuffled)), rows(titles.title_extract(fields)),
                         rows(listings.listing_links(fields))))
     assert results[0] == results[1] == results[2]
+
+
+def test_pagination_reach_job_with_max_depth(spark, mid_dir):
+    full = {(r.seed_url, r.url): r.depth for r in jobs.pagination_reach(spark, mid_dir).collect()}
+    near = {(r.seed_url, r.url): r.depth for r in jobs.pagination_reach(spark, mid_dir, max_depth=1).collect()}
+    assert near == {k: d for k, d in full.items() if d <= 1}
