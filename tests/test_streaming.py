@@ -262,3 +262,26 @@ def test_streams_with_frequent_compaction_equal_batch(spark, small_dir, tmp_path
     )
     want = scores.person_scores(CrawlInputs(spark, small_dir, kinds=("title", "person")).resolved)
     assert rows_of(got, want.columns) == rows_of(want)
+
+
+def test_hourly_counts_with_a_watermark_drop_rows_behind_it(spark, tmp_path):
+    from cinecrawl.schemas import CRAWL_PAGES
+    from tests.pages import BASE, at
+
+    # Made-up fetches: two hours of rows, then a row three hours older than the newest.
+    batches = [
+        [(1, f"{BASE}/title/tt0000001/", at(240), 200, "<p>"), (2, f"{BASE}/title/tt0000002/", at(300), 503, None)],
+        [(3, f"{BASE}/title/tt0000003/", at(100), 200, "<p>")],
+    ]
+    results = {}
+    for lateness in (None, "1 hour"):
+        folder = tmp_path / f"pages-{lateness is not None}"
+        folder.mkdir()
+        location = str(tmp_path / f"state-{lateness is not None}")
+        for n, rows in enumerate(batches):
+            pq.write_table(pa.Table.from_pylist([dict(zip(CRAWL_PAGES.fieldNames(), r)) for r in rows], schema=ARROW_PAGES),
+                           folder / f"crawl_pages_{n}.parquet")
+            out = stream_jobs.stream_hourly_fetches(read_pages_stream(spark, str(folder)), location, lateness)
+        results[lateness] = {(r.window_start.hour, r.kind): (r.fetches, r.ok, r.failed) for r in out.collect()}
+    assert results[None] == {(1, "title"): (1, 1, 0), (4, "title"): (1, 1, 0), (5, "title"): (1, 0, 1)}
+    assert results["1 hour"] == {(4, "title"): (1, 1, 0), (5, "title"): (1, 0, 1)}
