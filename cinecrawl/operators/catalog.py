@@ -31,11 +31,6 @@ def movie_catalog(titles: DataFrame, links: DataFrame, first: int = CATALOG_FIRS
     return movies_in_years(titles, first, last).join(genres, "movie_id", "inner").select(*MOVIE_COLUMNS)
 
 
-def catalog_credits(catalog: DataFrame) -> DataFrame:
-    """The billed credits of catalog movies."""
-    return movie_credits(catalog)
-
-
 def read_stored_catalog(stored: DataFrame) -> DataFrame:
     """Stored movie rows in the catalog layout: sentinels become NULL, text is kept as is."""
     return stored.select(

@@ -129,12 +129,6 @@ def chosen_pages(pages: DataFrame, site: Site = DEFAULT_SITE, kinds=None) -> Dat
     return chosen
 
 
-def chosen_page_html(pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Chosen fetches with their ``html``; the join is on the unique ``page_id``."""
-    keys = chosen.select("page_id", "page_key", "kind", "url", "fetched_at")
-    return pages.select("page_id", "html").join(keys, "page_id", "inner")
-
-
 PASSTHROUGH = (
     ("page_id", T.LongType()),
     ("page_key", T.StringType()),

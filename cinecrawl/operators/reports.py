@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinecrawl.functions.urls import page_key, page_kind, title_id_of_href
+from cinecrawl.functions.urls import page_kind, title_id_of_href
 from cinecrawl.operators.pages import is_usable, with_page_class
 from cinecrawl.operators.titles import movie_credits
 from cinecrawl.site import DEFAULT_SITE, Site
@@ -361,11 +361,6 @@ def late_arrivals(pages: DataFrame, allowance_seconds: int = 3600, block_rows: i
     ).where(F.col("lateness_seconds") > allowance_seconds)
 
 
-def page_key_of(url: str = "url") -> F.Column:
-    """The page key of a URL column."""
-    return page_key(url, page_kind(url))
-
-
 def stored_score_drift(people: DataFrame, recomputed: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Scored stored people whose stored count or mean disagrees with a recompute from the crawl.
 

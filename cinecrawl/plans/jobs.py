@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinecrawl.operators import catalog as cat
 from cinecrawl.operators import graph, listings, pages, people, reports, scores, titles
 from cinecrawl.plans.inputs import CrawlInputs
-from cinecrawl.schemas import STORED_PEOPLE, TITLE_COLUMNS
+from cinecrawl.schemas import STORED_PEOPLE
 from cinecrawl.session import fresh_dir, materialize
 from cinecrawl.sources import sinks, tables
 

@@ -53,10 +53,6 @@ class ChangelogTable:
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.current().write.mode("overwrite").parquet(f"{self.path}/compacted/upto={batch_id}")
 
-    def exists(self) -> bool:
-        fs, p = self._fs(self.path)
-        return fs.exists(p)
-
     def current(self, before: int | None = None, schema=None) -> DataFrame:
         """The newest row per key: the newest compacted base, then the batches after it.
 
