@@ -33,7 +33,7 @@ from cinecrawl.llm.common import batch_slices
 
 SPACE = r"\t-\r \x85\p{Z}"
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
-CACHED_WORDS = 200_000
+CACHED_WORDS = 50_000
 
 
 def byte_letters() -> list[str]:
@@ -196,7 +196,7 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     def run(batches):
         tokenizer = tokenizer_for(shared.value)
         for batch in batches:
-            for part in batch_slices(batch, column=1):
+            for part in batch_slices(batch, column=1, most_bytes=1 << 20):
                 encoded = [tokenizer.encode(text or "") for text in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([e[0] for e in encoded], pa.list_(pa.int32())),

@@ -109,7 +109,7 @@ def _leading_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in batch_slices(batch, column=1):
+            for part in batch_slices(batch, column=1, most_bytes=1 << 20):
                 rows = []
                 texts = part.column(1).cast(pa.large_binary()).fill_null(b"").to_pylist()
                 for grams in ngram_sets(texts, size):
