@@ -12,10 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinecrawl.llm import bpe, embeddings, language, mixing, ngram_join, quality_model, quality_rules
+from cinecrawl.llm import (
+    bpe, embeddings, language, licenses, main_text, mixing, ngram_join, quality_model, quality_rules, url_filter,
+)
 from cinecrawl.sources.tables import table_path
 
 VOCABULARY = "word_bpe_49k.json"
+URL_RULES = [
+    ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +79,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", in_fold(F.col("doc_id"), 4, 2).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the words of its host and path."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence family that each document's surest notice names."""
+    return licenses.scan_licenses(_table(spark, folder, "documents"))

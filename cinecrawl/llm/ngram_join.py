@@ -211,7 +211,7 @@ def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
     in_tree = len(sets) if side is None else int((side == 0).sum())
     ranked, sizes = [ranked[k] for k in order], full[order]
     groups = LocalGroups(len(sets))
-    if in_tree and in_tree + (side is None) * len(sets) > 1:
+    if in_tree and len(sets) > 1:
         tree = prefix_tree(ranked[:in_tree], sizes[:in_tree])
         present = np.zeros(int((counts > 1).sum()) + 1, dtype=bool)
         for probe in range(in_tree if side is not None else 1, len(sets)):

@@ -103,24 +103,20 @@ def adaptive_limits(measured: DataFrame, least_rows: int = 200) -> DataFrame:
     )
     merged = [F.sum("rows").alias("rows"), *[F.kll_merge_agg_double(n).alias(n) for n in names]]
 
-    def limits(sketches: DataFrame, *keys: Column) -> DataFrame:
+    def limits(sketches: DataFrame, *keys: Column, least: int = least_rows) -> DataFrame:
         def limit(name: str) -> Column:
             low, middle = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.1, 0.5))
             return middle + SPREADS * (middle - low) + TOLERANCES[name]
 
         return sketches.select(*keys, F.when(
-            F.col("rows") >= least_rows, F.struct(*[limit(n).alias(n) for n in names])
+            F.col("rows") >= least, F.struct(*[limit(n).alias(n) for n in names])
         ).alias("own"))
 
     by_language = limits(groups.groupBy("lang").agg(*merged), F.col("lang").alias("any_lang")).withColumnRenamed(
         "own", "language")
-    every = groups.agg(*merged).select(F.struct(*[
-        (F.kll_sketch_get_quantile_double(n, F.lit(0.5)) + SPREADS * (
-            F.kll_sketch_get_quantile_double(n, F.lit(0.5)) - F.kll_sketch_get_quantile_double(n, F.lit(0.1))
-        ) + TOLERANCES[n]).alias(n) for n in names
-    ]).alias("all"))
-    overall = every.first()
-    fallback = F.struct(*[F.lit(overall["all"][n] if overall["all"] else None).alias(n) for n in names])
+    every = limits(groups.agg(*merged), F.lit(1).alias("one"), least=1)
+    overall = every.first()["own"]
+    fallback = F.struct(*[F.lit(overall[n] if overall else None).cast("double").alias(n) for n in names])
     own = limits(groups, F.col("lang").alias("group_lang"), F.col("source").alias("group_source"))
     return own.join(by_language, F.col("group_lang").eqNullSafe(F.col("any_lang")), "left").select(
         "group_lang", "group_source", F.coalesce("own", "language", fallback).alias("limits")
