@@ -232,6 +232,7 @@ def title_fields(root: Element) -> dict:
     elements = list(iter_elements(root))
     positions = _Positions()
     name = rating = year = None
+    rated = False
     times: list = []
     director_hrefs: list = []
     cast_hrefs: list = []
@@ -245,8 +246,8 @@ def title_fields(root: Element) -> dict:
                         name = text
                         break
         elif tag == "span" and _has(el, "itemprop", "ratingValue"):
-            if rating is None:
-                rating = el.first_own_text()
+            if not rated:  # the first such element decides, even if it is empty
+                rated, rating = True, el.first_own_text()
         elif tag == "time":
             times.extend(el.own_texts())
         if _has(el, "id", "titleYear") and year is None:

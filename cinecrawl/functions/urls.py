@@ -92,6 +92,7 @@ def absolute_url(href, site: Site = DEFAULT_SITE) -> Column:
 
 
 def genre_label(listing_url) -> Column:
-    """The ``genres`` query value with each hyphen- or space-separated word capitalised."""
+    """The decoded ``genres`` query value with the first letter of each hyphen- or space-separated word raised."""
     raw = F.try_parse_url(_col(listing_url), F.lit("QUERY"), F.lit("genres"))
-    return F.array_join(F.transform(F.split(raw, "-"), lambda w: F.initcap(w)), "-")
+    words = F.split(F.coalesce(F.try_url_decode(raw), raw), "(?<=[- ])")
+    return F.array_join(F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substr(w, F.lit(2)))), "")

@@ -51,13 +51,13 @@ PERSON_SLOTS = (("director_id", "director", 1), ("actor_1_id", "actor", 1),
 
 
 def placeholder_id(movie_id: F.Column, role: str, slot: int) -> F.Column:
-    """A stand-in person id for an empty credit slot: 'er' and seven hex digits.
+    """A stand-in person id for an empty credit slot: 'er' and a hash in hex digits.
 
     Derived from the movie, role and slot, so rewriting the same catalog gives
     the same ids; a store whose person columns must not be NULL can take them.
     """
     key = F.concat_ws(":", movie_id, F.lit(role), F.lit(str(slot)))
-    return F.concat(F.lit("er"), F.substring(F.md5(key), 1, 7))
+    return F.concat(F.lit("er"), F.md5(key))
 
 
 def to_store_layout(catalog: DataFrame, placeholder_ids: bool = False) -> DataFrame:

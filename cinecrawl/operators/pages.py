@@ -121,14 +121,6 @@ def dedupe_pages(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     )
 
 
-def chosen_pages(pages: DataFrame, site: Site = DEFAULT_SITE, kinds=None) -> DataFrame:
-    """The chosen fetch per page key, optionally for some kinds only."""
-    chosen = dedupe_pages(pages, site)
-    if kinds is not None:
-        chosen = chosen.where(F.col("kind").isin(list(kinds)))
-    return chosen
-
-
 PASSTHROUGH = (
     ("page_id", T.LongType()),
     ("page_key", T.StringType()),
@@ -173,19 +165,6 @@ def extract_page_fields(pages_with_html: DataFrame, earliest_only: bool = False,
     return prepared.mapInArrow(body, FIELDS_SCHEMA)
 
 
-def spread_for_python(df: DataFrame, key: str = "page_id") -> DataFrame:
-    """Give a CPU-heavy Python stage at least one task per core.
-
-    Large inputs already arrive in many scan splits and are left alone; only an
-    input with fewer splits than the cluster has cores is reshuffled, which is
-    then cheap by definition.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, key)
-    return df
-
-
 def choose_parsed(fields: DataFrame) -> DataFrame:
     """The parsed fields of the earliest fetch per page key (ties: smaller page_id).
 
@@ -204,7 +183,7 @@ def parsed_fetches(pages: DataFrame, site: Site = DEFAULT_SITE, kinds=("title",
     """Raw fields of every usable fetch of the given kinds (no ``html``)."""
     usable = usable_fetches(pages, site).where(F.col("kind").isin(list(kinds)))
     usable = usable.select("page_id", "page_key", "kind", "url", "fetched_at", "html")
-    return extract_page_fields(spread_for_python(usable), earliest_only, actor_prefixes)
+    return extract_page_fields(usable, earliest_only, actor_prefixes)
 
 
 def parsed_pages(pages: DataFrame, site: Site = DEFAULT_SITE, kinds=("title", "person", "listing"),

@@ -64,7 +64,7 @@ def top_movies_per_genre(catalog: DataFrame, k: int = 10) -> DataFrame:
 def gross_amount(gross) -> F.Column:
     """'$' and digits with optional comma groups as a number, else NULL."""
     g = F.col(gross)
-    return F.when(g.rlike(GROSS_AMOUNT), F.regexp_replace(F.substring(g, 2, 1 << 20), ",", "").try_cast("bigint"))
+    return F.when(g.rlike(GROSS_AMOUNT), F.regexp_replace(g, "[$,]", "").try_cast("bigint"))
 
 
 def top_grossing_movies(catalog: DataFrame, k: int = 5) -> DataFrame:

@@ -17,24 +17,12 @@ from cinecrawl.streaming.source import read_pages_stream
 
 
 PAGE_FILES = "crawl_pages*.parquet"
-# Below this many bytes of crawl files, parsing is spread over all cores first (moving html is cheap).
-SMALL_INPUT_BYTES = 1 << 30
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_pages_stream(spark, base_dir, pattern=PAGE_FILES)
 
 
-def _spread_to(spark: SparkSession, base_dir: str) -> int | None:
-    """All cores when the folder's crawl files are small, else None (keep parsing where files are read)."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{PAGE_FILES}")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    matches = fs.globStatus(pattern) or []
-    size = sum(fs.getContentSummary(status.getPath()).getLength() for status in matches)
-    return spark.sparkContext.defaultParallelism if size < SMALL_INPUT_BYTES else None
-
-
 def stream_page_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the folder's pages, diverting unusable ones to a quarantine table."""
     return jobs.stream_page_quarantine(_stream(spark, base_dir), fresh_dir(spark, "stream_page_quarantine"))
@@ -53,20 +41,19 @@ def stream_dedupe_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_latest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the folder's pages, keeping each title's latest rating current."""
     return jobs.stream_latest_ratings(
-        _stream(spark, base_dir), fresh_dir(spark, "stream_latest_ratings"), spread_to=_spread_to(spark, base_dir)
+        _stream(spark, base_dir), fresh_dir(spark, "stream_latest_ratings")
     )
 
 
 def catalog_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the folder's pages into the movie catalog (and person stubs)."""
     return jobs.catalog_stream_ingest(
-        _stream(spark, base_dir), fresh_dir(spark, "catalog_stream_ingest"), spread_to=_spread_to(spark, base_dir)
+        _stream(spark, base_dir), fresh_dir(spark, "catalog_stream_ingest")
     )
 
 
 def score_stream_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the folder's pages into current person scores."""
     return jobs.score_stream_update(
-        _stream(spark, base_dir), tables.read_stored_movies(spark, base_dir), fresh_dir(spark, "score_stream_update"),
-        spread_to=_spread_to(spark, base_dir),
+        _stream(spark, base_dir), tables.read_stored_movies(spark, base_dir), fresh_dir(spark, "score_stream_update")
     )

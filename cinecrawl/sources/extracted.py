@@ -23,6 +23,7 @@ import inspect
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinecrawl.functions import fields as field_rules
@@ -31,20 +32,11 @@ from cinecrawl.operators import pages as page_ops
 from cinecrawl.session import checkpoint_root
 
 
-def _hadoop_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(path, size, modification time) of every data file under ``path``, sorted."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    listing = fs.listFiles(root, True)
-    while listing.hasNext():
-        status = listing.next()
-        name = status.getPath().getName()
-        if name.startswith((".", "_")):
-            continue
-        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return sorted(found)
+def _files_digest(spark: SparkSession, path: str) -> str:
+    """A digest of path, size and modification time of every data file under ``path``, listed by Spark itself."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return repr(files.agg(F.count(F.lit(1)), F.sum(one)).first()[:])
 
 
 def _module_text(module) -> bytes:
@@ -65,8 +57,7 @@ def _code_digest() -> str:
 
 def fingerprint(spark: SparkSession, pages_path: str, *params) -> str:
     digest = hashlib.sha256()
-    for item in _hadoop_files(spark, pages_path):
-        digest.update(repr(item).encode("utf-8"))
+    digest.update(_files_digest(spark, pages_path).encode("utf-8"))
     digest.update(_code_digest().encode("utf-8"))
     digest.update(repr(params).encode("utf-8"))
     return digest.hexdigest()[:32]

@@ -6,8 +6,9 @@ a batch overwrites exactly its own folder, so replaying a batch after a
 failure changes nothing. Tombstones are not needed: the jobs here only ever
 replace a key's row, never remove it.
 
-Every ``compact_every`` batches the current table is also written whole under
-``compacted/upto=<id>``. Reads start from the newest such base and add only
+Every ``compact_every`` batches the current table is also written whole, into a
+new folder ``compacted/upto=<id>.<attempt>``, from the base before it and the batches
+since, so that a replayed batch never reads what it writes. Reads start from the newest such base and add only
 the batches after it, so the cost of a read stops growing with the number of
 batches. Folders already superseded are left in place (they may be on shared
 storage other readers still use) and simply no longer read.
@@ -15,6 +16,8 @@ storage other readers still use) and simply no longer read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,24 +37,25 @@ class ChangelogTable:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf), p
 
-    def _ids(self, folder: str, prefix: str) -> list[int]:
+    def _finished(self, folder: str, prefix: str, above: int, below: float) -> dict[int, str]:
+        """Finished folders by batch id, for ids between the two bounds; no others are looked into."""
         fs, root = self._fs(folder)
         if not fs.exists(root):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(root)]
-        complete = []
-        for name in names:
+            return {}
+        found = {}
+        for name in sorted(status.getPath().getName() for status in fs.listStatus(root)):
             if not name.startswith(prefix):
                 continue
-            marker_fs, marker = self._fs(f"{folder}/{name}/_SUCCESS")
-            if marker_fs.exists(marker):
-                complete.append(int(name.split("=", 1)[1]))
-        return sorted(complete)
+            batch_id = int(name.removeprefix(prefix).split(".")[0])
+            if above < batch_id < below and fs.exists(self._fs(f"{folder}/{name}/_SUCCESS")[1]):
+                found[batch_id] = f"{folder}/{name}"
+        return found
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.current().write.mode("overwrite").parquet(f"{self.path}/compacted/upto={batch_id}")
+            whole = self._merged(base_before=batch_id, before=batch_id + 1)
+            whole.write.parquet(f"{self.path}/compacted/upto={batch_id}.{uuid.uuid4().hex[:12]}")
 
     def current(self, before: int | None = None, schema=None) -> DataFrame:
         """The newest row per key: the newest compacted base, then the batches after it.
@@ -66,18 +70,20 @@ class ChangelogTable:
         never shuffles the whole state.
         """
         limit = before if before is not None else float("inf")
-        bases = [b for b in self._ids(f"{self.path}/compacted", "upto=") if b < limit]
-        base_id = bases[-1] if bases else -1
-        batch_ids = [b for b in self._ids(self.path, "batch_id=") if base_id < b < limit]
-        base = self.spark.read.parquet(f"{self.path}/compacted/upto={base_id}") if base_id >= 0 else None
-        if not batch_ids:
+        return self._merged(base_before=limit, before=limit, schema=schema)
+
+    def _merged(self, base_before: float, before: float, schema=None) -> DataFrame:
+        bases = self._finished(f"{self.path}/compacted", "upto=", -1, base_before)
+        base_id = max(bases, default=-1)
+        batches = self._finished(self.path, "batch_id=", base_id, before)
+        base = self.spark.read.parquet(bases[base_id]) if bases else None
+        if not batches:
             if base is not None:
                 return base
             if schema is not None:
                 return self.spark.createDataFrame([], schema)
             raise RuntimeError(f"no batch has been written under {self.path}")
-        paths = [f"{self.path}/batch_id={b}" for b in batch_ids]
-        recent = self.spark.read.option("basePath", self.path).parquet(*paths)
+        recent = self.spark.read.option("basePath", self.path).parquet(*batches.values())
         values = [c for c in recent.columns if c not in self.keys and c != "batch_id"]
         latest = recent.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v")).select(
             *self.keys, *[F.col(f"v.{c}").alias(c) for c in values]

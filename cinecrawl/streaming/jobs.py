@@ -81,23 +81,17 @@ def stream_dedupe_pages(pages: DataFrame, location: str, site: Site = DEFAULT_SI
     return chosen.select("page_key", "c.kind", "c.page_id", "c.url", "c.fetched_at", "fetches", "distinct_urls")
 
 
-def _parsed_usable(pages: DataFrame, kinds, site: Site, earliest_only: bool = False,
-                   spread_to: int | None = None) -> DataFrame:
-    """Fields of the usable fetches of ``kinds``. ``spread_to`` repartitions by page key before
-    parsing: worth it only for small inputs that arrive in fewer splits than there are cores
-    (it moves html), and it puts a page's fetches together for the per-batch thinning."""
+def _parsed_usable(pages: DataFrame, kinds, site: Site, earliest_only: bool = False) -> DataFrame:
+    """Fields of the usable fetches of ``kinds``, parsed in the tasks that read them."""
     usable = with_page_class(pages, site).where(is_usable() & F.col("kind").isin(list(kinds)))
     usable = usable.select("page_id", "page_key", "kind", "url", "fetched_at", "html")
-    if spread_to:
-        usable = usable.repartition(spread_to, "page_key")
     return extract_page_fields(usable, earliest_only)
 
 
-def stream_latest_ratings(pages: DataFrame, location: str, site: Site = DEFAULT_SITE,
-                          spread_to: int | None = None) -> DataFrame:
+def stream_latest_ratings(pages: DataFrame, location: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each title's rating at its latest rated fetch, upserted into a ratings table per batch."""
     spark = pages.sparkSession
-    fields = _parsed_usable(pages, ("title",), site, spread_to=spread_to)
+    fields = _parsed_usable(pages, ("title",), site)
     rated = fields.select(
         F.col("page_key").alias("movie_id"), "page_id", "fetched_at", score_value("rating_text").alias("score")
     ).where(F.col("score").isNotNull())
@@ -109,9 +103,9 @@ def stream_latest_ratings(pages: DataFrame, location: str, site: Site = DEFAULT_
     return table.current().select("movie_id", "score", "seen_at")
 
 
-def _chosen_fields_stream(pages: DataFrame, kinds, site: Site, spread_to: int | None = None) -> DataFrame:
+def _chosen_fields_stream(pages: DataFrame, kinds, site: Site) -> DataFrame:
     """Streaming aggregation: the extracted fields of the earliest usable fetch per page key."""
-    return choose_parsed(_parsed_usable(pages, kinds, site, earliest_only=True, spread_to=spread_to))
+    return choose_parsed(_parsed_usable(pages, kinds, site, earliest_only=True))
 
 
 LINKS_SCHEMA = "page_key string, links array<struct<movie_id:string,genre:string>>"
@@ -125,8 +119,10 @@ def _counted_update(table: ChangelogTable, deltas: DataFrame, keys, schema: str,
     A key whose count reaches 0 stays with ``n = 0``, which means absent.
     """
     summed = deltas.groupBy(*keys).agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
-    before = table.current(before=batch_id, schema=schema).join(summed.select(*keys), keys, "left_semi")
-    updated = summed.join(before, keys, "left").select(
+    before = table.current(before=batch_id, schema=schema).select(*[F.col(k).alias(f"old_{k}") for k in keys], "n")
+    # A key may be NULL, such as the genre of a listing that names none.
+    same = [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys]
+    updated = summed.join(before, same, "left").select(
         *keys, (F.coalesce("n", F.lit(0)) + F.col("delta")).cast("bigint").alias("n")
     )
     table.write_batch(updated, batch_id)
@@ -155,8 +151,7 @@ def _signed_credits(catalog_rows: DataFrame, sign: int) -> DataFrame:
     return titles.movie_credits(catalog_rows).select("role", "person_id", F.lit(sign).cast("bigint").alias("delta"))
 
 
-def catalog_stream_ingest(pages: DataFrame, location: str, site: Site = DEFAULT_SITE,
-                          spread_to: int | None = None) -> DataFrame:
+def catalog_stream_ingest(pages: DataFrame, location: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Grow the movie catalog as pages arrive, in any order, surviving restarts.
 
     Keyed tables under ``location`` hold, per micro-batch, only what changed:
@@ -173,7 +168,7 @@ def catalog_stream_ingest(pages: DataFrame, location: str, site: Site = DEFAULT_
     A stub is present while its count is above 0.
     """
     spark = pages.sparkSession
-    chosen = _chosen_fields_stream(pages, ("title", "listing"), site, spread_to)
+    chosen = _chosen_fields_stream(pages, ("title", "listing"), site)
     pages_table = ChangelogTable(spark, f"{location}/chosen_pages", ["page_key"])
     links_table = ChangelogTable(spark, f"{location}/listing_links", ["page_key"])
     genre_table = ChangelogTable(spark, f"{location}/genre_counts", ["movie_id", "genre"])
@@ -251,7 +246,7 @@ def _person_filmographies(person_fields: DataFrame) -> DataFrame:
 
 
 def score_stream_update(pages: DataFrame, stored_movies: DataFrame, location: str,
-                        site: Site = DEFAULT_SITE, spread_to: int | None = None) -> DataFrame:
+                        site: Site = DEFAULT_SITE) -> DataFrame:
     """Keep every person's mean rating current as person and title pages arrive.
 
     Each (role, person, title) counts once however often its rating arrives,
@@ -263,7 +258,7 @@ def score_stream_update(pages: DataFrame, stored_movies: DataFrame, location: st
     empty removes the person's score.
     """
     spark = pages.sparkSession
-    chosen = _chosen_fields_stream(pages, ("title", "person"), site, spread_to)
+    chosen = _chosen_fields_stream(pages, ("title", "person"), site)
     pages_table = ChangelogTable(spark, f"{location}/chosen_pages", ["page_key"])
     films_table = ChangelogTable(spark, f"{location}/filmographies", ["role", "person_id"])
     ratings_table = ChangelogTable(spark, f"{location}/ratings", ["movie_id"])
@@ -303,27 +298,3 @@ def score_stream_update(pages: DataFrame, stored_movies: DataFrame, location: st
     return scores_table.current().where(~F.col("deleted")).select(
         "role", "person_id", "movie_num", "score_sum", "avg_score"
     )
-
-
-def _batch_ids(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[int]:
-    """Ids of the ``batch_id=<id>`` folders under ``folder`` whose write finished (``marker`` exists)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/{marker}")):
-            done.append(int(name.split("=", 1)[1]))
-    return done
-
-
-def _latest_snapshot(spark: SparkSession, folder: str, sub: str | None) -> DataFrame:
-    """The snapshot written by the highest batch id under ``folder``."""
-    ids = _batch_ids(spark, folder, f"{sub}/_SUCCESS" if sub else "_SUCCESS")
-    if not ids:
-        raise RuntimeError(f"no batch has been written under {folder}")
-    path = f"{folder}/batch_id={max(ids)}" + (f"/{sub}" if sub else "")
-    return spark.read.parquet(path)

@@ -65,7 +65,7 @@ def test_placeholder_ids_only_on_request(spark):
     again = {r.id: r for r in cat.to_store_layout(catalog, placeholder_ids=True).collect()}
     one = filled["tt0000001"]
     assert one.actor_1_id == "nm0000002" and one.actor_3_id == "nm0000003"
-    assert len(one.actor_2_id) == 9 and one.actor_2_id.startswith("er")
+    assert len(one.actor_2_id) == 34 and one.actor_2_id.startswith("er")
     assert filled == again
     empty = filled["tt0000002"]
     ids = [empty.director_id, empty.actor_1_id, empty.actor_2_id, empty.actor_3_id]

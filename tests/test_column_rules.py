@@ -81,6 +81,9 @@ def test_aspect_ratio(spark, raw, want):
 @pytest.mark.parametrize("url,want", [
     ("https://films.example.com/search/title/?genres=comedy&start=1", "Comedy"),
     ("https://films.example.com/search/title/?genres=sci-fi&after=X%3D%3D", "Sci-Fi"),
+    ("https://films.example.com/search/title/?genres=film-NOIR", "Film-NOIR"),
+    ("https://films.example.com/search/title/?genres=reality%20tv", "Reality Tv"),
+    ("https://films.example.com/search/title/?genres=reality+tv", "Reality Tv"),
     ("https://films.example.com/search/title/?start=1", None),
 ])
 def test_genre_label(spark, url, want):

@@ -230,3 +230,10 @@ def test_many_director_headers_stay_linear():
     start = time.perf_counter()
     assert page_fields("person", page)["directed_hrefs"] == []
     assert time.perf_counter() - start < 5
+
+
+def test_rating_comes_from_the_first_rating_element_only():
+    from cinecrawl.functions.html_fields import parse_html, title_fields
+
+    page = '<span itemprop="ratingValue"></span><span itemprop="ratingValue">7.1</span>'
+    assert title_fields(parse_html(page))["rating_text"] is None

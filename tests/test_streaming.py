@@ -125,7 +125,25 @@ def test_changelog_compaction_keeps_newest_rows(spark, tmp_path):
             want[k] = v
         table.write_batch(spark.createDataFrame(rows, "k string, v int"), batch_id)
         assert {r.k: r.v for r in table.current().collect()} == want
-    assert (tmp_path / "table" / "compacted" / "upto=6").exists()
+    assert list((tmp_path / "table" / "compacted").glob("upto=6.*"))
+
+
+def test_replaying_any_batch_changes_nothing(spark, tmp_path):
+    from cinecrawl.streaming.changelog import ChangelogTable
+    from cinecrawl.streaming.jobs import _counted_update
+
+    table = ChangelogTable(spark, str(tmp_path / "table"), ["movie_id", "genre"], compact_every=2)
+    schema = "movie_id string, genre string, n bigint"
+    want = {}
+    for batch_id in range(5):
+        # One title under a genre and under a listing that names none.
+        rows = [("t1", None, 1 if batch_id < 3 else -1), ("t1", "Drama", 1), (f"t{batch_id}", "Crime", 1)]
+        for movie_id, genre, delta in rows:
+            want[movie_id, genre] = want.get((movie_id, genre), 0) + delta
+        deltas = spark.createDataFrame(rows, "movie_id string, genre string, delta int")
+        for _ in range(2):
+            _counted_update(table, deltas, ["movie_id", "genre"], schema, batch_id)
+            assert {(r.movie_id, r.genre): r.n for r in table.current().collect()} == want
 
 
 def test_score_stream_follows_replaced_pages(spark, tmp_path):
