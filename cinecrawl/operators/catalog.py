@@ -60,11 +60,11 @@ def placeholder_id(movie_id: F.Column, role: str, slot: int) -> F.Column:
     return F.concat(F.lit("er"), F.md5(key))
 
 
-def to_store_layout(catalog: DataFrame, placeholder_ids: bool = False) -> DataFrame:
+def to_store_layout(catalog: DataFrame, placeholder_ids: bool = False, carry=()) -> DataFrame:
     """Catalog rows in the store's layout, with its sentinels for missing values.
 
     Missing person ids stay NULL unless ``placeholder_ids`` is set, which fills
-    them with :func:`placeholder_id`.
+    them with :func:`placeholder_id`. ``carry`` names further columns to keep as they are.
     """
     people = [
         (F.coalesce(F.col(c), placeholder_id(F.col("movie_id"), role, slot)) if placeholder_ids else F.col(c)).alias(c)
@@ -80,6 +80,7 @@ def to_store_layout(catalog: DataFrame, placeholder_ids: bool = False) -> DataFr
         F.coalesce("runtime", F.lit(-1)).alias("runtime"),
         *people,
         F.coalesce("gross", F.lit("-1")).alias("gross"),
+        *carry,
     )
 
 
@@ -100,21 +101,15 @@ def catalog_upsert(stored: DataFrame, catalog: DataFrame) -> DataFrame:
     ``stored`` may already carry a ``genres`` column from an earlier merge; the
     result is the same when the merge is applied again.
     """
-    if "genres" not in stored.columns:
-        stored = stored.withColumn("genres", F.lit(None).cast("array<string>"))
-    new_rows = to_store_layout(insert_new_movies(catalog, stored)).withColumn(
-        "genres", F.lit(None).cast("array<string>")
+    no_genres = F.array().cast("array<string>")
+    earlier = F.coalesce("genres", no_genres) if "genres" in stored.columns else no_genres
+    listed = catalog.select(F.col("movie_id").alias("id"), F.col("genres").alias("crawl_genres"))
+    kept = stored.withColumn("earlier_genres", earlier).join(listed, "id", "left").select(
+        *STORED_MOVIE_COLUMNS, F.concat("earlier_genres", F.coalesce("crawl_genres", no_genres)).alias("genres")
     )
-    table = stored.select(*STORED_MOVIE_COLUMNS, "genres").unionByName(new_rows)
-    crawl_genres = catalog.groupBy("movie_id").agg(
-        F.flatten(F.collect_list("genres")).alias("crawl_genres")
-    )
-    merged = table.join(crawl_genres.withColumnRenamed("movie_id", "id"), "id", "left")
-    genres = F.sort_array(F.array_distinct(F.concat(
-        F.coalesce("genres", F.array().cast("array<string>")),
-        F.coalesce("crawl_genres", F.array().cast("array<string>")),
-    )))
-    return merged.select(*STORED_MOVIE_COLUMNS, genres.alias("genres"))
+    new_rows = to_store_layout(insert_new_movies(catalog, stored), carry=["genres"])
+    genres = F.sort_array(F.array_distinct(F.coalesce("genres", no_genres)))
+    return kept.unionByName(new_rows).select(*STORED_MOVIE_COLUMNS, genres.alias("genres"))
 
 
 def orphan_credits(stored_movies: DataFrame, actors: DataFrame, directors: DataFrame) -> DataFrame:
@@ -152,27 +147,33 @@ def catalog_diff(catalog: DataFrame, stored_catalog: DataFrame) -> DataFrame:
 def movie_features(catalog: DataFrame, people: DataFrame) -> DataFrame:
     """Each catalog movie with name, count and mean of its director and three billed actors.
 
-    ``people``: ``(role, person_id, name, movie_num, avg_score)``. Credits are
-    joined to people once, then folded back to one row per movie.
+    ``people``: ``(role, person_id, name, movie_num, avg_score)``. Every movie becomes
+    one row per credit and one for its own columns, which no person matches; after one
+    join to people they are folded back, so the catalog is computed once.
     """
-    credits = movie_credits(catalog)
-    slot = F.when(F.col("role") == "director", F.lit("director")).otherwise(F.concat(F.lit("actor_"), F.col("slot")))
-    details = credits.join(
-        people.select("role", "person_id", "name", "movie_num", "avg_score"), ["role", "person_id"], "inner"
-    ).select("movie_id", slot.alias("slot"), "name", "movie_num", "avg_score")
-    slots = ("director", "actor_1", "actor_2", "actor_3")
-    avg_name = {"director": "director_avg", "actor_1": "actor_1_avg", "actor_2": "actor_2_avg", "actor_3": "actor_3_avg"}
-    folded = details.groupBy("movie_id").agg(*[
-        agg
-        for s in slots
-        for agg in (
-            F.max(F.when(F.col("slot") == s, F.col("name"))).alias(f"{s}_name"),
-            F.max(F.when(F.col("slot") == s, F.col("movie_num"))).cast("bigint").alias(f"{s}_movie_num"),
-            F.max(F.when(F.col("slot") == s, F.col("avg_score"))).alias(avg_name[s]),
-        )
+    own = ("name", "genres", "score", "release_year", "runtime")
+    slots = F.array(*[
+        F.struct(F.lit(c.removesuffix("_id")).alias("slot"), F.lit(role).alias("role"), F.col(c).alias("person_id"))
+        for c, role, _ in (*PERSON_SLOTS, ("movie_id", "movie", 1))
     ])
-    return catalog.select("movie_id", "name", "genres", "score", "release_year", "runtime").join(
-        folded, "movie_id", "left"
+    credits = catalog.select("movie_id", F.struct(*own).alias("movie"), F.explode(slots).alias("c")).select(
+        "movie_id", F.when(F.col("c.role") == "movie", F.col("movie")).alias("movie"), "c.*"
+    ).where(F.col("person_id").isNotNull())
+    details = people.select("role", "person_id", F.struct("name", "movie_num", "avg_score").alias("person"))
+    by_slot = credits.join(details, ["role", "person_id"], "left").groupBy("movie_id").agg(
+        F.first("movie", ignorenulls=True).alias("movie"),
+        *[F.max(F.when(F.col("slot") == s, F.col("person"))).alias(s) for s in ("director", "actor_1", "actor_2", "actor_3")],
+    )
+    return by_slot.select(
+        "movie_id", *[f"movie.{c}" for c in own],
+        *[
+            column
+            for s in ("director", "actor_1", "actor_2", "actor_3")
+            for column in (
+                F.col(f"{s}.name").alias(f"{s}_name"), F.col(f"{s}.movie_num").cast("bigint").alias(f"{s}_movie_num"),
+                F.col(f"{s}.avg_score").alias(f"{s}_avg"),
+            )
+        ],
     )
 
 

@@ -157,17 +157,55 @@ def pagination_reach(seeds: DataFrame, chosen: DataFrame, edges: DataFrame,
     return reached.select(F.col("start").alias("seed_url"), F.col("node").alias("url"), F.col("depth").cast("int"))
 
 
+def _follow_chains(nodes: DataFrame, succ: DataFrame, node_count: int) -> DataFrame:
+    """``(node, at, steps, least, open)``: where each node's chain leads, by pointer doubling.
+
+    Round k moves every pointer as far again, so after log2(n) rounds it is at the end of
+    its chain, ``steps`` links away, or (``open``) on the cycle that the chain runs into;
+    ``least`` is the smallest node passed. One row per node throughout.
+    """
+    state = materialize(nodes.select(F.col("url").alias("node")).join(succ, "node", "left").select(
+        "node", F.coalesce("nxt", "node").alias("at"),
+        F.when(F.col("nxt").isNull(), 0).otherwise(1).cast("bigint").alias("steps"),
+        F.least("node", "nxt").alias("least"), F.col("nxt").isNotNull().alias("open"),
+    ))
+    for _ in range(math.ceil(math.log2(max(node_count, 2))) + 1):
+        if not state.where("open").take(1):
+            break
+        ahead = state.select(
+            F.col("node").alias("at"), F.col("at").alias("to"), F.col("steps").alias("more"),
+            F.col("least").alias("also"), F.col("open").alias("goes_on"),
+        )
+        state = materialize(state.join(ahead, "at").select(
+            "node", F.col("to").alias("at"), (F.col("steps") + F.col("more")).alias("steps"),
+            F.least("least", "also").alias("least"), F.col("goes_on").alias("open"),
+        ))
+    return state
+
+
 def listing_chain_lengths(chosen: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per chain head: pages reached (itself included) and the last page, NULL for a cycle."""
+    """Per chain head: pages reached (itself included) and the last page, NULL for a cycle.
+
+    Cycles are found first, as the pages where endless chains arrive; then the same walk is
+    made again with each cycle's pages as ends, and the cycle's own length is added.
+    """
     nodes, succ = listing_graph(chosen, edges)
-    nodes = materialize(nodes)
-    succ = materialize(succ)
-    heads = nodes.join(succ.select(F.col("nxt").alias("url")), "url", "left_anti").select(
-        F.col("url").alias("start")
+    nodes, succ = materialize(nodes), materialize(succ)
+    count = nodes.count()
+    heads = nodes.join(succ.select(F.col("nxt").alias("url")), "url", "left_anti").select(F.col("url").alias("node"))
+    walked = _follow_chains(nodes, succ, count)
+    endless = walked.where("open")
+    if not endless.take(1):
+        return heads.join(walked, "node").select(
+            F.col("node").alias("head_url"), (F.col("steps") + 1).alias("pages"), F.col("at").alias("last_url")
+        )
+    on_cycle = materialize(
+        endless.join(endless.select(F.col("at").alias("node")).distinct(), "node", "left_semi").select("node", "least")
+    )
+    sizes = on_cycle.groupBy("least").agg(F.count(F.lit(1)).alias("cycle_pages"))
+    cycles = on_cycle.join(sizes, "least").select(F.col("node").alias("at"), "cycle_pages")
+    to_ends = _follow_chains(nodes, succ.join(on_cycle, "node", "left_anti"), count)
+    return heads.join(to_ends, "node").join(cycles, "at", "left").select(
+        F.col("node").alias("head_url"), (F.col("steps") + F.coalesce("cycle_pages", F.lit(1))).alias("pages"),
+        F.when(F.col("cycle_pages").isNull(), F.col("at")).alias("last_url"),
     )
-    reached = reach_from(heads, succ, nodes.count())
-    with_out = reached.join(succ.select("node", F.lit(True).alias("has_next")), "node", "left")
-    return with_out.groupBy("start").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.max(F.when(F.col("has_next").isNull(), F.col("node"))).alias("last_url"),
-    ).select(F.col("start").alias("head_url"), "pages", "last_url")

@@ -105,3 +105,12 @@ def person_stubs(credits: DataFrame, people: DataFrame) -> DataFrame:
             F.lit(None).cast("bigint").alias("movie_num"), F.lit(None).cast("double").alias("avg_score"),
         )
     )
+
+
+def stubs_to_store_layout(stubs: DataFrame) -> DataFrame:
+    """Unscored stubs as rows of a stored person table."""
+    return stubs.select(
+        F.col("person_id").alias("id"), F.col("name").alias("actor_name"),
+        F.lit(None).cast("double").alias("actor_score"), F.lit(None).cast("string").alias("actor_total_score"),
+        F.lit(None).cast("int").alias("movie_num"),
+    )

@@ -20,25 +20,20 @@ HISTORY_SEPARATORS = {"actor": ", ", "director": ","}
 DECIMAL_TOKEN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
-def title_scores(stored_movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per title with a rating: ``(movie_id, score, source)``, the store winning."""
+def resolve_scores(films: DataFrame, stored_movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each filmography entry with its rating and where it came from, the store winning; repeats kept.
+
+    Both lookups hold a title once and are joined as they are: a side grouped by the
+    join key would keep adaptive execution from splitting a title on very many filmographies.
+    """
     store = stored_movies.where(F.col("score") != -1).select(
-        F.col("id").alias("movie_id"), F.col("score").cast(SCORE).alias("score"),
-        F.lit("store").alias("source"), F.lit(0).alias("priority"),
+        F.col("id").alias("movie_id"), F.col("score").cast(SCORE).alias("store_score")
     )
-    page = ratings.where(F.col("score").isNotNull()).select(
-        "movie_id", "score", F.lit("page").alias("source"), F.lit(1).alias("priority")
-    )
-    both = store.unionByName(page).where(F.col("score").isNotNull())
-    best = both.groupBy("movie_id").agg(F.min_by(F.struct("score", "source"), "priority").alias("b"))
-    return best.select("movie_id", "b.score", "b.source")
-
-
-def resolve_scores(films: DataFrame, stored_movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each filmography entry with its rating and where it came from; repeats kept."""
-    scores = title_scores(stored_movies, ratings)
-    return films.join(scores, "movie_id", "left").select(
-        "role", "person_id", "pos", "movie_id", "score", "source"
+    page = ratings.where(F.col("score").isNotNull()).select("movie_id", F.col("score").alias("page_score"))
+    source = F.when(F.col("store_score").isNotNull(), F.lit("store")).when(F.col("page_score").isNotNull(), F.lit("page"))
+    return films.join(store, "movie_id", "left").join(page, "movie_id", "left").select(
+        "role", "person_id", "pos", "movie_id",
+        F.coalesce("store_score", "page_score").alias("score"), source.alias("source"),
     )
 
 
@@ -111,21 +106,27 @@ def observations(resolved: DataFrame) -> DataFrame:
     )
 
 
-def merge_scores(people: DataFrame, seen: DataFrame, new_obs: DataFrame, profiles: DataFrame):
-    """Fold rated observations into stored person state, counting no title twice.
+def uncounted(people: DataFrame, seen: DataFrame | None, new_obs: DataFrame) -> DataFrame:
+    """Observations of stored people that are not in the log of counted ones, each once.
 
-    ``people``: ``(role, id, actor_name, actor_score, movie_num, …)``;
-    ``seen``: ``(role, person_id, movie_id)`` already counted;
-    ``new_obs``: ``(role, person_id, movie_id, score)``.
-    Returns ``(merged people, updated seen log)``. Ids with no stored row are ignored.
+    ``people``: ``(role, id, …)``; ``seen``: ``(role, person_id, movie_id)`` or None for an
+    empty log; ``new_obs``: ``(role, person_id, movie_id, score)``.
     """
     stored_keys = people.select("role", F.col("id").alias("person_id"))
-    fresh = (
-        new_obs.select("role", "person_id", "movie_id", "score")
-        .join(seen.select("role", "person_id", "movie_id"), ["role", "person_id", "movie_id"], "left_anti")
-        .join(stored_keys, ["role", "person_id"], "left_semi")
-        .dropDuplicates(["role", "person_id", "movie_id"])
+    fresh = new_obs.select("role", "person_id", "movie_id", "score")
+    if seen is not None:
+        keys = ["role", "person_id", "movie_id"]
+        fresh = fresh.join(seen.select(*keys), keys, "left_anti")
+    return fresh.join(stored_keys, ["role", "person_id"], "left_semi").dropDuplicates(
+        ["role", "person_id", "movie_id"]
     )
+
+
+def merge_scores(people: DataFrame, fresh: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Fold rated observations that were never counted before into stored person state.
+
+    ``people``: ``(role, id, actor_name, actor_score, movie_num, …)``; ``fresh``: see :func:`uncounted`.
+    """
     new = fresh.groupBy("role", "person_id").agg(
         F.count("score").alias("new_num"), F.sum("score").cast("double").alias("new_sum")
     )
@@ -151,14 +152,10 @@ def merge_scores(people: DataFrame, seen: DataFrame, new_obs: DataFrame, profile
     )
     name = F.when(has_new & restart, F.coalesce("page_name", F.lit(""))).otherwise(F.col("stored_name"))
     avg_score = F.when(has_new, score_sum / movie_num).otherwise(F.col("stored_avg"))
-    merged = joined.select(
+    return joined.select(
         "role", "person_id", name.alias("name"), movie_num.alias("movie_num"),
         score_sum.alias("score_sum"), avg_score.alias("avg_score"),
     )
-    new_seen = seen.select("role", "person_id", "movie_id").unionByName(
-        fresh.select("role", "person_id", "movie_id")
-    )
-    return merged, new_seen
 
 
 def history_totals(people: DataFrame) -> DataFrame:

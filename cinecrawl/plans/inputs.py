@@ -24,12 +24,13 @@ ALL_KINDS = ("title", "person", "listing")
 
 class CrawlInputs:
     def __init__(self, spark: SparkSession, base_dir: str, site: Site = DEFAULT_SITE, kinds=ALL_KINDS,
-                 actor_prefixes=pages.ACTOR_ROW_PREFIXES):
+                 actor_prefixes=pages.ACTOR_ROW_PREFIXES, prefer: str = "links"):
         self.spark = spark
         self.base_dir = base_dir
         self.site = site
         self.kinds = tuple(kinds)
         self.actor_prefixes = tuple(actor_prefixes)
+        self.prefer = prefer
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -77,7 +78,7 @@ class CrawlInputs:
 
     @cached_property
     def films(self) -> DataFrame:
-        return people.filmography(self.fields)
+        return people.filmography(self.fields, self.prefer)
 
     @cached_property
     def stored_movies(self) -> DataFrame:
@@ -106,12 +107,16 @@ class CrawlInputs:
         return movie_catalog(self.titles, self.links)
 
     @cached_property
-    def fetch_ratings(self) -> DataFrame:
-        """The rating of every usable title fetch, not only the chosen one."""
-        fields = extracted.title_fetch_fields(
+    def title_fetches(self) -> DataFrame:
+        """The fields of every usable title fetch, not only the chosen one."""
+        return extracted.title_fetch_fields(
             self.spark, tables.table_path(self.base_dir, "crawl_pages"), self.pages, self.site
         )
-        return fields.select(
+
+    @cached_property
+    def fetch_ratings(self) -> DataFrame:
+        """The rating of every usable title fetch."""
+        return self.title_fetches.select(
             F.col("page_key").alias("movie_id"), "page_id", "fetched_at",
             score_value("rating_text").alias("score"),
         )

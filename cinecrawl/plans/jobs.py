@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecrawl.operators import catalog as cat
-from cinecrawl.operators import graph, listings, pages, people, reports, scores, titles
+from cinecrawl.operators import graph, history, listings, pages, people, reports, scores, titles
 from cinecrawl.plans.inputs import CrawlInputs
 from cinecrawl.schemas import STORED_PEOPLE
 from cinecrawl.session import fresh_dir, materialize
@@ -242,26 +242,47 @@ def insert_new_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.insert_new_movies(crawl.catalog, crawl.stored_movies)
 
 
-def catalog_upsert(spark: SparkSession, base_dir: str, previous: str | None = None) -> DataFrame:
-    """Merge the crawl's catalog into a new snapshot of the stored movie table, with stubs for new credits.
-
-    ``previous``: the output folder of an earlier upsert; its movie table (with
-    genres) replaces the stored one and its stubs count as stored people.
-    """
-    crawl = CrawlInputs(spark, base_dir, kinds=("title", "listing"))
+def _upsert_catalog(crawl: CrawlInputs, out: str, previous: str | None = None) -> DataFrame:
+    """Write the stubs of newly credited people and the merged movie table to ``out``; returns the movies."""
     catalog = materialize(crawl.catalog)
     stored_movies, stored_people = crawl.stored_movies, crawl.stored_people
     if previous is not None:
-        stored_movies = spark.read.parquet(f"{previous.rstrip('/')}/movies")
-        earlier_stubs = spark.read.parquet(f"{previous.rstrip('/')}/people").select(
+        stored_movies = crawl.spark.read.parquet(f"{previous.rstrip('/')}/movies")
+        earlier_stubs = crawl.spark.read.parquet(f"{previous.rstrip('/')}/people").select(
             "role", F.col("person_id").alias("id")
         )
         stored_people = stored_people.select("role", "id").unionByName(earlier_stubs)
     table = cat.catalog_upsert(stored_movies, catalog)
     new_credits = titles.movie_credits(cat.insert_new_movies(catalog, stored_movies))
     stubs = people.person_stubs(new_credits, stored_people)
-    movies, _ = sinks.write_catalog(table, stubs, fresh_dir(spark, "catalog_upsert"))
-    return movies
+    return sinks.write_catalog(table, stubs, out)[0]
+
+
+def catalog_upsert(spark: SparkSession, base_dir: str, previous: str | None = None) -> DataFrame:
+    """Merge the crawl's catalog into a new snapshot of the stored movie table, with stubs for new credits.
+
+    ``previous``: the output folder of an earlier upsert; its movie table (with
+    genres) replaces the stored one and its stubs count as stored people.
+    """
+    crawl = CrawlInputs(spark, base_dir, kinds=("title", "listing"))
+    return _upsert_catalog(crawl, fresh_dir(spark, "catalog_upsert"), previous)
+
+
+def stored_movies_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored movies with each column brought up to the latest fetch that shows it; nothing known is lost.
+
+    Stubs for credited people without a stored row are written before the new movie snapshot.
+    """
+    crawl = CrawlInputs(spark, base_dir)
+    movies = materialize(history.refresh_stored_movies(crawl.stored_movies, titles.title_records(crawl.title_fetches)))
+    credits = titles.movie_credits(movies.withColumnRenamed("id", "movie_id"))
+    stubs = people.person_stubs(credits, crawl.stored_people)
+    return sinks.write_catalog(movies, stubs, fresh_dir(spark, "stored_movies_refresh"))[0]
+
+
+def title_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each title's record that its page showed, with the period it was valid."""
+    return history.title_versions(titles.title_records(CrawlInputs(spark, base_dir).title_fetches))
 
 
 def orphan_credits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,17 +300,15 @@ def catalog_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.catalog_diff(crawl.catalog, cat.read_stored_catalog(crawl.stored_movies))
 
 
-def _merged_people(crawl: CrawlInputs):
-    new_obs = scores.observations(crawl.resolved)
-    seen = new_obs.select("role", "person_id", "movie_id").limit(0)
-    return scores.merge_scores(crawl.stored_people, seen, new_obs, crawl.profiles)
+def _merged_people(crawl: CrawlInputs) -> DataFrame:
+    fresh = scores.uncounted(crawl.stored_people, None, scores.observations(crawl.resolved))
+    return scores.merge_scores(crawl.stored_people, fresh, crawl.profiles)
 
 
 def movie_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each catalog movie with its director's and three actors' names, counts and means."""
     crawl = CrawlInputs(spark, base_dir)
-    merged, _ = _merged_people(crawl)
-    return cat.movie_features(crawl.catalog, merged)
+    return cat.movie_features(crawl.catalog, _merged_people(crawl))
 
 
 # ---- people and scores -----------------------------------------------------
@@ -357,27 +376,26 @@ def filmography_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_scores(spark: SparkSession, base_dir: str, previous: str | None = None) -> DataFrame:
     """Fold this crawl's ratings into stored person state; writes the people snapshot and the counted log.
 
-    With ``previous`` (the output folder of an earlier merge, holding ``people``
-    and ``counted``) the merge continues from that snapshot and its log instead
-    of the stored tables, so a title counted then is not counted again.
+    With ``previous`` (the output folder of an earlier merge) the merge continues from
+    that merge's ``people`` and log instead of the stored tables, so a title counted
+    then is not counted again. Each merge writes only the ratings it counts
+    (``counted``) and a list of the folders that make up the log so far (``log``).
     """
     crawl = CrawlInputs(spark, base_dir, kinds=("title", "person"))
-    new_obs = scores.observations(crawl.resolved)
-    if previous is None:
-        people_now = crawl.stored_people
-        seen = new_obs.select("role", "person_id", "movie_id").limit(0)
-    else:
+    people_now, seen, log = crawl.stored_people, None, []
+    if previous is not None:
         earlier = spark.read.parquet(f"{previous.rstrip('/')}/people")
         people_now = earlier.select(
             "role", F.col("person_id").alias("id"), F.col("name").alias("actor_name"),
             F.col("avg_score").alias("actor_score"), F.lit(None).cast("string").alias("actor_total_score"),
             F.col("movie_num").cast("int").alias("movie_num"),
         )
-        seen = spark.read.parquet(f"{previous.rstrip('/')}/counted")
-    merged, counted = scores.merge_scores(people_now, seen, new_obs, crawl.profiles)
+        log = [row["folder"] for row in spark.read.parquet(f"{previous.rstrip('/')}/log").collect()]
+        seen = spark.read.parquet(*log)
     out = fresh_dir(spark, "merge_scores")
-    sinks.write_snapshot(counted, f"{out}/counted")
-    return sinks.write_snapshot(merged, f"{out}/people")
+    fresh = sinks.write_snapshot(scores.uncounted(people_now, seen, scores.observations(crawl.resolved)), f"{out}/counted")
+    sinks.write_snapshot(spark.createDataFrame([(f,) for f in [*log, f"{out}/counted"]], "folder string"), f"{out}/log")
+    return sinks.write_snapshot(scores.merge_scores(people_now, fresh, crawl.profiles), f"{out}/people")
 
 
 def history_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -421,37 +439,82 @@ def person_credit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.person_credit_counts(crawl.catalog, crawl.films, crawl.profiles)
 
 
-def _refresh(spark: SparkSession, base_dir: str, role: str, previous: str | None = None) -> DataFrame:
-    crawl = CrawlInputs(spark, base_dir, kinds=("title", "person"))
+def _refresh(crawl: CrawlInputs, role: str, out: str, previous: str | None = None,
+             upserted: str | None = None) -> DataFrame:
+    """Score one role's pending people and write the new person table and the titles still to fetch.
+
+    ``previous`` replaces the stored person table; ``upserted`` replaces the stored
+    movies and adds the stubs of newly credited people.
+    """
+    stored = crawl.stored_actors if role == "actor" else crawl.stored_directors
+    stored_movies = crawl.stored_movies
     if previous is not None:
-        stored = spark.read.schema(STORED_PEOPLE).parquet(f"{previous.rstrip('/')}/stored_{role}s")
-    else:
-        stored = crawl.stored_actors if role == "actor" else crawl.stored_directors
+        stored = crawl.spark.read.schema(STORED_PEOPLE).parquet(f"{previous.rstrip('/')}/stored_{role}s")
+    if upserted is not None:
+        stored_movies = crawl.spark.read.parquet(f"{upserted.rstrip('/')}/movies")
+        stubs = crawl.spark.read.parquet(f"{upserted.rstrip('/')}/people").where(F.col("role") == role)
+        stored = cat.insert_new(stored, people.stubs_to_store_layout(stubs), "id")
     films = crawl.films.where(F.col("role") == role)
     pending = stored.where(people.pending_filter(F.lit(role))).select(F.col("id").alias("person_id"))
     pending_films = films.join(pending, "person_id", "left_semi")
-    resolved = scores.resolve_scores(pending_films, crawl.stored_movies, crawl.ratings)
-    per_title = scores.distinct_titles(resolved)
-    refreshed = cat.refresh_people(stored, role, per_title, crawl.profiles)
-    out = fresh_dir(spark, f"{role}_score_refresh")
-    sinks.write_snapshot(scores.missing_titles(pending_films, crawl.stored_movies, crawl.chosen), f"{out}/to_fetch")
+    resolved = scores.resolve_scores(pending_films, stored_movies, crawl.ratings)
+    refreshed = cat.refresh_people(stored, role, scores.distinct_titles(resolved), crawl.profiles)
+    sinks.write_snapshot(scores.missing_titles(pending_films, stored_movies, crawl.chosen), f"{out}/to_fetch_{role}s")
     return sinks.write_snapshot(refreshed, f"{out}/stored_{role}s")
 
 
-def actor_score_refresh(spark: SparkSession, base_dir: str, previous: str | None = None) -> DataFrame:
+def _refresh_both(crawl: CrawlInputs, out: str, previous: str | None, upserted: str | None = None) -> DataFrame:
+    tables_out = [
+        _refresh(crawl, role, out, previous, upserted).select(F.lit(role).alias("role"), "*") for role in people.ROLES
+    ]
+    return tables_out[0].unionByName(tables_out[1])
+
+
+def actor_score_refresh(spark: SparkSession, base_dir: str, previous: str | None = None,
+                        upserted: str | None = None, actor_prefixes=("actor",)) -> DataFrame:
     """Score pending actors from their pages; a new stored_actors snapshot plus the titles still to fetch.
 
     ``previous``: the output folder of an earlier refresh, whose snapshot replaces the stored table.
+    ``upserted``: the output folder of a catalog upsert, whose movies and newly credited people are used.
+    ``actor_prefixes``: the filmography rows that count as acting.
     """
-    return _refresh(spark, base_dir, "actor", previous)
+    crawl = CrawlInputs(spark, base_dir, kinds=("title", "person"), actor_prefixes=actor_prefixes)
+    return _refresh(crawl, "actor", fresh_dir(spark, "actor_score_refresh"), previous, upserted)
 
 
-def director_score_refresh(spark: SparkSession, base_dir: str, previous: str | None = None) -> DataFrame:
+def director_score_refresh(spark: SparkSession, base_dir: str, previous: str | None = None,
+                           upserted: str | None = None, prefer: str = "links") -> DataFrame:
     """Score pending directors from their pages; a new stored_directors snapshot.
 
-    ``previous``: the output folder of an earlier refresh, whose snapshot replaces the stored table.
+    ``previous`` and ``upserted``: as in :func:`actor_score_refresh`.
+    ``prefer``: the title list taken first, ``links`` or ``row_ids``.
     """
-    return _refresh(spark, base_dir, "director", previous)
+    crawl = CrawlInputs(spark, base_dir, kinds=("title", "person"), prefer=prefer)
+    return _refresh(crawl, "director", fresh_dir(spark, "director_score_refresh"), previous, upserted)
+
+
+def score_refresh_by_rows(spark: SparkSession, base_dir: str, actor_prefixes=("actor", "actress"),
+                          prefer: str = "row_ids", previous: str | None = None) -> DataFrame:
+    """Score pending people of both roles from their own filmography rows, actresses included."""
+    crawl = CrawlInputs(spark, base_dir, kinds=("title", "person"), actor_prefixes=actor_prefixes, prefer=prefer)
+    return _refresh_both(crawl, fresh_dir(spark, "score_refresh_by_rows"), previous)
+
+
+def crawl_to_scores(spark: SparkSession, base_dir: str, previous: str | None = None) -> DataFrame:
+    """From crawl to scores: add new movies and their people to the store, then score everyone pending.
+
+    Returns both person tables. The output folder also holds ``catalog`` (``movies`` and the
+    stubs in ``people``); given as ``previous`` to a later run, it takes the store's place.
+    """
+    crawl = CrawlInputs(spark, base_dir)
+    if previous is not None:
+        previous = previous.rstrip("/")
+        earlier = [spark.read.schema(STORED_PEOPLE).parquet(f"{previous}/stored_{role}s") for role in people.ROLES]
+        crawl.stored_actors, crawl.stored_directors = earlier
+        crawl.stored_movies = spark.read.parquet(f"{previous}/catalog/movies")
+    out = fresh_dir(spark, "crawl_to_scores")
+    _upsert_catalog(crawl, f"{out}/catalog")
+    return _refresh_both(crawl, out, previous, f"{out}/catalog")
 
 
 def crawl_frontier(spark: SparkSession, base_dir: str) -> DataFrame:

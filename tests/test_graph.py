@@ -142,3 +142,39 @@ def test_listing_chain_lengths(spark):
     chosen, edge_df = _listing_frames(spark, chain + other, list(zip(chain, chain[1:])))
     got = {r.head_url: (r.pages, r.last_url) for r in listings.listing_chain_lengths(chosen, edge_df).collect()}
     assert got == {chain[0]: (37, chain[-1]), other[0]: (1, other[0])}
+
+
+def test_listing_chain_lengths_with_cycles_and_shared_ends(spark):
+    tail = [f"https://films.example.com/search/title/?genres=war&start={50 * i + 1}" for i in range(9)]
+    loop = [f"https://films.example.com/search/title/?genres=war&after=L{i}%3D%3D" for i in range(5)]
+    joined = ["https://films.example.com/search/title/?genres=war&after=J%3D%3D"]
+    lone = ["https://films.example.com/search/title/?genres=war&after=S%3D%3D"]
+    plain = [f"https://films.example.com/search/title/?genres=crime&start={50 * i + 1}" for i in range(4)]
+    edges = [*zip(tail, tail[1:]), (tail[-1], loop[3]), *zip(loop, loop[1:] + loop[:1]), (joined[0], tail[6]),
+             (lone[0], lone[0]), *zip(plain, plain[1:])]
+    chosen, edge_df = _listing_frames(spark, tail + loop + joined + lone + plain, edges)
+    got = {r.head_url: (r.pages, r.last_url) for r in listings.listing_chain_lengths(chosen, edge_df).collect()}
+    assert got == {tail[0]: (14, None), joined[0]: (9, None), plain[0]: (4, plain[-1])}
+
+
+def test_edges_of_a_hub_are_split_over_tasks(spark):
+    hub = [(f"nm{i:07d}", "nm9999999") for i in range(20000)]
+    edges = graph.materialize(spark.createDataFrame(hub, "src string, dst string"))
+    lowered = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+    }
+    before = {k: spark.conf.get(k, None) for k in lowered}
+    try:
+        for k, v in lowered.items():
+            spark.conf.set(k, v)
+        star = graph._small_star(edges)
+        assert star.count() == 20000
+        star.collect()
+        plan = star._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "skew=true" in plan

@@ -114,11 +114,14 @@ def _as_map(df):
     return {(r.role, r.person_id): (r.name, r.movie_num, r.score_sum, r.avg_score) for r in df.collect()}
 
 
+def _merge(people, seen, new_obs, profiles):
+    fresh = scores.uncounted(people, seen, new_obs)
+    return scores.merge_scores(people, fresh, profiles), fresh if seen is None else seen.unionByName(fresh)
+
+
 def test_merge_rules(spark):
     profiles = spark.createDataFrame([("nm0000001", "New Name"), ("nm0000002", "Changed")], "person_id string, name string")
-    seen = spark.createDataFrame([], "role string, person_id string, movie_id string")
-    merged, _ = scores.merge_scores(_people(spark), seen, _obs(spark, OBS), profiles)
-    got = _as_map(merged)
+    got = _as_map(_merge(_people(spark), None, _obs(spark, OBS), profiles)[0])
     assert got[("actor", "nm0000001")] == ("New Name", 2, 13.0, 6.5)
     assert got[("actor", "nm0000002")] == ("Old Name", 3, 21.0, 7.0)
     assert got[("director", "nm0000001")] == ("Dir", 2, 14.0, 7.0)
@@ -128,23 +131,22 @@ def test_merge_rules(spark):
 def test_merge_replay_and_batches(spark):
     profiles = spark.createDataFrame([], "person_id string, name string")
     people = _people(spark)
-    seen = spark.createDataFrame([], "role string, person_id string, movie_id string")
-    once, seen_once = scores.merge_scores(people, seen, _obs(spark, OBS), profiles)
+    once, seen_once = _merge(people, None, _obs(spark, OBS), profiles)
     once_rows = _as_map(once)
 
     # Replaying the same observations against the counted log changes nothing.
     replay_people = once.select("role", F.col("person_id").alias("id"), F.col("name").alias("actor_name"),
                                 F.col("avg_score").alias("actor_score"), F.lit(None).cast("string").alias("actor_total_score"),
                                 F.col("movie_num").cast("int"))
-    again, _ = scores.merge_scores(replay_people, seen_once, _obs(spark, OBS), profiles)
+    again, _ = _merge(replay_people, seen_once, _obs(spark, OBS), profiles)
     assert _as_map(again) == once_rows
 
     # Two batches give the same counts and means as one.
-    first, seen_first = scores.merge_scores(people, seen, _obs(spark, OBS[:2]), profiles)
+    first, seen_first = _merge(people, None, _obs(spark, OBS[:2]), profiles)
     mid = first.select("role", F.col("person_id").alias("id"), F.col("name").alias("actor_name"),
                        F.col("avg_score").alias("actor_score"), F.lit(None).cast("string").alias("actor_total_score"),
                        F.col("movie_num").cast("int"))
-    second, _ = scores.merge_scores(mid, seen_first, _obs(spark, OBS[1:]), profiles)
+    second, _ = _merge(mid, seen_first, _obs(spark, OBS[1:]), profiles)
     two = _as_map(second)
     assert set(two) == set(once_rows)
     for key, (name, n, s, mean) in once_rows.items():
