@@ -242,8 +242,11 @@ def insert_new_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.insert_new_movies(crawl.catalog, crawl.stored_movies)
 
 
-def _upsert_catalog(crawl: CrawlInputs, out: str, previous: str | None = None) -> DataFrame:
-    """Write the stubs of newly credited people and the merged movie table to ``out``; returns the movies."""
+def _upsert_catalog(crawl: CrawlInputs, out: str, previous: str | None = None, all_credits: bool = False) -> DataFrame:
+    """Write the stubs of newly credited people and the merged movie table to ``out``; returns the movies.
+
+    Credits of movies added now count, or with ``all_credits`` those of every movie in the crawl's catalog.
+    """
     catalog = materialize(crawl.catalog)
     stored_movies, stored_people = crawl.stored_movies, crawl.stored_people
     if previous is not None:
@@ -253,8 +256,8 @@ def _upsert_catalog(crawl: CrawlInputs, out: str, previous: str | None = None) -
         )
         stored_people = stored_people.select("role", "id").unionByName(earlier_stubs)
     table = cat.catalog_upsert(stored_movies, catalog)
-    new_credits = titles.movie_credits(cat.insert_new_movies(catalog, stored_movies))
-    stubs = people.person_stubs(new_credits, stored_people)
+    crediting = catalog if all_credits else cat.insert_new_movies(catalog, stored_movies)
+    stubs = people.person_stubs(titles.movie_credits(crediting), stored_people)
     return sinks.write_catalog(table, stubs, out)[0]
 
 
@@ -513,7 +516,7 @@ def crawl_to_scores(spark: SparkSession, base_dir: str, previous: str | None = N
         crawl.stored_actors, crawl.stored_directors = earlier
         crawl.stored_movies = spark.read.parquet(f"{previous}/catalog/movies")
     out = fresh_dir(spark, "crawl_to_scores")
-    _upsert_catalog(crawl, f"{out}/catalog")
+    _upsert_catalog(crawl, f"{out}/catalog", all_credits=True)
     return _refresh_both(crawl, out, previous, f"{out}/catalog")
 
 

@@ -41,6 +41,10 @@ KEYS = {
     "title_rating_sources": ["movie_id"],
     "catalog_export_json": ["id"],
     "listing_page_drift": ["page_key"],
+    "crawl_to_scores": ["role", "id"],
+    "score_refresh_by_rows": ["role", "id"],
+    "stored_movies_refresh": ["id"],
+    "title_versions": ["movie_id", "version"],
 }
 
 
