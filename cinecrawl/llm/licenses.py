@@ -1,10 +1,13 @@
 """Finding licence notices in documents with a trained paragraph classifier.
 
-Paragraphs that mention licensing at all become sets of word n-grams, and a multinomial
-logistic regression names the licence family or "none": each n-gram it knows brings a
-weight per family, by a join, and the sums decide. It is fitted on standard notices, on sentences that use the same words in another sense and on
-a bounded sample of the documents' own paragraphs. A named family counts only
-if its probability reaches a threshold set on the training notices and if the
+Paragraphs become sets of word n-grams, and a multinomial logistic regression names the
+licence family or "none": each n-gram it knows brings a weight per family, by a join,
+and the sums decide. Text without any of the word pairs that a notice must have under
+these weights is left out first.
+
+The model is fitted on standard notices, on sentences that use the same words in another
+sense and on a bounded sample of the documents' own paragraphs. A named family counts
+only if its probability reaches a threshold set on the training notices and if the
 paragraph shares most words of one of the family's notices. All documents are
 handled by built-in functions; only the fit on the small sample uses numpy.
 """
@@ -22,6 +25,8 @@ from pyspark.sql import functions as F
 from cinecrawl.llm.common import bound, stored
 
 NONE = "none"
+# The share of a notice's words that a paragraph needs to count as that notice.
+LEAST_SHARE = 0.7
 # Standard notices of each family.
 NOTICES = {
     "Apache-2.0": (
@@ -29,6 +34,7 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
         "with the License.",
         "This project is released under the Apache 2.0 license.",
+        "Distributed under Apache 2.0.",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -76,11 +82,15 @@ OTHER_SENSES = (
     "Copyright law has changed several times.",
     "The driver had no license and no permission.",
 )
-# What a paragraph must contain, in small letters, to be looked at; every notice above does.
+# Pairs of these are in most English texts.
+EVERYDAY = frozenset("a and any as by for in is it of or that the this to was with you".split())
+# Paragraphs with one of these, in small letters, are no examples of ordinary text.
 MENTIONS = (
     "licens", "licenc", "copyright", "rights reserved", "creative commons", "redistribut", "permission is", "cc by",
     "free software", "gpl",
 )
+
+
 def mentions_license(text: Column) -> Column:
     lowered = F.lower(text)
     found = F.contains(lowered, F.lit(MENTIONS[0]))
@@ -116,6 +126,42 @@ def word_ngrams(words: Column) -> Column:
     return bound(words, runs)
 
 
+def telling_pairs(model: LicenseModel) -> list[str]:
+    """Word pairs of which every text that is likelier a notice than not has at least one.
+
+    A pair's gain is the most that it, and the runs of three words counted with it, can
+    add to a family's score over that of "none". Pairs of everyday words, then those of small
+    gain, are left out as long as all of them together cannot make up for the lower bias
+    of the families.
+    """
+    gains: dict[str, float] = {}
+    for gram, gain in zip(model.ngrams, (model.weights[:, 1:] - model.weights[:, :1]).max(axis=1)):
+        words = gram.split(" ")
+        pair = " ".join(words[-2:] if EVERYDAY.issuperset(words[:2]) else words[:2])
+        gains[pair] = gains.get(pair, 0.0) + max(float(gain), 0.0)
+    lead = float(model.bias[0] - np.log(np.exp(model.bias[1:].astype(np.float64)).sum()))
+    if lead <= 0:
+        raise ValueError("the model takes texts without any known n-gram for notices")
+    ordered = sorted(gains, key=lambda pair: (not EVERYDAY.issuperset(pair.split(" ")), gains[pair], pair))
+    kept, left_out = [], 0.0
+    for pair in ordered:
+        if left_out + gains[pair] < 0.99 * lead:
+            left_out += gains[pair]
+        else:
+            kept.append(pair)
+    return kept
+
+
+def has_pair(text: Column, pairs: list[str]) -> Column:
+    """Whether two words that follow each other in ``text`` are one of ``pairs``."""
+    def found(w: Column) -> Column:
+        following = F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0)))
+        joined = F.zip_with(w, following, lambda a, b: F.concat_ws(" ", a, b))
+        return F.exists(joined, lambda pair: pair.isin(pairs))
+
+    return F.coalesce(bound(paragraph_words(text), found), F.lit(False))
+
+
 def fit_license_model(ngrams: list[list[str]], labels: list[int], families: tuple[str, ...]) -> LicenseModel:
     """Logistic regression by gradient descent with a small penalty on large weights.
 
@@ -159,6 +205,7 @@ def learn_licenses(docs: DataFrame, sample: int = 300) -> LicenseModel:
     rows += [(sentence, 0) for sentence in (*OTHER_SENSES, around)]
     ordinary = docs.select(F.get(F.split("text", "\n"), F.lit(0)).alias("paragraph")).where(
         ~mentions_license(F.col("paragraph")) & F.length("paragraph").between(1, 2000)
+        & (F.greatest(*_notice_shares(paragraph_words(F.col("paragraph"))).values()) < LEAST_SHARE)
     )
     rows += [(row["paragraph"], 0) for row in ordinary.limit(sample).collect()]
     train = docs.sparkSession.createDataFrame(rows, "paragraph string, label int").coalesce(1)
@@ -183,34 +230,43 @@ def family_odds(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     )).alias("odds"))
 
 
-def _shares_notice(family: Column, words: Column) -> Column:
-    """The largest share of a notice's words, over the family's notices, that the paragraph has."""
-    shares = F.lit(0.0)
+def _notice_shares(words: Column) -> dict[str, Column]:
+    """For each family, the largest share of a notice's words that the paragraph has."""
+    shares = {}
     for name, notices in NOTICES.items():
         found = []
         for notice in notices:
             own = sorted({*re.findall(r"\w+", notice.lower())})
             found.append(F.size(F.array_intersect(F.lit(own), words)) / len(own))
-        shares = F.when(family == name, F.array_max(F.array(*found))).otherwise(shares)
+        shares[name] = F.array_max(F.array(*found))
+    return shares
+
+
+def _shares_notice(family: Column, words: Column) -> Column:
+    """The largest share of a notice's words, over the family's notices, that the paragraph has."""
+    shares = F.lit(0.0)
+    for name, share in _notice_shares(words).items():
+        shares = F.when(family == name, share).otherwise(shares)
     return shares
 
 
-def scan_licenses(docs: DataFrame, least_share: float = 0.7) -> DataFrame:
+def scan_licenses(docs: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """``doc_id, license, n_notices, score`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``license`` is the family of the surest notice in the whole text (the first by name
     among equals) and ``score`` its probability; both are NULL where there is none. A
-    notice of no known family is ``unknown``: it mentions licensing, is likelier a notice
-    than not, but matches no family well enough. NULL and empty texts have no notice;
+    notice of no known family is ``unknown``: it is likelier a notice than not, but
+    matches no family well enough. NULL and empty texts have no notice;
     rows that share a ``doc_id`` share their notices. Other columns are ignored.
     """
-    mentions = F.filter(F.split("text", "\n"), mentions_license)
+    model = learn_licenses(docs)
+    pairs = telling_pairs(model)
+    lines = F.filter(F.split("text", "\n"), lambda line: has_pair(line, pairs))
     candidates = stored(
-        docs.where(mentions_license(F.col("text"))).select("doc_id", F.explode(mentions).alias("paragraph")).select(
+        docs.where(has_pair(F.col("text"), pairs)).select("doc_id", F.explode(lines).alias("paragraph")).select(
             "doc_id", F.monotonically_increasing_id().alias("at"), paragraph_words(F.col("paragraph")).alias("words")
-        ), "license-mentions",
+        ), "license-candidates",
     )
-    model = learn_licenses(docs)
     # Written once, since what follows mentions the odds many times.
     judged = stored(candidates.join(family_odds(candidates, model), "at"), "license-odds")
     names = F.array(*[F.lit(name) for name in model.families])
