@@ -3,7 +3,7 @@
 Paragraphs become sets of word n-grams, and a multinomial logistic regression names the
 licence family or "none": each n-gram it knows brings a weight per family, by a join,
 and the sums decide. Text without any of the word pairs that a notice must have under
-these weights is left out first.
+these weights is left out first. Notices wrapped over several lines are judged whole.
 
 The model is fitted on standard notices, on sentences that use the same words in another
 sense and on a bounded sample of the documents' own paragraphs. A named family counts
@@ -162,6 +162,29 @@ def has_pair(text: Column, pairs: list[str]) -> Column:
     return F.coalesce(bound(paragraph_words(text), found), F.lit(False))
 
 
+def notice_runs(text: Column, pairs: list[str]) -> Column:
+    """Lines with a telling pair and their neighbours, joined by line breaks where a sentence may go on.
+
+    A run of lines ends at the end of a sentence and at a line without letters and digits.
+    """
+    def runs(lines: Column) -> Column:
+        told = F.transform(lines, lambda line, i: has_pair(F.concat_ws(" ", line, F.get(lines, i + 1)), pairs))
+
+        def marked(told: Column) -> Column:
+            def mark(line: Column, i: Column) -> Column:
+                near = F.get(told, i) | F.coalesce(F.get(told, i - 1), F.lit(False)) | F.coalesce(
+                    F.get(told, i + 1), F.lit(False)
+                )
+                ends = F.rtrim(line).rlike(r"""[.!?]["')\]]{0,3}$""")
+                return F.when(~near | ~line.rlike(r"[\p{L}\p{N}]"), "\n").when(ends, F.concat(line, F.lit("\n"))).otherwise(line)
+
+            return F.transform(lines, mark)
+
+        return F.split(F.array_join(bound(told, marked), "\n"), r"\n{2,}")
+
+    return F.filter(bound(F.split(F.regexp_replace(text, "\r", ""), "\n"), runs), lambda run: run != "")
+
+
 def fit_license_model(ngrams: list[list[str]], labels: list[int], families: tuple[str, ...]) -> LicenseModel:
     """Logistic regression by gradient descent with a small penalty on large weights.
 
@@ -256,15 +279,24 @@ def scan_licenses(docs: DataFrame, least_share: float = LEAST_SHARE) -> DataFram
     ``license`` is the family of the surest notice in the whole text (the first by name
     among equals) and ``score`` its probability; both are NULL where there is none. A
     notice of no known family is ``unknown``: it is likelier a notice than not, but
-    matches no family well enough. NULL and empty texts have no notice;
-    rows that share a ``doc_id`` share their notices. Other columns are ignored.
+    matches no family well enough. Lines of one sentence are judged together and each by
+    itself, and count as one notice unless several of them name a family by themselves.
+    NULL and empty texts have no notice; rows that share a ``doc_id`` share their
+    notices. Other columns are ignored.
     """
     model = learn_licenses(docs)
     pairs = telling_pairs(model)
-    lines = F.filter(F.split("text", "\n"), lambda line: has_pair(line, pairs))
+    runs = docs.where(has_pair(F.col("text"), pairs)).select(
+        "doc_id", F.explode(notice_runs(F.col("text"), pairs)).alias("run")
+    ).select("doc_id", F.monotonically_increasing_id().alias("run_id"), F.split("run", "\n").alias("lines"))
+    # The lines joined come first, at 0; a single line is not joined to anything.
+    parts = F.concat(F.array(F.when(F.size("lines") > 1, F.array_join("lines", " "))), F.col("lines"))
     candidates = stored(
-        docs.where(has_pair(F.col("text"), pairs)).select("doc_id", F.explode(lines).alias("paragraph")).select(
-            "doc_id", F.monotonically_increasing_id().alias("at"), paragraph_words(F.col("paragraph")).alias("words")
+        runs.select("doc_id", "run_id", F.posexplode(parts).alias("part", "paragraph")).where(
+            has_pair(F.col("paragraph"), pairs)
+        ).select(
+            "doc_id", "run_id", (F.col("part") == 0).alias("joined"), F.monotonically_increasing_id().alias("at"),
+            paragraph_words(F.col("paragraph")).alias("words"),
         ), "license-candidates",
     )
     # Written once, since what follows mentions the odds many times.
@@ -272,17 +304,24 @@ def scan_licenses(docs: DataFrame, least_share: float = LEAST_SHARE) -> DataFram
     names = F.array(*[F.lit(name) for name in model.families])
     best = F.array_max(F.slice("odds", 2, len(model.families) - 1))
     judged = stored(judged.select(
-        "doc_id", "words", best.alias("score"), (1 - F.col("odds")[0]).alias("notice"),
+        "doc_id", "run_id", "joined", "words", best.alias("score"), (1 - F.col("odds")[0]).alias("notice"),
         F.element_at(names, F.array_position("odds", best).cast("int")).alias("family"),
     ), "license-families")
     confirmed = (F.col("score") >= model.threshold) & (_shares_notice(F.col("family"), F.col("words")) >= least_share)
     notices = judged.where(F.col("notice") > 0.5).select(
-        "doc_id", "score", F.when(confirmed, F.col("family")).otherwise("unknown").alias("family")
+        "doc_id", "run_id", "joined", "score", F.when(confirmed, F.col("family")).otherwise("unknown").alias("family")
+    )
+    unknown = F.col("family") == "unknown"
+    # A sentence as a whole tells more than one of its lines.
+    by_run = notices.groupBy("doc_id", "run_id").agg(
+        F.min(F.struct(
+            unknown.alias("unknown"), (~F.col("joined")).alias("part"), (-F.col("score")).alias("rank"), "family", "score"
+        )).alias("best"),
+        F.greatest(F.count_if(~unknown & ~F.col("joined")), F.lit(1)).alias("notices"),
     )
-    known = F.col("family") != "unknown"
-    by_document = notices.groupBy(F.col("doc_id").alias("notice_id")).agg(
-        F.min(F.struct((~known).alias("unknown"), (-F.col("score")).alias("rank"), "family", "score")).alias("best"),
-        F.count(F.lit(1)).alias("notices"),
+    by_document = by_run.groupBy(F.col("doc_id").alias("notice_id")).agg(
+        F.min(F.struct("best.unknown", "best.rank", "best.family", "best.score")).alias("best"),
+        F.sum("notices").alias("notices"),
     )
     return docs.select("doc_id").join(by_document, F.col("doc_id") == F.col("notice_id"), "left").select(
         "doc_id", F.col("best.family").alias("license"), F.coalesce("notices", F.lit(0)).alias("n_notices"),
