@@ -6,11 +6,15 @@ turns that average into one score per language. The model is fitted with stochas
 gradient descent in numpy on a bounded sample. Since averaging and the linear layer
 commute, prediction needs one table lookup per subword, done for whole Arrow
 batches at once.
+
+Whether a text is in any of the languages at all is told by how common its subwords are
+in the language that uses each most, so texts that mix languages are as familiar as
+others, while other languages and random letters are not.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,8 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 16
 GRAM_SIZES = (2, 3, 4)
 CHUNK_BYTES = 1 << 20
+# Short texts count as if they had so many more subwords of usual familiarity.
+USUAL_SUBWORDS = 30
 
 # Letters as themselves (A-Z lowered, bytes of other scripts kept), all else as a space.
 _FOLD = np.full(256, 32, dtype=np.uint32)
@@ -34,12 +40,17 @@ _FOLD[128:] = np.arange(128, 256)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``table`` holds each bucket's score per language, ``threshold`` the least accepted probability."""
+    """``table`` holds each bucket's score per language, ``familiar`` how common it is in any of them.
+
+    ``usual`` is the mean familiarity of texts in these languages, ``threshold`` the least accepted one.
+    """
 
     languages: tuple[str, ...]
     table: np.ndarray
     bias: np.ndarray
     temperature: float
+    familiar: np.ndarray
+    usual: float
     threshold: float
 
 
@@ -75,9 +86,9 @@ def _pieces(offsets: np.ndarray):
         first = last
 
 
-def text_scores(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Language scores (texts x languages) of texts lying one after another in ``data``."""
-    sums = np.zeros((len(offsets) - 1, len(model.languages)))
+def subword_sums(table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of ``table`` over the subwords of texts lying one after another in ``data``, and their number."""
+    sums = np.zeros((len(offsets) - 1, table.shape[1]))
     counts = np.zeros(len(offsets) - 1)
     for first, last, start, end in _pieces(offsets):
         bounds = np.clip(offsets[first : last + 1], start, end) - start
@@ -91,9 +102,25 @@ def text_scores(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) ->
                 continue
             edges = np.stack([bounds[:-1][full], upto[full]], axis=1).ravel()
             padded = np.append(buckets, 0)
-            sums[first + full] += np.add.reduceat(model.table[padded], edges, axis=0)[::2]
+            sums[first + full] += np.add.reduceat(table[padded], edges, axis=0)[::2]
             counts[first + full] += np.add.reduceat((padded > 0).astype(np.int32), edges)[::2]
-    return sums / np.maximum(counts, 1)[:, None] + model.bias
+    return sums, counts
+
+
+def judged_texts(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Language scores (texts x languages) and familiarity of texts lying one after another in ``data``."""
+    sums, counts = subword_sums(np.column_stack([model.table, model.familiar]), data, offsets)
+    scores = sums[:, :-1] / np.maximum(counts, 1)[:, None] + model.bias
+    return scores, steadied(sums[:, -1], counts, model.usual)
+
+
+def text_scores(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Language scores (texts x languages) of texts lying one after another in ``data``."""
+    return judged_texts(model, data, offsets)[0]
+
+
+def steadied(sums: np.ndarray, counts: np.ndarray, usual: float) -> np.ndarray:
+    return (sums + USUAL_SUBWORDS * usual) / (counts + USUAL_SUBWORDS)
 
 
 def probabilities(scores: np.ndarray, temperature: float) -> np.ndarray:
@@ -120,25 +147,77 @@ def _packed(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(raw), dtype=np.uint8), np.cumsum([0, *map(len, raw)])
 
 
+def _shuffled(text: str, rng) -> str:
+    """The text with the letters of all its words dealt anew."""
+    letters = iter(rng.permutation([c for c in text if not c.isspace()]))
+    return "".join(c if c.isspace() else next(letters) for c in text)
+
+
+def fit_familiarity(
+    train: list[tuple[str, int]], held: list[tuple[str, int]], languages: int, false_rejections: float, rng
+) -> tuple[np.ndarray, float, float]:
+    """How common each subword is in the language that uses it most, the usual mean of that, and the threshold.
+
+    The threshold separates ``held`` texts, stretches of them and mixes of two from the
+    same texts with shuffled letters and from texts whose language is taken out. It lies
+    midway if a line can be drawn, else where ``false_rejections`` of the former fall below.
+    """
+    seen = np.zeros((languages, BUCKETS))
+    for text, label in train:
+        found = np.concatenate(subwords(_packed([f" {text} "])[0]))
+        seen[label] += np.bincount(found, minlength=BUCKETS)
+    seen[:, 0] = 0
+    rates = np.log(seen / np.maximum(seen.sum(axis=1, keepdims=True), 1) + 1e-6)
+
+    def column(of: np.ndarray) -> np.ndarray:
+        made = of.max(axis=0).astype(np.float32)
+        made[0] = 0
+        return made
+
+    familiar = column(rates)
+    whole = [text for text, _ in held]
+    sums, counts = subword_sums(familiar[:, None], *_packed(whole))
+    if not counts.sum():
+        return familiar, 0.0, -np.inf
+    usual = float(sums.sum() / counts.sum())
+
+    def judged(texts: list[str], by: np.ndarray) -> np.ndarray:
+        sums, counts = subword_sums(by[:, None], *_packed(texts))
+        return steadied(sums[:, 0], counts, usual)[counts > 0]
+
+    stretches, _ = _examples(whole, [0] * len(whole), rng, 5)
+    mixed = [f"{a[: len(a) // 2]} {b[len(b) // 2 :]}" for a, b in zip(whole, rng.permutation(np.array(whole, dtype=object)))]
+    wanted = judged(whole + stretches + mixed, familiar)
+    strange = [judged([_shuffled(text, rng) for text in whole if len(text) >= 200], familiar)]
+    for label in range(languages if languages > 1 else 0):
+        own = [text for text, of in held if of == label and len(text) >= 200]
+        strange.append(judged(own, column(np.delete(rates, label, axis=0))))
+    least, most = float(np.quantile(wanted, false_rejections)), np.concatenate(strange)
+    most = float(np.quantile(most, 0.99)) if len(most) else least
+    return familiar, usual, (least + most) / 2 if most < least else least
+
+
 def fit_language_model(
     texts: list[str], labels: list[str], dimensions: int = 8, epochs: int = 6, windows: int = 5,
     false_rejections: float = 0.0005, seed: int = 5,
 ) -> LanguageModel:
     """Fit on labelled texts; a fifth of them set the temperature and the rejection threshold.
 
-    The threshold is the probability that all but ``false_rejections`` of the rightly
-    labelled stretches of those texts reach, and at most one and a half times chance, so
-    that texts that mix languages stay.
+    See ``fit_familiarity`` for the threshold and ``false_rejections``.
     """
     rng = np.random.default_rng(seed)
     languages = tuple(sorted(set(labels)))
     code = {name: k for k, name in enumerate(languages)}
-    if len(languages) < 2:
-        empty = np.zeros((BUCKETS, max(len(languages), 1)), dtype=np.float32)
-        return LanguageModel(languages or (UNDETERMINED,), empty, np.zeros(empty.shape[1]), 1.0, 0.0)
     order = rng.permutation(len(texts))
     held = order[: max(len(texts) // 5, 1)]
     train = order[len(held) :] if len(order) > len(held) else order
+    familiarity = fit_familiarity(
+        [(texts[i], code[labels[i]]) for i in train], [(texts[i], code[labels[i]]) for i in held],
+        max(len(languages), 1), false_rejections, np.random.default_rng(seed),
+    )
+    if len(languages) < 2:
+        empty = np.zeros((BUCKETS, max(len(languages), 1)), dtype=np.float32)
+        return LanguageModel(languages or (UNDETERMINED,), empty, np.zeros(empty.shape[1]), 1.0, *familiarity)
 
     cut, of = _examples([texts[i] for i in train], [code[labels[i]] for i in train], rng, windows)
     grams = []
@@ -172,16 +251,13 @@ def fit_language_model(
 
     table = (embeddings @ linear).astype(np.float32)
     table[0] = 0
-    model = LanguageModel(languages, table, bias.astype(np.float64), 1.0, 0.0)
+    model = LanguageModel(languages, table, bias.astype(np.float64), 1.0, *familiarity)
     cut, of = _examples([texts[i] for i in held], [code[labels[i]] for i in held], rng, windows)
     scores = text_scores(model, *_packed(cut))
     right = np.arange(len(of)), of
     losses = {t: -np.log(probabilities(scores, t)[right] + 1e-12).mean() for t in np.geomspace(0.02, 4, 40)}
     temperature = float(min(losses, key=losses.get))
-    sure = probabilities(scores, temperature)
-    correct = sure.max(axis=1)[sure.argmax(axis=1) == of]
-    threshold = float(np.quantile(correct, false_rejections)) if len(correct) else 0.0
-    return LanguageModel(languages, table, bias.astype(np.float64), temperature, min(threshold, 1.5 / len(languages)))
+    return replace(model, temperature=temperature)
 
 
 def learn_languages(labelled: DataFrame, per_language: int = 500, longest: int = 20_000, **options) -> LanguageModel:
@@ -206,11 +282,12 @@ def _predict_batch(model: LanguageModel, batch: pa.RecordBatch) -> tuple[pa.Arra
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, dtype=np.uint8)
-    sure = probabilities(text_scores(model, data, offsets), model.temperature)
+    scores, familiarity = judged_texts(model, data, offsets)
+    sure = probabilities(scores, model.temperature)
     lettered = np.asarray(batch.column(batch.schema.get_field_index("has_letter")).to_pylist(), dtype=bool)
     best, score = sure.argmax(axis=1), np.where(lettered, sure.max(axis=1), 0.0)
     names = np.where(lettered, np.array(model.languages, dtype=object)[best], UNDETERMINED)
-    return pa.array(names, pa.string()), score, lettered & (score >= model.threshold)
+    return pa.array(names, pa.string()), score, lettered & (familiarity >= model.threshold)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -218,7 +295,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is NULL or has no letter is ``und`` with score 0 and not accepted. Other
     texts get the likeliest language and its calibrated probability, and are accepted if
-    that reaches the model's threshold. Other columns are ignored.
+    they are familiar enough to be in any of the model's languages. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
