@@ -2,22 +2,22 @@
 
 Names such as ``cheappills`` are split into words by Viterbi search under a unigram
 model, and a multinomial naive Bayes model scores the words of host and path. Both are
-trained on the pages at hand: a host that contains one of a few plainly unwanted words
+trained on all hosts at hand: one that contains one of a few plainly unwanted words
 counts as an example to block, all others as examples to allow, so words that
-keep such company are learned as well.
+keep such company are learned as well. Word counts and weights stay in tables that are
+joined to the URLs' words, so no word is left out at any input size.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from dataclasses import dataclass
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinecrawl.llm.common import bound, stored
+
 # Words that mark a host as unwanted by themselves.
 UNWANTED = (
     "adult", "ads", "bets", "betting", "casino", "escort", "gambling", "jackpot", "malware", "phishing", "pills",
@@ -36,20 +36,13 @@ EVERYDAY = (
 )
 # Host parts that name a kind of server or domain, not its content.
 PLAIN_PARTS = ("www", "m", "com", "org", "net", "example", "html", "htm", "php")
-MOST_WORDS = 50_000
+LONGEST_WORD = 24
+# Each listed word counts as seen in so many host names.
+LISTED_COUNT = 50
+PRIOR = math.log(0.1 / 0.9)
 STEADY_RATE = 0.001
 
 
-@dataclass(frozen=True)
-class UrlModel:
-    """``word_cost`` is each known word's negative log probability, ``weight`` its log odds towards blocking."""
-
-    word_cost: dict[str, float]
-    unknown_cost: float
-    weight: dict[str, float]
-    prior: float
-
-
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lowered) and path of a URL; both empty for NULL or without ``://``."""
     parts = [F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)([^?#]*)", k) for k in (1, 2)]
@@ -72,7 +65,7 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> t
 
 def segment(name: str, word_cost: dict[str, float], unknown_cost: float) -> list[str]:
     """The likeliest split of a name into words; unknown stretches stay whole and cost by their length."""
-    size, longest = len(name), 24
+    size, longest = len(name), LONGEST_WORD
     best, cut = [0.0] + [math.inf] * size, [0] * (size + 1)
     for end in range(1, size + 1):
         for start in range(max(0, end - longest), end):
@@ -87,56 +80,74 @@ def segment(name: str, word_cost: dict[str, float], unknown_cost: float) -> list
     return words[::-1]
 
 
-def _splitter(word_cost: dict[str, float], unknown_cost: float):
-    @lru_cache(maxsize=100_000)
-    def words(text: str) -> tuple[str, ...]:
-        names = re.findall(r"[^\W\d_]+", text)
-        return tuple(w for n in names if n not in PLAIN_PARTS for w in segment(n, word_cost, unknown_cost))
-
-    return words
+def names_in(text: Column) -> Column:
+    """The different runs of letters in a host or path, in small letters, without PLAIN_PARTS."""
+    found = F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"), 1)
+    return F.array_sort(F.array_except(found, F.array(*[F.lit(part) for part in PLAIN_PARTS])))
+
+
+def _stretches(name: Column) -> Column:
+    """The different parts of a name that may be words: 3 to LONGEST_WORD letters."""
+    def of(size: Column) -> Column:
+        starts = F.sequence(F.lit(1), size - 2)
+        return F.array_distinct(F.flatten(F.transform(starts, lambda start: F.transform(
+            F.sequence(F.lit(3), F.least(F.lit(LONGEST_WORD), size - start + 1)), lambda n: F.substring(name, start, n)
+        ))))
+
+    return F.when(F.length(name) >= 3, bound(F.length(name), of))
+
+
+def split_names(names: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``name, words`` for each different ``name``, split by how often words are names in ``hosts`` (``host_names``)."""
+    listed = {word: LISTED_COUNT for word in (*UNWANTED, *EVERYDAY)}
+    telling = [F.contains("word", F.lit(u)) for u in UNWANTED if len(u) >= 4]
+    counts = stored(
+        hosts.select(F.explode("host_names").alias("word")).where((F.length("word") >= 3) & ~F.greatest(*telling))
+        .groupBy("word").count(), "url-names",
+    )
+    total = sum(listed.values()) + (counts.agg(F.sum("count")).first()[0] or 0)
+    names = names.distinct()
+    known = names.select("name", F.explode(_stretches(F.col("name"))).alias("word")).join(counts, "word").groupBy(
+        "name"
+    ).agg(F.collect_list("word").alias("known"), F.collect_list("count").alias("counts"))
+
+    def split(frames):
+        unknown = math.log(total) / 3
+        base = {word: -math.log(count / total) for word, count in listed.items()}
+        for frame in frames:
+            words = []
+            for name, own, seen in zip(frame["name"], frame["known"], frame["counts"]):
+                costs = base
+                if own is not None:
+                    costs = base | {w: -math.log((listed.get(w, 0) + int(n)) / total) for w, n in zip(own, seen)}
+                words.append(segment(name, costs, unknown))
+            yield pd.DataFrame({"name": frame["name"], "words": words})
 
+    return stored(names.join(known, "name", "left").mapInPandas(split, "name string, words array<string>"), "url-words")
 
-def _starting_costs(names: dict[str, int]) -> tuple[dict[str, float], float]:
-    """Unigram costs from the host names' own frequencies and the listed words."""
-    counts = {word: 50 for word in (*UNWANTED, *EVERYDAY)}
-    for word, count in names.items():
-        if len(word) >= 3 and not any(u in word for u in UNWANTED if len(u) >= 4):
-            counts[word] = counts.get(word, 0) + count
-    total = sum(counts.values())
-    return {word: -math.log(count / total) for word, count in counts.items()}, math.log(total) / 3
 
+def _words_of(urls: DataFrame, key: str, segments: DataFrame) -> DataFrame:
+    """``key, word, listed`` for the different words of each key; ``listed`` if the host has it and it is unwanted."""
+    names = urls.select(key, F.explode("host_names").alias("name"), F.lit(True).alias("in_host")).unionByName(
+        urls.select(key, F.explode("path_names").alias("name"), F.lit(False).alias("in_host"))
+    ).distinct()
+    return names.join(segments, "name").select(key, "in_host", F.explode("words").alias("word")).groupBy(key, "word").agg(
+        F.max(F.col("in_host") & F.col("word").isin(*UNWANTED)).alias("listed")
+    )
 
-def learn_urls(urls: DataFrame) -> UrlModel:
-    """Fit on all rows of ``urls`` (``host``, ``path``); the MOST_WORDS most frequent words are known to the model."""
-    def top(words: DataFrame, *extra: str) -> list:
-        return words.groupBy("word", *extra).count().orderBy(F.desc("count"), "word", *extra).limit(MOST_WORDS).collect()
 
-    hosts = urls.select("host").distinct()
-    names = hosts.select(F.explode(F.regexp_extract_all("host", F.lit(r"(\p{L}+)"), 1)).alias("word"))
-    costs, unknown = _starting_costs({r["word"]: r["count"] for r in top(names)})
+def word_weights(words: DataFrame) -> DataFrame:
+    """``word, weight``: log odds towards blocking, from the number of hosts with the word (``host, word, listed``).
 
-    def words_of(frames):
-        split = _splitter(costs, unknown)
-        for frame in frames:
-            rows = []
-            for host, path in zip(frame["host"], frame["path"]):
-                host_words = split(host)
-                blocked = any(word in UNWANTED for word in host_words)
-                rows += [(word, blocked) for word in {*host_words, *split(path.lower())}]
-            yield pd.DataFrame(rows, columns=["word", "blocked"])
-
-    seen = urls.select("host", "path").mapInPandas(words_of, "word string, blocked boolean")
-    counts: dict[bool, dict[str, int]] = {True: {word: 5 for word in UNWANTED}, False: {}}
-    for row in top(seen, "blocked"):
-        own = counts[row["blocked"]]
-        own[row["word"]] = own.get(row["word"], 0) + row["count"]
-    # Rates are steadied by a fixed one, so that a word seen a few times says little either way.
-    totals = {label: max(sum(own.values()), 1) for label, own in counts.items()}
-    weight = {
-        word: math.log(counts[True].get(word, 0) / totals[True] + STEADY_RATE)
-        - math.log(counts[False].get(word, 0) / totals[False] + STEADY_RATE) for word in {*counts[True], *counts[False]}
-    }
-    return UrlModel(costs, unknown, weight, math.log(0.1 / 0.9))
+    Rates are steadied by a fixed one, so that a word seen a few times says little either way.
+    """
+    verdicts = words.groupBy("host").agg(F.max("listed").alias("blocked"))
+    counts = stored(words.join(verdicts, "host").groupBy("word").agg(
+        F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
+    ), "url-word-counts")
+    bad, good = (n or 0 for n in counts.agg(F.sum("bad"), F.sum("good")).first())
+    rates = [F.col(own) / F.lit(float(max(total, 1))) + STEADY_RATE for own, total in (("bad", bad), ("good", good))]
+    return counts.select("word", (F.log(rates[0]) - F.log(rates[1])).alias("weight"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
@@ -147,21 +158,26 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     path and are allowed. Other columns are ignored.
     """
     host, path = host_and_path(F.col("url"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    shared = pages.sparkSession.sparkContext.broadcast(learn_urls(urls))
-
-    def score(frames):
-        model = shared.value
-        split = _splitter(model.word_cost, model.unknown_cost)
-        for frame in frames:
-            odds = [
-                model.prior + sum(model.weight.get(word, 0.0) for word in {*split(host), *split(path.lower())})
-                for host, path in zip(frame["host"], frame["path"])
-            ]
-            yield frame.assign(score=[1 / (1 + math.exp(-max(min(x, 500.0), -500.0))) for x in odds])
-
-    scored = urls.mapInPandas(score, f"page_id {urls.schema['page_id'].dataType.simpleString()}, host string, "
-                                     "path string, score double")
+    urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumns(
+        {"host_names": names_in(F.col("host")), "path_names": names_in(F.col("path"))}
+    )
+    # URLs with the same names have the same score.
+    hosts = stored(urls.select("host", "host_names", "path_names").distinct(), "url-hosts")
+    kinds = stored(hosts.select("host_names", "path_names").distinct().withColumn(
+        "kind", F.monotonically_increasing_id()
+    ), "url-kinds")
+    names = kinds.select(F.explode(F.concat("host_names", "path_names")).alias("name"))
+    segments = split_names(names, hosts.select("host", "host_names").distinct())
+    weights = word_weights(stored(_words_of(hosts, "host", segments), "url-host-words"))
+    odds = _words_of(kinds, "kind", segments).join(weights, "word").groupBy("kind").agg(
+        (F.sum("weight") + PRIOR).alias("odds"), F.max("listed").alias("listed")
+    )
+    scores = kinds.join(odds, "kind").select(
+        "host_names", "path_names", "odds"
+    )
+    scored = urls.join(stored(scores, "url-scores"), ["host_names", "path_names"], "left").withColumn(
+        "score", 1 / (1 + F.exp(-F.coalesce("odds", F.lit(PRIOR))))
+    )
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("score") > 0.5, "block").otherwise("allow")
     return scored.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, learned).alias("verdict"), "score")
