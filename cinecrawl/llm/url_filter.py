@@ -40,7 +40,6 @@ LONGEST_WORD = 24
 # Each listed word counts as seen in so many host names.
 LISTED_COUNT = 50
 PRIOR = math.log(0.1 / 0.9)
-STEADY_RATE = 0.001
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -139,14 +138,16 @@ def _words_of(urls: DataFrame, key: str, segments: DataFrame) -> DataFrame:
 def word_weights(words: DataFrame) -> DataFrame:
     """``word, weight``: log odds towards blocking, from the number of hosts with the word (``host, word, listed``).
 
-    Rates are steadied by a fixed one, so that a word seen a few times says little either way.
+    Both classes' rates are steadied by as many further words as there are different
+    ones, dealt as in all hosts, so that a word seen once says little either way.
     """
     verdicts = words.groupBy("host").agg(F.max("listed").alias("blocked"))
     counts = stored(words.join(verdicts, "host").groupBy("word").agg(
         F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
     ), "url-word-counts")
-    bad, good = (n or 0 for n in counts.agg(F.sum("bad"), F.sum("good")).first())
-    rates = [F.col(own) / F.lit(float(max(total, 1))) + STEADY_RATE for own, total in (("bad", bad), ("good", good))]
+    bad, good, different = (n or 0 for n in counts.agg(F.sum("bad"), F.sum("good"), F.count("*")).first())
+    usual = (F.col("bad") + F.col("good")) * F.lit(different / max(bad + good, 1))
+    rates = [(F.col(own) + usual) / F.lit(float(max(total + different, 1))) for own, total in (("bad", bad), ("good", good))]
     return counts.select("word", (F.log(rates[0]) - F.log(rates[1])).alias("weight"))
 
 
@@ -154,7 +155,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` for every row of ``pages`` (``page_id``, ``url``).
 
     ``verdict`` is the longest fitting rule's, else the classifier's; ``score`` is its
-    probability that the URL is unwanted. NULL and malformed URLs have an empty host and
+    probability that the URL is unwanted, at least 0.9 if an unwanted word is in the host. NULL and malformed URLs have an empty host and
     path and are allowed. Other columns are ignored.
     """
     host, path = host_and_path(F.col("url"))
@@ -173,7 +174,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
         (F.sum("weight") + PRIOR).alias("odds"), F.max("listed").alias("listed")
     )
     scores = kinds.join(odds, "kind").select(
-        "host_names", "path_names", "odds"
+        "host_names", "path_names", F.when(F.col("listed"), F.greatest("odds", F.lit(-PRIOR))).otherwise(F.col("odds")).alias("odds")
     )
     scored = urls.join(stored(scores, "url-scores"), ["host_names", "path_names"], "left").withColumn(
         "score", 1 / (1 + F.exp(-F.coalesce("odds", F.lit(PRIOR))))
