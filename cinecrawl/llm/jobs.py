@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecrawl.llm import (
-    bpe, embeddings, language, licenses, main_text, mixing, ngram_join, quality_model, quality_rules, url_filter,
+    bpe, divergence, embeddings, language, licenses, main_text, mixing, ngram_join, passages, quality_model,
+    quality_rules, url_filter,
 )
 from cinecrawl.sources.tables import table_path
 
@@ -94,3 +95,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence family that each document's surest notice names."""
     return licenses.scan_licenses(_table(spark, folder, "documents"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of 35 words or more that stand elsewhere too, as counts and a digest."""
+    return passages.remove_repeats(_table(spark, folder, "documents"), window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ from each other, and by which words."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))

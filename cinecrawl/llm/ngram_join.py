@@ -34,34 +34,35 @@ BLOCK_NGRAMS = 4_000_000
 FIRST_PART = np.uint64(1 << 62)
 BROADCAST_ROWS = 1_000_000
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
+LOWERED = AS_WRITTEN.copy()
+LOWERED[65:91] += 32
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, *range(9, 14)]] = True
 _BYTE_CODES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over the hash space."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word in UTF-8 bytes, with A-Z lowered, and where each word starts."""
+def word_hashes(data: np.ndarray, letters: np.ndarray = LOWERED) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word in UTF-8 bytes, read through ``letters``, and where each word starts."""
     inside = np.concatenate([[False], ~_IS_SPACE[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), starts
     # A polynomial over each word's bytes, by their distance from the word's start.
-    codes = _BYTE_CODES[_LOWER[data[inside[1:-1]]]]
+    codes = _BYTE_CODES[letters[data[inside[1:-1]]]]
     at = np.cumsum(lengths) - lengths
     depth = np.arange(len(codes)) - np.repeat(at, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), _BASE, dtype=np.uint64))
-    return _mixed(np.add.reduceat(codes * powers[depth], at) + lengths.astype(np.uint64)), starts
+    return mixed(np.add.reduceat(codes * powers[depth], at) + lengths.astype(np.uint64)), starts
 
 
 def ngram_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -74,7 +75,7 @@ def ngram_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
     bounds = np.searchsorted(starts, offsets)
     grams = np.zeros(max(len(words) - size + 1, 0), dtype=np.uint64)
     for k in range(size):
-        grams = _mixed(grams * _BASE + words[k : k + len(grams)])
+        grams = mixed(grams * _BASE + words[k : k + len(grams)])
     found = []
     for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if last - first >= size:
@@ -83,7 +84,7 @@ def ngram_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
         else:
             short = np.zeros(min(last - first, 1), dtype=np.uint64)
             for word in words[first:last]:
-                short = _mixed(short * _BASE + word)
+                short = mixed(short * _BASE + word)
             found.append(short)
     return found
 
