@@ -193,23 +193,21 @@ def _windows(marked: DataFrame, window: int) -> DataFrame:
                              mask=np.arange(len(first)) < len(cuts)),
                 ], names=["text_key", "first", "last", "content"])
 
-    return marked.select("text_key", "text", "marks").mapInArrow(run, "text_key long, first int, last int, content long")
+    # All columns of the texts are passed on: their one shuffle then also serves the removal of the passages.
+    return marked.select("text_key", "text", "marks", "doc_id").mapInArrow(run, "text_key long, first int, last int, content long")
 
 
 def repeated_passages(docs: DataFrame, window: int) -> DataFrame:
     """``(text_key, passages)``: the stretches of each text covered by windows that occur elsewhere.
 
-    ``docs`` has ``text_key`` and ``text`` (binary). Passages are ``first`` and ``last`` word
-    (the latter not included); they may overlap.
+    ``docs`` has ``text_key``, ``text`` (binary) and ``doc_id``. Passages are ``first`` and ``last``
+    word (the latter not included); they may overlap. K-mers and windows are found again where
+    they are needed twice, which takes less than writing them.
     """
-    kmers = stored(_kmers(docs, window), "passage-places")
-    windows = stored(_windows(docs.join(_marks(kmers), "text_key"), window), "passage-windows")
+    windows = _windows(docs.join(_marks(_kmers(docs, window)), "text_key"), window)
     known = windows.where(F.col("content").isNull())
     single = windows.where(F.col("content").isNotNull())
-    twice = stored(
-        single.groupBy("content").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("content"),
-        "passage-repeats",
-    )
+    twice = single.groupBy("content").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("content")
     found = known.unionByName(single.join(twice, "content").select(*known.columns))
     return found.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("passages"))
 
