@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecrawl.operators import catalog as cat
-from cinecrawl.operators import graph, history, listings, pages, people, reports, scores, titles
+from cinecrawl.operators import expected, graph, history, listings, pages, people, reports, scores, titles
 from cinecrawl.plans.inputs import CrawlInputs
 from cinecrawl.schemas import STORED_PEOPLE
 from cinecrawl.session import fresh_dir, materialize
@@ -314,6 +314,11 @@ def movie_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.movie_features(crawl.catalog, _merged_people(crawl))
 
 
+def expected_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rating to expect of each catalog movie from its features and people, beside the one it has."""
+    return expected.expected_ratings(CrawlInputs(spark, base_dir).catalog)
+
+
 # ---- people and scores -----------------------------------------------------
 
 def person_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
