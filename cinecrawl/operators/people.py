@@ -18,6 +18,16 @@ def person_profiles(fields: DataFrame) -> DataFrame:
     )
 
 
+def listed_titles(prefer: str = "links") -> dict[str, F.Column]:
+    """Per role, the titles that a parsed person page lists, in page order, repeats kept."""
+    if prefer not in ("links", "row_ids"):
+        raise ValueError("prefer must be 'links' or 'row_ids'")
+    links = F.filter(F.transform("directed_hrefs", lambda h: title_id_of_href(h)), lambda x: x.isNotNull())
+    rows = F.col("director_row_ids")
+    first, second = (links, rows) if prefer == "links" else (rows, links)
+    return {"actor": F.col("actor_row_ids"), "director": F.when(F.size(first) > 0, first).otherwise(second)}
+
+
 def _explode_titles(fields: DataFrame, titles: F.Column) -> DataFrame:
     return (
         fields.where(F.col("kind") == "person")
@@ -28,7 +38,7 @@ def _explode_titles(fields: DataFrame, titles: F.Column) -> DataFrame:
 
 def actor_filmography(fields: DataFrame) -> DataFrame:
     """Titles of ``id="actor-tt…"`` rows in raw page order, repeats kept."""
-    return _explode_titles(fields, F.col("actor_row_ids"))
+    return _explode_titles(fields, listed_titles()["actor"])
 
 
 def director_filmography(fields: DataFrame, prefer: str = "links") -> DataFrame:
@@ -38,12 +48,7 @@ def director_filmography(fields: DataFrame, prefer: str = "links") -> DataFrame:
     is used unless it is empty, then the raw ``id="director-tt…"`` row ids;
     ``prefer='row_ids'`` swaps the two.
     """
-    if prefer not in ("links", "row_ids"):
-        raise ValueError("prefer must be 'links' or 'row_ids'")
-    links = F.filter(F.transform("directed_hrefs", lambda h: title_id_of_href(h)), lambda x: x.isNotNull())
-    rows = F.col("director_row_ids")
-    first, second = (links, rows) if prefer == "links" else (rows, links)
-    return _explode_titles(fields, F.when(F.size(first) > 0, first).otherwise(second))
+    return _explode_titles(fields, listed_titles(prefer)["director"])
 
 
 def filmography(fields: DataFrame, prefer: str = "links") -> DataFrame:

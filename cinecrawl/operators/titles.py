@@ -12,12 +12,10 @@ from cinecrawl.functions.urls import person_id_of_href
 from cinecrawl.schemas import TITLE_COLUMNS
 
 
-def title_records(fields: DataFrame) -> DataFrame:
-    """Typed movie fields of each chosen title page, any year; keeps page_id, url, fetched_at."""
-    titles = fields.where(F.col("kind") == "title")
-    return titles.select(
-        F.col("page_key").alias("movie_id"),
-        "page_id", "url", "fetched_at",
+def title_record_columns() -> list[F.Column]:
+    """URL and typed movie fields of a parsed title page."""
+    return [
+        F.col("url"),
         clean_name("title_name").alias("name"),
         score_value("rating_text").alias("score"),
         year_value("year_text").alias("release_year"),
@@ -29,6 +27,13 @@ def title_records(fields: DataFrame) -> DataFrame:
             person_id_of_href(F.try_element_at("cast_hrefs", F.lit(k))).alias(f"actor_{k}_id")
             for k in (1, 2, 3)
         ],
+    ]
+
+
+def title_records(fields: DataFrame) -> DataFrame:
+    """Typed movie fields of each chosen title page, any year; keeps page_id, url, fetched_at."""
+    return fields.where(F.col("kind") == "title").select(
+        F.col("page_key").alias("movie_id"), "page_id", "fetched_at", *title_record_columns()
     )
 
 

@@ -3,25 +3,23 @@
 All jobs run with ``availableNow`` triggers against a checkpoint folder, so a
 stopped job resumes where it left off, and write through ``foreachBatch``
 with per-batch idempotent writes, so a replayed batch changes nothing.
-Keyed state (earliest fetch per page, latest rating per title, hourly
-counts) lives in Spark's state store; the state store provider is RocksDB
-when the session is built with :func:`cinecrawl.session.build_session`.
+Everything a job must remember lives in Spark's state store; a batch only writes what it changed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cinecrawl.functions.fields import score_value
-from cinecrawl.functions.urls import page_kind
+from cinecrawl.functions.urls import genre_label, page_kind, title_id_of_href
 from cinecrawl.operators import catalog as cat
-from cinecrawl.operators import listings, people, scores, titles
-from cinecrawl.operators.pages import choose_parsed, extract_page_fields, is_usable, split_quarantine, with_page_class
-from cinecrawl.schemas import CATALOG, MOVIE_COLUMNS, SCORE_SUM
+from cinecrawl.operators import people, titles
+from cinecrawl.operators.pages import extract_page_fields, is_usable, split_quarantine, with_page_class
+from cinecrawl.schemas import CATALOG, MOVIE_COLUMNS, SCORE, SCORE_SUM
 from cinecrawl.site import DEFAULT_SITE, Site
-from cinecrawl.streaming.changelog import ChangelogTable, run_available
+from cinecrawl.streaming.output import newest_rows, rocksdb_state, run_available, write_batches
+from cinecrawl.streaming.state import FACTS, OWN, ListedTitle, RatedTitle, follow_titles, title_changes
 
 FETCH_ORDER = ("fetched_at", "page_id")
 
@@ -52,9 +50,9 @@ def stream_hourly_fetches(pages: DataFrame, location: str, lateness: str | None
     counts = rows.groupBy(F.window("fetched_at", "1 hour").alias("w"), "kind").agg(
         F.count(F.lit(1)).alias("fetches"), F.count_if("ok").alias("ok"), F.count_if(~F.col("ok")).alias("failed")
     ).select(F.col("w.start").alias("window_start"), "kind", "fetches", "ok", "failed")
-    table = ChangelogTable(spark, f"{location}/hourly", ["window_start", "kind"])
-    run_available(counts.writeStream.outputMode("update").foreachBatch(table.write_batch), f"{location}/checkpoint")
-    return table.current().select("window_start", "kind", "fetches", "ok", "failed")
+    write = write_batches(f"{location}/hourly")
+    run_available(counts.writeStream.outputMode("update").foreachBatch(write), f"{location}/checkpoint")
+    return newest_rows(spark, f"{location}/hourly", ["window_start", "kind"]).select("window_start", "kind", "fetches", "ok", "failed")
 
 
 def stream_dedupe_pages(pages: DataFrame, location: str, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -69,9 +67,9 @@ def stream_dedupe_pages(pages: DataFrame, location: str, site: Site = DEFAULT_SI
         F.min_by(F.struct("kind", "page_id", "fetched_at"), F.struct(*FETCH_ORDER)).alias("first"),
         F.count(F.lit(1)).alias("fetches"),
     )
-    table = ChangelogTable(spark, f"{location}/per_url", ["page_key", "url"])
-    run_available(per_url.writeStream.outputMode("update").foreachBatch(table.write_batch), f"{location}/checkpoint")
-    current = table.current()
+    write = write_batches(f"{location}/per_url")
+    run_available(per_url.writeStream.outputMode("update").foreachBatch(write), f"{location}/checkpoint")
+    current = newest_rows(spark, f"{location}/per_url", ["page_key", "url"])
     chosen = current.groupBy("page_key").agg(
         F.min_by(F.struct("first.kind", "first.page_id", "url", "first.fetched_at"),
                  F.struct("first.fetched_at", "first.page_id")).alias("c"),
@@ -98,203 +96,104 @@ def stream_latest_ratings(pages: DataFrame, location: str, site: Site = DEFAULT_
     latest = rated.groupBy("movie_id").agg(
         F.max_by(F.struct("score", "fetched_at"), F.struct(*FETCH_ORDER)).alias("l")
     ).select("movie_id", "l.score", F.col("l.fetched_at").alias("seen_at"))
-    table = ChangelogTable(spark, f"{location}/ratings", ["movie_id"])
-    run_available(latest.writeStream.outputMode("update").foreachBatch(table.write_batch), f"{location}/checkpoint")
-    return table.current().select("movie_id", "score", "seen_at")
+    write = write_batches(f"{location}/ratings")
+    run_available(latest.writeStream.outputMode("update").foreachBatch(write), f"{location}/checkpoint")
+    return newest_rows(spark, f"{location}/ratings", ["movie_id"]).select("movie_id", "score", "seen_at")
 
 
-def _chosen_fields_stream(pages: DataFrame, kinds, site: Site) -> DataFrame:
-    """Streaming aggregation: the extracted fields of the earliest usable fetch per page key."""
-    return choose_parsed(_parsed_usable(pages, kinds, site, earliest_only=True))
-
-
-LINKS_SCHEMA = "page_key string, links array<struct<movie_id:string,genre:string>>"
-GENRE_COUNTS_SCHEMA = "movie_id string, genre string, n bigint"
-CREDIT_COUNTS_SCHEMA = "role string, person_id string, n bigint"
-
-
-def _counted_update(table: ChangelogTable, deltas: DataFrame, keys, schema: str, batch_id: int) -> DataFrame:
-    """Add ``delta`` per key to a counted table as it stood before this batch; returns the changed rows.
-
-    A key whose count reaches 0 stays with ``n = 0``, which means absent.
-    """
-    summed = deltas.groupBy(*keys).agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
-    before = table.current(before=batch_id, schema=schema).select(*[F.col(k).alias(f"old_{k}") for k in keys], "n")
-    # A key may be NULL, such as the genre of a listing that names none.
-    same = [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys]
-    updated = summed.join(before, same, "left").select(
-        *keys, (F.coalesce("n", F.lit(0)) + F.col("delta")).cast("bigint").alias("n")
-    )
-    table.write_batch(updated, batch_id)
-    return table.written(batch_id)
-
-
-def _listing_link_sets(listing_fields: DataFrame, site: Site) -> DataFrame:
-    """``(page_key, links)``: the distinct (title, genre) links of each listing page, empty when none."""
-    links = listings.listing_links(listing_fields, site).join(
-        listing_fields.select(F.col("page_id").alias("listing_page_id"), "page_key"), "listing_page_id"
-    )
-    sets = links.groupBy("page_key").agg(F.collect_set(F.struct("movie_id", "genre")).alias("links"))
-    empty = F.array().cast("array<struct<movie_id:string,genre:string>>")
-    return listing_fields.select("page_key").join(sets, "page_key", "left").select(
-        "page_key", F.coalesce("links", empty).alias("links")
-    )
-
-
-def _signed_links(link_sets: DataFrame, sign: int) -> DataFrame:
-    return link_sets.select(F.explode("links").alias("l")).select(
-        "l.movie_id", "l.genre", F.lit(sign).cast("bigint").alias("delta")
+def _stated(fields: DataFrame, own: F.Column, others: F.Column) -> DataFrame:
+    """What each parsed fetch states about titles: ``own`` by a title page, ``others`` by any other page."""
+    about_itself = F.array(F.struct(F.col("page_key").alias("movie_id"), F.lit(OWN).alias("part"), own.alias("value")))
+    return fields.select(
+        "page_key", "page_id", F.unix_micros("fetched_at").alias("fetched"),
+        F.when(F.col("kind") == "title", about_itself.cast(FACTS)).otherwise(others.cast(FACTS)).alias("facts"),
     )
 
 
-def _signed_credits(catalog_rows: DataFrame, sign: int) -> DataFrame:
-    return titles.movie_credits(catalog_rows).select("role", "person_id", F.lit(sign).cast("bigint").alias("delta"))
+def _about(movie_ids: F.Column, part: F.Column) -> F.Column:
+    """The same fact about each distinct title of a list."""
+    known = F.array_distinct(F.filter(movie_ids, lambda m: m.isNotNull()))
+    return F.transform(known, lambda m: F.struct(m.alias("movie_id"), part.alias("part"), F.lit(None).cast("string").alias("value")))
 
 
 def catalog_stream_ingest(pages: DataFrame, location: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Grow the movie catalog as pages arrive, in any order, surviving restarts.
 
-    Keyed tables under ``location`` hold, per micro-batch, only what changed:
-    the chosen fields per page, each listing page's (title, genre) links, the
-    typed record per title, how many listing pages link each (title, genre),
-    the catalog row per title (or its removal) and, for person stubs, how many
-    catalog movies credit each (role, person). A batch reads those tables as
-    they stood before it, applies +1 / -1 for replaced listing links and
-    catalog credits, and recomputes catalog rows only for the titles whose page
-    or genres changed. Title pages that arrive before their listing wait as
-    title records until a link makes them catalog rows. Stubs are written
-    before the movies that credit them. Every read of "before" state excludes
-    the batch's own folders, so a replayed batch writes the same rows again.
-    A stub is present while its count is above 0.
+    Each title's state holds its record and the genres it is listed under. A title page
+    that arrives before its listing waits there. Per batch, titles whose record or genres
+    changed are written, after stubs of the people they credit.
     """
     spark = pages.sparkSession
-    chosen = _chosen_fields_stream(pages, ("title", "listing"), site)
-    pages_table = ChangelogTable(spark, f"{location}/chosen_pages", ["page_key"])
-    links_table = ChangelogTable(spark, f"{location}/listing_links", ["page_key"])
-    genre_table = ChangelogTable(spark, f"{location}/genre_counts", ["movie_id", "genre"])
-    titles_table = ChangelogTable(spark, f"{location}/titles", ["movie_id"])
-    catalog_table = ChangelogTable(spark, f"{location}/movies", ["movie_id"])
-    stubs_table = ChangelogTable(spark, f"{location}/person_stubs", ["role", "person_id"])
-    catalog_schema = T.StructType(CATALOG.fields + [T.StructField("deleted", T.BooleanType())])
+    fields = _parsed_usable(pages, ("title", "listing"), site, earliest_only=True)
+    record = titles.title_record_columns()
+    links = _about(F.transform("title_hrefs", lambda h: title_id_of_href(h)), F.to_json(F.array(genre_label("url"))))
+    changes = title_changes(_stated(fields, F.to_json(F.struct(*record)), links))
+    listed = follow_titles(changes, ListedTitle())
 
     def write(batch: DataFrame, batch_id: int):
-        pages_table.write_batch(batch, batch_id)
-        changed = pages_table.written(batch_id)
-
-        listing_fields = changed.where(F.col("kind") == "listing")
-        new_links = _listing_link_sets(listing_fields, site)
-        old_links = links_table.current(before=batch_id, schema=LINKS_SCHEMA).join(
-            listing_fields.select("page_key"), "page_key", "left_semi"
-        )
-        links_table.write_batch(new_links, batch_id)
-        link_deltas = _signed_links(links_table.written(batch_id), 1).unionByName(_signed_links(old_links, -1))
-        changed_genres = _counted_update(genre_table, link_deltas, ["movie_id", "genre"], GENRE_COUNTS_SCHEMA, batch_id)
-
-        titles_table.write_batch(titles.title_records(changed).drop("page_id", "fetched_at"), batch_id)
-        affected = titles_table.written(batch_id).select("movie_id").unionByName(
-            changed_genres.select("movie_id")
-        ).distinct()
-
-        genres = genre_table.current().join(affected, "movie_id", "left_semi").where(F.col("n") > 0).groupBy(
-            "movie_id"
-        ).agg(F.sort_array(F.collect_list("genre")).alias("genres"))
-        records = titles_table.current().join(affected, "movie_id", "left_semi")
-        rows = titles.movies_in_years(records, cat.CATALOG_FIRST_YEAR, cat.CATALOG_LAST_YEAR).join(
-            genres, "movie_id", "inner"
-        ).select(*MOVIE_COLUMNS)
-        old_rows = catalog_table.current(before=batch_id, schema=catalog_schema).join(
-            affected, "movie_id", "left_semi"
-        ).where(~F.col("deleted"))
-
-        credit_deltas = _signed_credits(rows, 1).unionByName(_signed_credits(old_rows, -1))
-        _counted_update(stubs_table, credit_deltas, ["role", "person_id"], CREDIT_COUNTS_SCHEMA, batch_id)
-
-        removed = affected.join(rows.select("movie_id"), "movie_id", "left_anti").select(
-            "movie_id", *[F.lit(None).cast(f.dataType).alias(f.name)
-                          for f in catalog_schema.fields if f.name not in ("movie_id", "deleted")],
-            F.lit(True).alias("deleted"),
-        )
-        catalog_table.write_batch(rows.withColumn("deleted", F.lit(False)).unionByName(removed), batch_id)
-
-    run_available(chosen.writeStream.outputMode("update").foreachBatch(write), f"{location}/checkpoint")
-    return catalog_table.current().where(~F.col("deleted")).select(*MOVIE_COLUMNS)
+        rows = _catalog_rows(batch).persist()
+        stubs = titles.movie_credits(rows.where("listed")).select("role", "person_id").distinct()
+        write_batches(f"{location}/person_stubs")(stubs, batch_id)
+        write_batches(f"{location}/movies")(rows, batch_id)
+        rows.unpersist()
+
+    with rocksdb_state(spark):
+        run_available(listed.writeStream.outputMode("append").foreachBatch(write), f"{location}/checkpoint")
+    return _current_catalog(spark, location)
+
+
+def _catalog_rows(listed: DataFrame) -> DataFrame:
+    """Typed catalog rows of changed titles; ``listed`` is false for those not in the catalog (any more)."""
+    fields = [f for f in CATALOG.fields if f.name not in ("movie_id", "genres")]
+    record = F.from_json("record", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields))
+    rows = listed.select("movie_id", "genres", "listed", record.alias("r")).select("movie_id", "genres", "listed", "r.*")
+    in_years = F.col("release_year").between(cat.CATALOG_FIRST_YEAR, cat.CATALOG_LAST_YEAR)
+    return rows.select(*MOVIE_COLUMNS, (F.col("listed") & F.coalesce(in_years, F.lit(False))).alias("listed"))
+
+
+def _current_catalog(spark: SparkSession, location: str) -> DataFrame:
+    return newest_rows(spark, f"{location}/movies", ["movie_id"]).where("listed").select(*MOVIE_COLUMNS)
 
 
 def catalog_stream_stubs(spark: SparkSession, location: str) -> DataFrame:
     """The person stubs of a catalog stream's current catalog: one per credited (role, person)."""
-    counts = ChangelogTable(spark, f"{location}/person_stubs", ["role", "person_id"]).current()
-    return counts.where(F.col("n") > 0).select(
+    credited = titles.movie_credits(_current_catalog(spark, location)).select("role", "person_id")
+    stubs = spark.read.parquet(f"{location}/person_stubs").select("role", "person_id").distinct()
+    return stubs.join(credited, ["role", "person_id"], "left_semi").select(
         "role", "person_id", F.lit("").alias("name"),
         F.lit(None).cast("bigint").alias("movie_num"), F.lit(None).cast("double").alias("avg_score"),
     )
 
 
-def _person_filmographies(person_fields: DataFrame) -> DataFrame:
-    """``(role, person_id, titles)`` for both roles of each person page; ``titles`` holds each title
-    once at its first position and is empty when the page lists none for that role."""
-    firsts = people.filmography(person_fields).groupBy("role", "person_id", "movie_id").agg(
-        F.min("pos").alias("pos")
-    )
-    lists = firsts.groupBy("role", "person_id").agg(F.collect_list(F.struct("pos", "movie_id")).alias("titles"))
-    roles = person_fields.select(
-        F.col("page_key").alias("person_id"), F.explode(F.array(*[F.lit(r) for r in people.ROLES])).alias("role")
-    )
-    empty = F.array().cast("array<struct<pos:int,movie_id:string>>")
-    return roles.join(lists, ["role", "person_id"], "left").select(
-        "role", "person_id", F.coalesce("titles", empty).alias("titles")
-    )
-
-
 def score_stream_update(pages: DataFrame, stored_movies: DataFrame, location: str,
                         site: Site = DEFAULT_SITE) -> DataFrame:
     """Keep every person's mean rating current as person and title pages arrive.
 
-    Each (role, person, title) counts once however often its rating arrives,
-    and a later-arriving earlier fetch of a page replaces the chosen one. Each
-    micro-batch updates three keyed tables (filmographies per person and
-    role, ratings per title, scores per person and role) and recomputes scores
-    only for the people it affects: those whose page changed and those whose
-    filmography lists a title whose page changed. A filmography that became
-    empty removes the person's score.
+    Each title's state holds its rating and the people whose pages list it. A change to
+    either is written as a change to those people's counts and sums, which add up to the
+    scores. A (role, person, title) counts once however often its rating arrives, a
+    later-arriving earlier fetch of a page replaces the chosen one, and an emptied
+    filmography removes the score. ``stored_movies`` is read when the stream first starts.
     """
     spark = pages.sparkSession
-    chosen = _chosen_fields_stream(pages, ("title", "person"), site)
-    pages_table = ChangelogTable(spark, f"{location}/chosen_pages", ["page_key"])
-    films_table = ChangelogTable(spark, f"{location}/filmographies", ["role", "person_id"])
-    ratings_table = ChangelogTable(spark, f"{location}/ratings", ["movie_id"])
-    scores_table = ChangelogTable(spark, f"{location}/scores", ["role", "person_id"])
-
-    def write(batch: DataFrame, batch_id: int):
-        pages_table.write_batch(batch, batch_id)
-        changed = spark.read.parquet(f"{pages_table.path}/batch_id={batch_id}")
-        films_table.write_batch(_person_filmographies(changed.where(F.col("kind") == "person")), batch_id)
-        ratings_table.write_batch(titles.title_ratings(changed), batch_id)
-        changed_films = spark.read.parquet(f"{films_table.path}/batch_id={batch_id}")
-        changed_titles = spark.read.parquet(f"{ratings_table.path}/batch_id={batch_id}").select("movie_id")
-
-        films_now = films_table.current()
-        listing_changed = films_now.select("role", "person_id", F.explode("titles.movie_id").alias("movie_id")).join(
-            changed_titles, "movie_id", "left_semi"
-        ).select("role", "person_id")
-        affected = changed_films.select("role", "person_id").unionByName(listing_changed).distinct()
-        affected_films = films_now.join(affected, ["role", "person_id"], "left_semi")
-        entries = affected_films.select("role", "person_id", F.explode("titles").alias("t")).select(
-            "role", "person_id", "t.pos", "t.movie_id"
-        )
-        wanted = entries.select("movie_id").distinct()
-        ratings_now = ratings_table.current().join(wanted, "movie_id", "left_semi")
-        stored_now = stored_movies.join(wanted.withColumnRenamed("movie_id", "id"), "id", "left_semi")
-        fresh = scores.person_scores(scores.resolve_scores(entries, stored_now, ratings_now)).withColumn(
-            "deleted", F.lit(False)
-        )
-        removed = affected_films.where(F.size("titles") == 0).select(
-            "role", "person_id", F.lit(None).cast("bigint").alias("movie_num"),
-            F.lit(None).cast(SCORE_SUM).alias("score_sum"), F.lit(None).cast("double").alias("avg_score"),
-            F.lit(True).alias("deleted"),
-        )
-        scores_table.write_batch(fresh.unionByName(removed), batch_id)
-
-    run_available(chosen.writeStream.outputMode("update").foreachBatch(write), f"{location}/checkpoint")
-    return scores_table.current().where(~F.col("deleted")).select(
-        "role", "person_id", "movie_num", "score_sum", "avg_score"
+    fields = _parsed_usable(pages, ("title", "person"), site, earliest_only=True)
+    films = F.concat(*[
+        _about(listed, F.concat(F.lit(f"{role}:"), F.col("page_key"))) for role, listed in people.listed_titles().items()
+    ])
+    changes = title_changes(_stated(fields, score_value("rating_text").cast("string"), films))
+    stored = stored_movies.where(F.col("score") != -1).groupBy(F.col("id").alias("movie_id")).agg(
+        F.max(F.col("score").cast(SCORE)).cast("string").alias("score")
+    )
+    counted = follow_titles(changes, RatedTitle(), stored)
+    sums = [F.sum(c).alias(c) for c in ("listed", "rated", "tenths")]
+    write = write_batches(f"{location}/score_changes", lambda batch: batch.groupBy("person").agg(*sums))
+    with rocksdb_state(spark):
+        run_available(counted.writeStream.outputMode("append").foreachBatch(write), f"{location}/checkpoint")
+
+    total = spark.read.parquet(f"{location}/score_changes").groupBy("person").agg(*sums).where("listed > 0")
+    score_sum = (F.col("tenths") / F.lit(10).cast("decimal(2,0)")).cast(SCORE_SUM)
+    return total.select(
+        F.substring_index("person", ":", 1).alias("role"), F.substring_index("person", ":", -1).alias("person_id"),
+        F.col("rated").alias("movie_num"), score_sum.alias("score_sum"),
+        F.when(F.col("rated") > 0, score_sum.cast("double") / F.col("rated")).alias("avg_score"),
     )

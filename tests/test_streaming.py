@@ -19,6 +19,7 @@ from cinecrawl.plans import jobs
 from cinecrawl.plans.inputs import CrawlInputs
 from cinecrawl.sources import tables
 from cinecrawl.streaming import jobs as stream_jobs
+from cinecrawl.streaming.output import STATE_PROVIDER, newest_rows, write_batches
 from cinecrawl.streaming.source import read_pages_stream
 from tests.compare import _norm
 
@@ -114,36 +115,13 @@ def test_batch_catalog_job_returns_the_written_catalog(spark, small_dir):
     assert rows_of(movies, want.columns) == rows_of(want)
 
 
-def test_changelog_compaction_keeps_newest_rows(spark, tmp_path):
-    from cinecrawl.streaming.changelog import ChangelogTable
-
-    table = ChangelogTable(spark, str(tmp_path / "table"), ["k"], compact_every=2)
-    want = {}
-    for batch_id in range(7):
-        rows = [(f"k{(batch_id + i) % 5}", batch_id * 10 + i) for i in range(3)]
-        for k, v in rows:
-            want[k] = v
-        table.write_batch(spark.createDataFrame(rows, "k string, v int"), batch_id)
-        assert {r.k: r.v for r in table.current().collect()} == want
-    assert list((tmp_path / "table" / "compacted").glob("upto=6.*"))
-
-
-def test_replaying_any_batch_changes_nothing(spark, tmp_path):
-    from cinecrawl.streaming.changelog import ChangelogTable
-    from cinecrawl.streaming.jobs import _counted_update
-
-    table = ChangelogTable(spark, str(tmp_path / "table"), ["movie_id", "genre"], compact_every=2)
-    schema = "movie_id string, genre string, n bigint"
-    want = {}
-    for batch_id in range(5):
-        # One title under a genre and under a listing that names none.
-        rows = [("t1", None, 1 if batch_id < 3 else -1), ("t1", "Drama", 1), (f"t{batch_id}", "Crime", 1)]
-        for movie_id, genre, delta in rows:
-            want[movie_id, genre] = want.get((movie_id, genre), 0) + delta
-        deltas = spark.createDataFrame(rows, "movie_id string, genre string, delta int")
+def test_replayed_batch_writes_the_same_rows(spark, tmp_path):
+    location = str(tmp_path / "table")
+    write = write_batches(location)
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2), (None, 3)]]):
         for _ in range(2):
-            _counted_update(table, deltas, ["movie_id", "genre"], schema, batch_id)
-            assert {(r.movie_id, r.genre): r.n for r in table.current().collect()} == want
+            write(spark.createDataFrame(rows, "k string, v int"), batch_id)
+    assert {r.k: r.v for r in newest_rows(spark, location, ["k"]).collect()} == {"a": 2, "b": 1, None: 3}
 
 
 def test_score_stream_follows_replaced_pages(spark, tmp_path):
@@ -183,7 +161,11 @@ def test_score_stream_follows_replaced_pages(spark, tmp_path):
     assert results[2] == {("actor", "nm0000001"): (2, 10.0)}
 
 
-def test_stream_scores_equal_batch_over_many_batches(spark, small_dir, tmp_path):
+def test_stream_scores_equal_batch_over_many_batches(spark, small_dir, tmp_path, request):
+    # A session that was not set up for it still gets the state store that the stream needs.
+    before = spark.conf.get(STATE_PROVIDER)
+    request.addfinalizer(lambda: spark.conf.set(STATE_PROVIDER, before))
+    spark.conf.unset(STATE_PROVIDER)
     table = pq.read_table(os.path.join(small_dir, "crawl_pages.parquet"))
     folder = tmp_path / "pages"
     folder.mkdir()
@@ -256,32 +238,6 @@ def test_stream_catalog_equals_batch_over_many_batches(spark, small_dir, tmp_pat
     assert rows_of(got, want.columns) == rows_of(want)
 
 
-def test_streams_with_frequent_compaction_equal_batch(spark, small_dir, tmp_path, monkeypatch):
-    from cinecrawl.streaming.changelog import ChangelogTable
-
-    monkeypatch.setattr(ChangelogTable.__init__, "__defaults__", (2,))
-    table = pq.read_table(os.path.join(small_dir, "crawl_pages.parquet"))
-    folder = tmp_path / "pages"
-    folder.mkdir()
-    step = table.num_rows // 5 + 1
-    for i in range(5):
-        pq.write_table(table.slice(i * step, step), folder / f"crawl_pages_{i}.parquet")
-
-    got = stream_jobs.catalog_stream_ingest(
-        read_pages_stream(spark, str(folder), max_files_per_trigger=1), str(tmp_path / "catalog")
-    )
-    want = CrawlInputs(spark, small_dir, kinds=("title", "listing")).catalog
-    assert rows_of(got, want.columns) == rows_of(want)
-    assert (tmp_path / "catalog" / "movies" / "compacted").exists()
-
-    stored = tables.read_stored_movies(spark, small_dir)
-    got = stream_jobs.score_stream_update(
-        read_pages_stream(spark, str(folder), max_files_per_trigger=1), stored, str(tmp_path / "scores")
-    )
-    want = scores.person_scores(CrawlInputs(spark, small_dir, kinds=("title", "person")).resolved)
-    assert rows_of(got, want.columns) == rows_of(want)
-
-
 def test_hourly_counts_with_a_watermark_drop_rows_behind_it(spark, tmp_path):
     from cinecrawl.schemas import CRAWL_PAGES
     from tests.pages import BASE, at
