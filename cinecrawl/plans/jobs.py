@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecrawl.operators import catalog as cat
-from cinecrawl.operators import expected, graph, history, listings, pages, people, reports, scores, titles
+from cinecrawl.operators import expected, graph, history, listings, pages, people, recovery, reports, scores, titles
 from cinecrawl.plans.inputs import CrawlInputs
 from cinecrawl.schemas import STORED_PEOPLE
 from cinecrawl.session import fresh_dir, materialize
@@ -314,6 +314,24 @@ def movie_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.movie_features(crawl.catalog, _merged_people(crawl))
 
 
+def recover_title_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title records read without fixed selectors, from where stored titles show their values.
+
+    The report on where each field stands in each layout is written beside the records.
+    """
+    crawl = CrawlInputs(spark, base_dir)
+    records, report = recovery.recover_titles(crawl.pages, crawl.stored_movies)
+    folder = fresh_dir(spark, "recovered_titles")
+    sinks.write_snapshot(report, f"{folder}/layouts")
+    return sinks.write_snapshot(records, f"{folder}/titles")
+
+
+def title_layouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each field of a title stands in each page layout, and how often it matches the stored movies."""
+    crawl = CrawlInputs(spark, base_dir)
+    return recovery.recover_titles(crawl.pages, crawl.stored_movies)[1]
+
+
 def expected_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rating to expect of each catalog movie from its features and people, beside the one it has."""
     return expected.expected_ratings(CrawlInputs(spark, base_dir).catalog)
