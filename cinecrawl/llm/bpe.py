@@ -9,8 +9,9 @@ text. A merge ``u v -> w`` adds one gadget:
 * an arc w bridges it. It can be taken wherever u could, and leads to a state that
   starts with the exits the state after v had at that moment.
 
-A word has one accepted path. It is found from left to right: for every position
-there is one token that ends there and may follow the path up to its start.
+A word has one accepted path. It is found from left to right: a second automaton, over
+letters, names the tokens that end at each position, and one of them may follow the path
+up to its start.
 Whether an arc leaves a state is looked up in a transition table; rows of that table
 fill as words need them, since a table of all pairs of tokens would hold billions of
 cells. Decoding emits the labels of the arcs.
@@ -23,6 +24,7 @@ import unicodedata
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -34,6 +36,8 @@ from cinecrawl.llm.common import batch_slices
 SPACE = r"\t-\r \x85\p{Z}"
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 CACHED_WORDS = 50_000
+# Closes a word in the letter automaton; no byte is written as this character.
+END = "\n"
 
 
 def byte_letters() -> list[str]:
@@ -50,9 +54,12 @@ class MergeAutomaton:
     """The automaton of a list of merges over ``vocabulary`` (token text to id)."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str):
-        self.ids = vocabulary
         self.word_end = word_end
-        self.longest = max(map(len, vocabulary), default=1)
+        self.matcher = ahocorasick.Automaton()
+        for label, number in vocabulary.items():
+            letters = label.removesuffix(word_end) + END if word_end and label.endswith(word_end) else label
+            self.matcher.add_word(letters, (number, len(letters)))
+        self.matcher.make_automaton()
         self.labels = {number: label for label, number in vocabulary.items()}
         self.closed: dict[tuple[int, int], int] = {}
         self.bridges: dict[int, tuple[int, int, int]] = {}
@@ -88,25 +95,24 @@ class MergeAutomaton:
 
     def encode_word(self, letters: str) -> list[int]:
         """Token ids of one word, given in the vocabulary's byte letters."""
-        size, ids, table = len(letters), self.ids, self.table
+        size, table = len(letters), self.table
+        closed = letters + END if self.word_end else letters
         tokens, starts = [0] * (size + 1), [0] * (size + 1)  # the token that ends at each position, and its start
-        for end in range(1, size + 1):
-            tail = self.word_end if end == size else ""
-            # A token mostly grows out of the one before it or starts after that, so look there first.
-            likely, lowest = starts[end - 1], max(0, end - self.longest)
-            for start in chain(range(likely, end), range(likely - 1, lowest - 1, -1)):
-                token = ids.get(letters[start:end] + tail)
-                if token is None:
+        found = 0
+        # The tokens that end at each position, in order; one of them may follow the path up to its start.
+        for last, (token, length) in self.matcher.iter(closed):
+            end = last + 1 if last < size else size
+            if end == found or (end == size and last + 1 < len(closed)):
+                continue
+            start = last + 1 - length
+            if start:
+                cell = tokens[start] << 20 | token
+                follows = table.get(cell)
+                if follows is None:
+                    follows = table[cell] = self._derive(tokens[start], token)
+                if not follows:
                     continue
-                if start:
-                    cell = tokens[start] << 20 | token
-                    follows = table.get(cell)
-                    if follows is None:
-                        follows = table[cell] = self._derive(tokens[start], token)
-                    if not follows:
-                        continue
-                tokens[end], starts[end] = token, start
-                break
+            tokens[end], starts[end], found = token, start, end
         path, at = [], size
         while at > 0:
             path.append(tokens[at])
@@ -134,7 +140,8 @@ class Tokenizer:
     def _word(self, word: str) -> tuple[tuple[int, ...], str]:
         found = self.older.get(word)
         if found is None:
-            letters = "".join([self.letters[b] for b in word.encode("utf-8", "replace")])
+            plain = word.isascii() and word.isprintable()  # such characters stand for themselves
+            letters = word if plain else "".join([self.letters[b] for b in word.encode("utf-8", "replace")])
             ids = tuple(self.automaton.encode_word(letters))
             found = ids, self.decode(ids)
         if len(self.words) >= CACHED_WORDS:

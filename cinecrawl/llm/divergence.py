@@ -29,7 +29,7 @@ from cinecrawl.llm.common import stored
 
 WHOLE = 1_000_000_000
 MOST_COUNTED = 300_000  # words that a task counts before it hands them on
-BLOCK_ENTRIES = 1_000_000
+BLOCK_ENTRIES = 100_000
 CELLS = 1 << 20
 
 # Letters are A-Z, lowered, and every byte of a character beyond ASCII; all else parts words.

@@ -1,25 +1,25 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Every source gets a target number of words from its weight. Its documents queue
-in a fixed shuffled order and each gets a virtual finish time: the words queued so
-far in its source, divided by the source's target. All sources' queues are then
-merged in order of finish time and cut where the total budget is spent, so at any
-point of the merged order the sources stand in the ratio of their targets.
-
-A source whose target exceeds its size queues again, up to ``max_repeats`` times.
-The merged order is cut without moving every document: words are counted in ranges of
-finish time, ever finer around the point where the budget runs out.
+in a fixed shuffled order, by a hash of their id, and each gets a virtual finish time:
+the words queued so far in its source, divided by the source's target. All sources'
+queues are then merged in order of finish time and cut where the total budget is spent,
+so at any point of the merged order the sources stand in the ratio of their targets.
+
+The targets add up to the budget, so it is spent at finish time 1. There every source
+has queued as a whole some number of times, and once more up to one hash value. That
+value is found by counting words in ranges of the hash, ever finer around it. No
+document has to be moved or sorted for it, and the mix is a filter on the documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinecrawl.llm.common import stored, word_count
 
-ROWS_PER_SLICE = 100_000
-TIME_RANGES = 4096
+HASH_BITS, RANGE_BITS = 36, 12
 
 
 def cycling_weights(sources: DataFrame, weights=(1, 2, 3)) -> DataFrame:
@@ -55,94 +55,90 @@ def source_targets(totals: DataFrame, max_repeats: int) -> DataFrame:
     return totals.withColumn("target", F.least(cap, F.col("weight") * F.lit(level)))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeats: int = 3, seed: int = 11) -> DataFrame:
-    """How often the mix takes each document of ``docs`` (``doc_id``, ``source``, ``text``).
+def _place(doc_id: Column, seed: int) -> Column:
+    """A document's place in its source's shuffled queue."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 64 - HASH_BITS)
 
-    Returns one row per input row: ``doc_id, source, size`` (words), ``source_size,
-    target`` (its source's), ``copies`` and ``taken`` (words taken, repeats counted).
-    ``weights`` is ``(source, weight)``; sources it leaves out get nothing, and by
-    default sources weigh 1, 2, 3 in turn. A NULL source is a source like any other.
-    Documents without words are never taken. Other columns are ignored, and a
-    second run takes the same documents.
+
+def _queue_cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(source, turns, cut)``: full turns of each source's queue, and the place before which one more is taken.
+
+    The document on the cut is in if at least half of it is, so it is as often in as out.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows"))
+    turns = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
+    cuts = stored(targets.withColumn("turns", turns).select(
+        "source", "turns", (F.col("target") - F.col("turns") * F.col("source_size")).alias("left"),
+        F.lit(0).cast("long").alias("cut"),
+    ), "mix-cuts")
+    for bits in range(HASH_BITS - RANGE_BITS, -1, -RANGE_BITS):
+        inside = F.shiftrightunsigned("place", bits + RANGE_BITS) == F.shiftrightunsigned("cut", bits + RANGE_BITS)
+        own = cuts.select(F.col("source").alias("cut_source"), "cut", "left")
+        words = sizes.join(own, F.col("source").eqNullSafe(F.col("cut_source"))).where(inside).groupBy(
+            "source", "left", F.shiftrightunsigned("place", bits).alias("part")
+        ).agg(F.sum("size").alias("words"))
+        queue = Window.partitionBy("source").orderBy("part")
+        before = F.sum("words").over(queue) - F.col("words")
+        # Ranges that are taken as a whole; in the last pass a range is one place.
+        whole = F.col("before") + (F.col("words") / 2 if bits == 0 else F.col("words")) <= F.col("left")
+        taken = words.withColumn("before", before).withColumn("whole", whole).groupBy("source").agg(
+            F.coalesce(F.min(F.when(~F.col("whole"), F.col("part"))), F.max("part") + 1).alias("next"),
+            F.sum(F.when(F.col("whole"), F.col("words"))).alias("taken"),
+        ).withColumnRenamed("source", "taken_source")
+        start = F.shiftrightunsigned("cut", bits)
+        cuts = stored(cuts.join(taken, F.col("source").eqNullSafe(F.col("taken_source")), "left").select(
+            "source", "turns", (F.col("left") - F.coalesce("taken", F.lit(0))).alias("left"),
+            F.shiftleft(F.coalesce("next", start), bits).alias("cut"),
+        ), "mix-cuts")
+    return cuts.select("source", "turns", "cut")
+
+
+def _copies(size: Column, place: Column) -> Column:
+    """How often a document is taken, beside its source's ``turns`` and ``cut``."""
+    return F.when(size > 0, F.col("turns") + (place < F.col("cut")).cast("int")).otherwise(0)
+
+
+def _mix(docs: DataFrame, weights: DataFrame | None, max_repeats: int, seed: int):
+    """``(sizes, targets, cuts)``: words and place of each document, and what each source gets."""
+    sizes = stored(docs.select(
+        "doc_id", "source", word_count(F.col("text")).alias("size"), _place(F.col("doc_id"), seed).alias("place")
+    ), "mix-sizes")
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = cycling_weights(totals) if weights is None else weights
     named = weights.select(F.col("source").alias("weight_source"), F.col("weight").cast("double").alias("weight"))
     totals = stored(
         totals.join(named, F.col("source").eqNullSafe(F.col("weight_source")), "left")
-        .select("source", "source_size", "rows", F.coalesce("weight", F.lit(0.0)).alias("weight")),
+        .select("source", "source_size", F.coalesce("weight", F.lit(0.0)).alias("weight")),
         "mix-sources",
     )
-    targets = source_targets(totals, max_repeats).select(
-        F.col("source").alias("target_source"), "source_size", "target"
-    )
-    slices = (totals.agg(F.max("rows")).first()[0] or 0) // ROWS_PER_SLICE + 1
-
-    # Words queued before and with each document: a running sum inside each slice of
-    # a source, on top of the words in the source's earlier slices.
-    order = F.xxhash64("doc_id", F.lit(seed))
-    sliced = sizes.withColumn("order", order).withColumn("slice", F.pmod("order", F.lit(slices)))
-    before = sliced.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")).select(
-        F.col("source").alias("slice_source"), F.col("slice").alias("slice_no"),
-        (F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice")) - F.col("slice_size")).alias("before"),
-    )
-    in_slice = Window.partitionBy("source", "slice").orderBy("order", "doc_id", "size").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    queued = sliced.withColumn("so_far", F.sum("size").over(in_slice)).join(
-        before, F.col("source").eqNullSafe(F.col("slice_source")) & (F.col("slice") == F.col("slice_no"))
-    ).join(targets, F.col("source").eqNullSafe(F.col("target_source")))
-    # Measured at the middle of the document, so that the one on the cut is as often in as out.
-    middle = F.col("before") + F.col("so_far") - F.col("size") / 2
-    queued = stored(
-        queued.select("doc_id", "source", "size", "source_size", "target", middle.alias("middle")), "mix-queue"
-    )
-
-    turns = F.transform(
-        F.sequence(F.lit(0), F.lit(max_repeats - 1)),
-        lambda turn: (turn * F.col("source_size") + F.col("middle")) / F.col("target"),
-    )
-    playable = (F.col("size") > 0) & (F.col("target") > 0)
-    cut = _time_at_budget(queued.where(playable).select("size", F.explode(turns).alias("finish")), sizes)
-    copies = F.when(playable, F.size(F.filter(turns, lambda finish: finish <= F.lit(cut)))).otherwise(0)
-    return queued.withColumn("copies", copies).select(
-        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
-    )
+    targets = source_targets(totals, max_repeats)
+    return sizes, targets, _queue_cuts(sizes, targets)
 
 
-def _time_at_budget(queue: DataFrame, sizes: DataFrame) -> float:
-    """The finish time at which the merged queue has used as many words as there are.
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeats: int = 3, seed: int = 11) -> DataFrame:
+    """How often the mix takes each document of ``docs`` (``doc_id``, ``source``, ``text``).
 
-    Each pass counts words in equal ranges of finish time and goes on inside the range
-    where the budget runs out, until documents in one range are as good as tied.
+    Returns one row per input row: ``doc_id, source, size`` (words), ``source_size,
+    target`` (its source's), ``copies`` and ``taken`` (words taken, repeats counted).
+    ``weights`` is ``(source, weight)``; sources it leaves out get nothing, and by
+    default sources weigh 1, 2, 3 in turn. A NULL source is a source like any other.
+    Documents without words are never taken. Rows that share a ``doc_id`` and source are
+    taken equally often. Other columns are ignored, and a second run takes the same documents.
     """
-    budget = sizes.agg(F.sum("size")).first()[0] or 0
-    low, width, spent = 0.0, 2.0, 0
-    for _ in range(3):
-        step = width / TIME_RANGES
-        place = F.floor((F.col("finish") - F.lit(low)) / F.lit(step))
-        inside = queue.where((place >= 0) & (place < TIME_RANGES))
-        counts = inside.groupBy(place.alias("place")).agg(F.sum("size").alias("words")).orderBy("place").collect()
-        if not counts:
-            break
-        for row in counts:
-            if spent + row["words"] >= budget or row is counts[-1]:
-                low, width = low + row["place"] * step, step
-                break
-            spent += row["words"]
-    return low + width
-
+    sizes, targets, cuts = _mix(docs, weights, max_repeats, seed)
+    own = targets.select(F.col("source").alias("own_source"), "source_size", "target").join(
+        cuts.withColumnRenamed("source", "cut_source"), F.col("own_source").eqNullSafe(F.col("cut_source"))
+    )
+    copies = _copies(F.col("size"), F.col("place"))
+    return sizes.join(own, F.col("source").eqNullSafe(F.col("own_source"))).select(
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken")
+    )
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: rows of ``docs``, all columns, each as often as the mix takes it.
 
-    Rows that share a ``doc_id`` are all repeated as often as the most taken of them.
-    """
-    copies = mix_sources(docs, **options).where(F.col("copies") > 0).groupBy("doc_id").agg(
-        F.max("copies").alias("mix_copies")
-    ).withColumnRenamed("doc_id", "mix_doc_id")
-    joined = docs.join(copies, docs["doc_id"] == copies["mix_doc_id"])
-    return joined.select(
-        *[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("mix_turn")
-    ).drop("mix_turn")
+def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, max_repeats: int = 3, seed: int = 11) -> DataFrame:
+    """The mix itself: rows of ``docs``, all columns, each as often as the mix takes it."""
+    _, _, cuts = _mix(docs, weights, max_repeats, seed)
+    own = cuts.select(F.struct("source", "turns", "cut").alias("mix_cut"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("mix_row"))
+    joined = rows.join(own, F.col("mix_row.source").eqNullSafe(F.col("mix_cut.source"))).select("mix_row", "mix_cut.*")
+    copies = _copies(word_count(F.col("mix_row.text")), _place(F.col("mix_row.doc_id"), seed))
+    return joined.select("mix_row", F.explode(F.array_repeat(F.lit(0), copies)).alias("turn")).select("mix_row.*")

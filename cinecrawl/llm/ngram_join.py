@@ -30,9 +30,6 @@ from cinecrawl.llm.common import batch_slices, stored
 from cinecrawl.llm.groups import LocalGroups, connected_groups
 
 BLOCK_NGRAMS = 4_000_000
-# The quarter of the hash space whose n-grams come first in the global order.
-FIRST_PART = np.uint64(1 << 62)
-BROADCAST_ROWS = 1_000_000
 
 AS_WRITTEN = np.arange(256, dtype=np.uint8)
 LOWERED = AS_WRITTEN.copy()
@@ -94,6 +91,11 @@ def prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes - (sizes * percent + 99) // 100 + 1
 
 
+def first_part(percent: int) -> np.uint64:
+    """The part of the hash space that comes first in the global order: about as much as the prefixes need."""
+    return np.uint64((100 - percent + 1) * (1 << 64) // 100)
+
+
 SETS = T.StructType([
     T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType()),
     T.StructField("first", T.LongType()), T.StructField("ngrams", T.ArrayType(T.LongType(), False)),
@@ -108,13 +110,15 @@ def _leading_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """
     schema = T.StructType([docs.select("doc_id").schema[0], *SETS])
 
+    leading = first_part(percent)
+
     def run(batches):
         for batch in batches:
             for part in batch_slices(batch, column=1, most_bytes=1 << 20):
                 rows = []
                 texts = part.column(1).cast(pa.large_binary()).fill_null(b"").to_pylist()
                 for grams in ngram_sets(texts, size):
-                    first = int(np.searchsorted(grams, FIRST_PART))
+                    first = int(np.searchsorted(grams, leading))
                     upto = max(first, int(prefix_length(np.int64(len(grams)), percent))) if len(grams) else 0
                     digest = hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
                     rows.append((len(grams), digest, first, grams[:upto].view(np.int64)))
@@ -297,11 +301,11 @@ def similar_documents(docs: DataFrame, ngram: int = 4, percent: int = 85) -> Dat
     sets = stored(_leading_sets(docs, ngram, percent), "ngram-sets")
     filled = sets.where(F.col("n_shingles") > 0)
     classes = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("class_id")), "ngram-classes")
-    chosen = filled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    # Joined in the same way at every size, so that what a small run moves tells what a large one will.
+    chosen = filled.join(classes.select(F.col("class_id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
     families = _families(chosen, percent)
     tasks = stored(_in_blocks(families, chosen.select("doc_id", "n_shingles"), percent), "ngram-tasks")
-    wanted = tasks if tasks.count() > BROADCAST_ROWS else F.broadcast(tasks)
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("id"))
+    texts = docs.select("doc_id", "text").join(tasks, F.col("doc_id") == F.col("id"))
     links = texts.select("doc_id", "text", "family", "low", "high", "block").groupBy(
         "family", "low", "high"
     ).applyInPandas(lambda frame: _link_block(frame, ngram, percent), "a long, b long")
