@@ -29,6 +29,12 @@ NONE = "none"
 LEAST_SHARE = 0.7
 # Standard notices of each family.
 NOTICES = {
+    "AGPL": (
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation.",
+        "Released under the AGPL, version 3 or later.",
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
@@ -46,6 +52,18 @@ NOTICES = {
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ),
+    "CC-BY-NC-ND": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-NC-SA": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-ND": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
     "CC-BY-NC": (
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
@@ -54,12 +72,32 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
+    "CC0": (
+        "Released under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related rights to this work under "
+        "the Creative Commons CC0 1.0 Universal dedication.",
+    ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation.",
         "Released under the GPL, version 2 or later.",
     ),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "LGPL": (
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation.",
+        "Released under the LGPL, version 3 or later.",
+    ),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Released under the Mozilla Public License 2.0.",
+    ),
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -71,6 +109,16 @@ NOTICES = {
         "Copyright, all rights reserved. No part of this work may be reproduced without permission.",
     ),
 }
+# Words that make another licence of a notice that is otherwise alike.
+TURNING_WORDS = (
+    "affero", "agpl", "lesser", "library", "lgpl", "mozilla", "mpl", "nc", "noncommercial", "nd", "noderivatives", "noderivs",
+    "sa", "sharealike", "cc0", "zero",
+)
+RELATED = ("AGPL", "CC", "GPL", "LGPL")
+# Says that a text is not under the licence it goes on to name.
+DENIAL = (
+    r"\b(?:not|never|no longer)(?: \w+){0,2} (?:available|covered|distributed|licensed|licenced|published|released|under)\b"
+)
 # Sentences that use the same words without licensing the text.
 OTHER_SENSES = (
     "He showed the officer his driving license.",
@@ -199,8 +247,10 @@ def fit_license_model(ngrams: list[list[str]], labels: list[int], families: tupl
         present[row, [place[gram] for gram in own if gram in place]] = 1
     truth = np.eye(len(families), dtype=np.float32)[labels]
     weights, bias = np.zeros((len(known), len(families)), dtype=np.float32), np.zeros(len(families), dtype=np.float32)
-    # Every family counts alike, however many examples it has.
-    share = (truth / np.maximum(truth.sum(axis=0), 1)).sum(axis=1, keepdims=True) / len(families)
+    # Every family counts alike, however many examples it has, and ordinary text as much as half of them.
+    counts = np.maximum(truth.sum(axis=0), 1)
+    counts[0] /= len(families) / 2
+    share = (truth / counts).sum(axis=1, keepdims=True) / len(families)
 
     def odds() -> np.ndarray:
         scores = present @ weights + bias
@@ -216,7 +266,7 @@ def fit_license_model(ngrams: list[list[str]], labels: list[int], families: tupl
 
 
 def learn_licenses(docs: DataFrame, sample: int = 300) -> LicenseModel:
-    """Fit on the notices above and on at most ``sample`` documents' first ordinary paragraphs.
+    """Fit on the notices above and on at most ``sample`` documents' first ordinary paragraphs, by a hash.
 
     The threshold is a little over half of the least probability given to a known notice.
     """
@@ -226,11 +276,12 @@ def learn_licenses(docs: DataFrame, sample: int = 300) -> LicenseModel:
     around = "The text of this page was written in spring."
     rows += [(f"{around} {notice}", label) for notice, label in rows]
     rows += [(sentence, 0) for sentence in (*OTHER_SENSES, around)]
-    ordinary = docs.select(F.get(F.split("text", "\n"), F.lit(0)).alias("paragraph")).where(
+    first = F.get(F.split("text", "\n"), F.lit(0))
+    ordinary = docs.select(first.alias("paragraph"), F.xxhash64("doc_id", first).alias("order")).where(
         ~mentions_license(F.col("paragraph")) & F.length("paragraph").between(1, 2000)
         & (F.greatest(*_notice_shares(paragraph_words(F.col("paragraph"))).values()) < LEAST_SHARE)
     )
-    rows += [(row["paragraph"], 0) for row in ordinary.limit(sample).collect()]
+    rows += [(row["paragraph"], 0) for row in ordinary.orderBy("order", "paragraph").limit(sample).collect()]
     train = docs.sparkSession.createDataFrame(rows, "paragraph string, label int").coalesce(1)
     found = train.select("label", word_ngrams(paragraph_words(F.col("paragraph"))).alias("ngrams")).collect()
     return fit_license_model([r["ngrams"] for r in found], [r["label"] for r in found], families)
@@ -273,13 +324,25 @@ def _shares_notice(family: Column, words: Column) -> Column:
     return shares
 
 
+def _is_turned(family: Column, words: Column) -> Column:
+    """Whether the paragraph has a word that makes another licence of this family's notices."""
+    turned = F.lit(False)
+    for name, notices in NOTICES.items():
+        if name.startswith(RELATED):
+            own = set(re.findall(r"\w+", " ".join(notices).lower()))
+            others = F.lit([word for word in TURNING_WORDS if word not in own])
+            turned = F.when(family == name, F.arrays_overlap(words, others)).otherwise(turned)
+    return turned
+
+
 def scan_licenses(docs: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """``doc_id, license, n_notices, score`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``license`` is the family of the surest notice in the whole text (the first by name
     among equals) and ``score`` its probability; both are NULL where there is none. A
     notice of no known family is ``unknown``: it is likelier a notice than not, but
-    matches no family well enough. Lines of one sentence are judged together and each by
+    matches no family well enough, or has a word such as "Lesser" that its family's notices
+    lack. A text that denies being under a licence has no notice. Lines of one sentence are judged together and each by
     itself, and count as one notice unless several of them name a family by themselves.
     NULL and empty texts have no notice; rows that share a ``doc_id`` share their
     notices. Other columns are ignored.
@@ -308,7 +371,9 @@ def scan_licenses(docs: DataFrame, least_share: float = LEAST_SHARE) -> DataFram
         F.element_at(names, F.array_position("odds", best).cast("int")).alias("family"),
     ), "license-families")
     confirmed = (F.col("score") >= model.threshold) & (_shares_notice(F.col("family"), F.col("words")) >= least_share)
-    notices = judged.where(F.col("notice") > 0.5).select(
+    confirmed = confirmed & ~_is_turned(F.col("family"), F.col("words"))
+    denied = F.concat_ws(" ", "words").rlike(DENIAL)
+    notices = judged.where((F.col("notice") > 0.5) & ~denied).select(
         "doc_id", "run_id", "joined", "score", F.when(confirmed, F.col("family")).otherwise("unknown").alias("family")
     )
     unknown = F.col("family") == "unknown"
