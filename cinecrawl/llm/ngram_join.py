@@ -31,6 +31,9 @@ from cinecrawl.llm.groups import LocalGroups, connected_groups
 
 BLOCK_NGRAMS = 4_000_000
 BROADCAST_ROWS = 1_000_000
+# The quarter of the hash space whose n-grams come first in the global order. It is more than
+# the prefixes need, so that common n-grams, which would join most documents, stay behind them.
+FIRST_PART = np.uint64(1 << 62)
 
 AS_WRITTEN = np.arange(256, dtype=np.uint8)
 LOWERED = AS_WRITTEN.copy()
@@ -92,11 +95,6 @@ def prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes - (sizes * percent + 99) // 100 + 1
 
 
-def first_part(percent: int) -> np.uint64:
-    """The part of the hash space that comes first in the global order: about as much as the prefixes need."""
-    return np.uint64((100 - percent + 1) * (1 << 64) // 100)
-
-
 SETS = T.StructType([
     T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType()),
     T.StructField("first", T.LongType()), T.StructField("ngrams", T.ArrayType(T.LongType(), False)),
@@ -111,15 +109,13 @@ def _leading_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """
     schema = T.StructType([docs.select("doc_id").schema[0], *SETS])
 
-    leading = first_part(percent)
-
     def run(batches):
         for batch in batches:
             for part in batch_slices(batch, column=1, most_bytes=1 << 20):
                 rows = []
                 texts = part.column(1).cast(pa.large_binary()).fill_null(b"").to_pylist()
                 for grams in ngram_sets(texts, size):
-                    first = int(np.searchsorted(grams, leading))
+                    first = int(np.searchsorted(grams, FIRST_PART))
                     upto = max(first, int(prefix_length(np.int64(len(grams)), percent))) if len(grams) else 0
                     digest = hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
                     rows.append((len(grams), digest, first, grams[:upto].view(np.int64)))
