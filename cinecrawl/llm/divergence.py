@@ -18,6 +18,7 @@ tasks. All arithmetic is on whole numbers.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 
 from cinecrawl.llm.common import stored
 
+# The same result stated in DuckDB SQL over a ``documents`` view.
+REFERENCE_SQL = Path(__file__).with_name("source_divergence.sql")
 WHOLE = 1_000_000_000
 MOST_COUNTED = 300_000  # words that a task counts before it hands them on
 BLOCK_ENTRIES = 100_000

@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import random
-from pathlib import Path
 
 import duckdb
 import pytest
 
 from cinecrawl.llm import divergence
 
-SQL = Path(divergence.__file__).with_name("source_divergence.sql").read_text()
 SCHEMA = "doc_id long, text string, lang string, source string, value int, item string"
 
 
 def _stated(path):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{path}')")
-    return sorted(con.execute(SQL).fetchall())
+    return sorted(con.execute(divergence.REFERENCE_SQL.read_text()).fetchall())
 
 
 def _same(spark, path, **options):
