@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = (
     "crawl_pages", "stored_movies", "stored_actors", "stored_directors", "genre_ranges", "genre_cursors",
+    "documents",
 )
 
 

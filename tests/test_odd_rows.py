@@ -45,6 +45,9 @@ KEYS = {
     "score_refresh_by_rows": ["role", "id"],
     "stored_movies_refresh": ["id"],
     "title_versions": ["movie_id", "version"],
+    "expected_ratings": ["movie_id"],
+    "recover_title_fields": ["movie_id"],
+    "title_layouts": ["layout", "field", "place"],
 }
 
 
