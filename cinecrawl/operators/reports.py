@@ -273,7 +273,8 @@ TITLE_REPORT_FIELDS = (
 )
 
 
-def _missing(c: F.Column) -> F.Column:
+def is_missing(c: F.Column) -> F.Column:
+    """Whether an extracted value is of no use: NULL or empty."""
     return c.isNull() | (c.cast("string") == "")
 
 
@@ -283,7 +284,7 @@ def extraction_report(titles: DataFrame, profiles: DataFrame, films: DataFrame,
     title_flags = titles.select(
         F.lit("title").alias("kind"),
         F.explode(F.array(*[
-            F.struct(F.lit(f).alias("field"), _missing(F.col(f)).alias("missing")) for f in TITLE_REPORT_FIELDS
+            F.struct(F.lit(f).alias("field"), is_missing(F.col(f)).alias("missing")) for f in TITLE_REPORT_FIELDS
         ])).alias("f"),
     )
     with_titles = films.select("person_id").distinct().withColumn("has_titles", F.lit(True))
@@ -291,7 +292,7 @@ def extraction_report(titles: DataFrame, profiles: DataFrame, films: DataFrame,
     person_flags = person_rows.select(
         F.lit("person").alias("kind"),
         F.explode(F.array(
-            F.struct(F.lit("name").alias("field"), _missing(F.col("name")).alias("missing")),
+            F.struct(F.lit("name").alias("field"), is_missing(F.col("name")).alias("missing")),
             F.struct(F.lit("titles").alias("field"), F.col("has_titles").isNull().alias("missing")),
         )).alias("f"),
     )

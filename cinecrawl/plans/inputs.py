@@ -127,3 +127,15 @@ class CrawlInputs:
         return extracted.listing_fetch_fields(
             self.spark, tables.table_path(self.base_dir, "crawl_pages"), self.pages, self.site
         )
+
+    @cached_property
+    def person_fetches(self) -> DataFrame:
+        """The fields of every usable person fetch, not only the chosen one."""
+        return extracted.person_fetch_fields(
+            self.spark, tables.table_path(self.base_dir, "crawl_pages"), self.pages, self.site
+        )
+
+    @cached_property
+    def all_fetches(self) -> DataFrame:
+        """The fields of every usable title, person and listing fetch."""
+        return self.title_fetches.unionByName(self.person_fetches).unionByName(self.listing_fetches)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinecrawl.operators import catalog as cat
-from cinecrawl.operators import expected, graph, history, listings, pages, people, recovery, reports, scores, titles
+from cinecrawl.operators import (
+    breaks, effects, expected, graph, history, listings, pages, people, recovery, reports, scores, staleness, titles,
+)
 from cinecrawl.plans.inputs import CrawlInputs
 from cinecrawl.schemas import STORED_PEOPLE
 from cinecrawl.session import fresh_dir, materialize
@@ -53,6 +55,11 @@ def extraction_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.extraction_report(crawl.titles, crawl.profiles, crawl.films, crawl.links, listing_pages)
 
 
+def extraction_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The days on which a field began or ceased to be missing more often: a sign of changed markup."""
+    return breaks.extraction_breaks(CrawlInputs(spark, base_dir).all_fetches)
+
+
 def refetch_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per page: fetches, successful fetches, distinct bodies and the time span, to tune how often to recrawl."""
     return reports.refetch_stats(tables.read_pages(spark, base_dir))
@@ -288,6 +295,11 @@ def title_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.title_versions(titles.title_records(CrawlInputs(spark, base_dir).title_fetches))
 
 
+def title_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each title's record changes and how likely it is out of date, to refetch where it pays."""
+    return staleness.title_staleness(titles.title_records(CrawlInputs(spark, base_dir).title_fetches))
+
+
 def orphan_credits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored movie credits whose person has no row in that role's stored table."""
     return cat.orphan_credits(
@@ -339,6 +351,11 @@ def expected_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- people and scores -----------------------------------------------------
 
+def person_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each director and actor adds to their titles' ratings, apart from the people they work with."""
+    return effects.person_effects(CrawlInputs(spark, base_dir).titles)
+
+
 def person_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each chosen person page's id and displayed name, as shown."""
     return CrawlInputs(spark, base_dir, kinds=("person",)).profiles

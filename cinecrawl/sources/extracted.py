@@ -129,3 +129,12 @@ def listing_fetch_fields(spark: SparkSession, pages_path: str, pages: DataFrame,
         spark, "listing_fetch_fields", key,
         lambda: page_ops.parsed_fetches(pages, site, ("listing",)), page_ops.FIELDS_SCHEMA,
     )
+
+
+def person_fetch_fields(spark: SparkSession, pages_path: str, pages: DataFrame, site) -> DataFrame:
+    """Raw fields of every usable person fetch, not only the chosen one."""
+    key = fingerprint(spark, pages_path, "person_fetches", site)
+    return shared_table(
+        spark, "person_fetch_fields", key,
+        lambda: page_ops.parsed_fetches(pages, site, ("person",)), page_ops.FIELDS_SCHEMA,
+    )
