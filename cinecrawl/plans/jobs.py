@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinecrawl.functions.urls import person_id_of_href, title_id_of_href
 from cinecrawl.operators import catalog as cat
 from cinecrawl.operators import (
-    breaks, effects, expected, graph, history, listings, pages, people, recovery, reports, scores, staleness, titles,
+    breaks, effects, expected, graph, history, link_rank, listings, pages, people, recovery, reports, scores, staleness,
+    titles,
 )
 from cinecrawl.plans.inputs import CrawlInputs
 from cinecrawl.schemas import STORED_PEOPLE
@@ -579,6 +581,19 @@ def crawl_frontier(spark: SparkSession, base_dir: str) -> DataFrame:
     return frontier.groupBy("url").agg(F.min_by("reason", "priority").alias("reason"))
 
 
+def frontier_priority(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everything still to fetch with its rank in the crawl's link graph, to fetch first what matters most."""
+    crawl = CrawlInputs(spark, base_dir)
+    node = F.when(F.col("reason") == "title", title_id_of_href("url")).when(
+        F.col("reason") == "person", person_id_of_href("url")
+    )
+    frontier = materialize(crawl_frontier(spark, base_dir).withColumn("node", F.coalesce(node, "url")))
+    links = link_rank.page_links(
+        crawl.chosen.where(F.col("kind") == "listing"), crawl.links, crawl.edges, titles.movie_credits(crawl.titles), crawl.films
+    )
+    return frontier.join(link_rank.link_ranks(materialize(links), frontier), "node").select("url", "reason", "rank")
+
+
 # ---- graphs and catalog reports --------------------------------------------
 
 def _catalog(spark: SparkSession, base_dir: str) -> DataFrame:
