@@ -1,9 +1,10 @@
 """Main-text extraction from web pages by block rules in two passes.
 
-A page is cut into blocks at block-level tags. The first pass decides blocks by what
-they are part of, their share of link text, their length and their density of stop
-words. Short blocks that this leaves open take the label of the nearest decided
-neighbours in the second pass.
+A page is cut into blocks at block-level tags. The first pass decides blocks by their
+share of link text, their length and their density of stop words; what a page itself
+marks as menu, footer, advert and the like is never main text. Blocks that this leaves
+open, mostly short ones, take the label of the nearest decided neighbours in the second
+pass.
 """
 
 from __future__ import annotations
@@ -43,7 +44,9 @@ SIDE_NAMES = frozenset(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 TAG_NAME = re.compile(r"/?([a-zA-Z][a-zA-Z0-9]*)")
 
-LONG, LINKED, STOP_SHARE = 80, 0.5, 0.15
+WORD = re.compile(r"[^\W\d_]+")
+
+SHORT, LONG, LINKED, STOP_SHARE = 20, 80, 0.5, 0.15
 
 
 @dataclass
@@ -52,6 +55,7 @@ class Block:
     linked: int  # characters of link text
     side: bool  # inside a menu, footer, advert or the like
     article: bool
+    part: int  # the innermost element around it that says what its text is
 
 
 def _tags(page: str):
@@ -106,17 +110,17 @@ _LOWERED = {upper: upper + 32 for upper in range(65, 91)}
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded and white space made single."""
     found: list[Block] = []
-    open_parts: list[tuple[str, bool, bool]] = []  # name, side, article, of each and all around it
+    open_parts: list[tuple[str, bool, bool, int]] = []  # name, number; side and article also from all around it
     texts: list[str] = []
-    links, linked = 0, 0
+    links, linked, parts = 0, 0, 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(texts)).split())
         texts.clear()
         if text:
-            _, side, article = open_parts[-1] if open_parts else ("", False, False)
-            found.append(Block(text, linked, side, article))
+            _, side, article, part = open_parts[-1] if open_parts else ("", False, False, 0)
+            found.append(Block(text, linked, side, article, part))
         linked = 0
 
     counts: dict[str, int] = {}
@@ -136,13 +140,14 @@ def page_blocks(page: str) -> list[Block]:
         if name not in PARTS:
             continue
         if not closing:
-            _, side, article = open_parts[-1] if open_parts else ("", False, False)
+            _, side, article, _ = open_parts[-1] if open_parts else ("", False, False, 0)
             named = {w for m in NAMES.finditer(tag) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
             inside = name in ("article", "main") and not named & SIDE_NAMES
             side = side or name in SIDE_PARTS or (name == "header" and not article)
             side = side or (name not in ("article", "main", "body") and bool(named & SIDE_NAMES) and name != "header")
             side = side or (name == "article" and bool(named & SIDE_NAMES))
-            open_parts.append((name, side, article or inside))
+            parts += 1
+            open_parts.append((name, side, article or inside, parts))
             counts[name] = counts.get(name, 0) + 1
         elif counts.get(name):
             links = 0
@@ -155,43 +160,59 @@ def page_blocks(page: str) -> list[Block]:
     return found
 
 
+def stop_share(text: str) -> float:
+    """The share of stop words among a text's words, signs around and between them apart."""
+    words = WORD.findall(text.lower())
+    return sum(word in STOP_WORDS for word in words) / len(words) if words else 0.0
+
+
 def first_pass(block: Block) -> bool | None:
-    """True for main text, False for anything else, None for a short block that does not tell."""
-    if block.side:
+    """True for main text, False for anything else, None for a block that does not tell by itself."""
+    if block.side or (block.linked > LINKED * len(block.text) and (len(block.text) > SHORT or not block.article)):
         return False
-    if block.linked > LINKED * len(block.text):
-        return False if len(block.text) > 20 or not block.article else None
-    if block.article:
+    if len(block.text) >= 3 * LONG or (len(block.text) >= SHORT and stop_share(block.text) >= STOP_SHARE):
         return True
-    words = block.text.lower().split()
-    stops = sum(word in STOP_WORDS for word in words) / len(words)
-    if len(block.text) >= LONG:
-        return stops >= STOP_SHARE or len(block.text) >= 3 * LONG
     return None
 
 
+def _nearest(labels: list[bool | None], keys: list) -> list[set[bool]]:
+    """For each place, the labels of the nearest decided places before and after it that have its key."""
+    found: list[set[bool]] = [set() for _ in labels]
+    for places in (range(len(labels)), range(len(labels) - 1, -1, -1)):
+        last: dict = {}
+        for k in places:
+            if keys[k] in last:
+                found[k].add(last[keys[k]])
+            if labels[k] is not None:
+                last[keys[k]] = labels[k]
+    return found
+
+
+def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
+    """Labels for all blocks: an open one takes that of its nearest decided neighbours.
+
+    Neighbours within the same element count first, then those on the whole page. Between
+    text and something else, a block goes with the text if it has a stop word. Where no
+    neighbour is text, only an article's own markup makes a block text, or the lack of
+    any other text on the page.
+    """
+    inside = _nearest(labels, [block.part for block in blocks])
+    around = _nearest(labels, [0] * len(blocks))
+    bare = True not in labels and not any(block.article and not block.side for block in blocks)
+    final = []
+    for block, label, near, far in zip(blocks, labels, inside, around):
+        if label is None:
+            known = near or far
+            label = known == {True} or block.article or bare or (True in known and stop_share(block.text) > 0)
+        final.append(label)
+    return final
+
+
 def main_text(page: str | None) -> str:
     """The main text of a page: its blocks in order, joined by a space; empty for NULL or a page without any."""
     blocks = page_blocks(page or "")
-    labels = [first_pass(block) for block in blocks]
-    before, last = [], None
-    for label in labels:
-        last = label if label is not None else last
-        before.append(last)
-    after, last = [], None
-    for label in reversed(labels):
-        last = label if label is not None else last
-        after.append(last)
-    kept = []
-    for block, label, left, right in zip(blocks, labels, before, reversed(after)):
-        if label is None:
-            # Between text and something else, a block goes with the text only if it reads like text.
-            known = {side for side in (left, right) if side is not None}
-            words = block.text.lower().split()
-            label = known == {True} or (known != {False} and any(word in STOP_WORDS for word in words))
-        if label:
-            kept.append(block.text)
-    return " ".join(kept)
+    labels = second_pass(blocks, [first_pass(block) for block in blocks])
+    return " ".join(block.text for block, label in zip(blocks, labels) if label)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
