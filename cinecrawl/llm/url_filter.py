@@ -34,6 +34,11 @@ EVERYDAY = (
     "smart", "social", "sport", "star", "store", "story", "street", "studio", "super", "team", "tech", "test", "time",
     "top", "track", "travel", "video", "village", "water", "web", "wiki", "win", "work", "world",
 )
+# Everyday words with an unwanted one inside.
+HARMLESS = (
+    "adulthood", "alphabets", "downloads", "essex", "heads", "leads", "middlesex", "pokerface", "reads", "roads", "sexton",
+    "sussex", "threads", "uploads",
+)
 # Host parts that name a kind of server or domain, not its content.
 PLAIN_PARTS = ("www", "m", "com", "org", "net", "example", "html", "htm", "php")
 LONGEST_WORD = 24
@@ -97,8 +102,12 @@ def _stretches(name: Column) -> Column:
 
 
 def split_names(names: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``name, words`` for each different ``name``, split by how often words are names in ``hosts`` (``host_names``)."""
-    listed = {word: LISTED_COUNT for word in (*UNWANTED, *EVERYDAY)}
+    """``name, words`` for each different ``name``, split by how often words are names in ``hosts`` (``host_names``).
+
+    A name that known words do not fill stays whole: a word found inside an unknown name
+    may be there by chance.
+    """
+    listed = {word: LISTED_COUNT for word in (*UNWANTED, *EVERYDAY, *HARMLESS)}
     telling = [F.contains("word", F.lit(u)) for u in UNWANTED if len(u) >= 4]
     counts = stored(
         hosts.select(F.explode("host_names").alias("word")).where((F.length("word") >= 3) & ~F.greatest(*telling))
@@ -119,7 +128,8 @@ def split_names(names: DataFrame, hosts: DataFrame) -> DataFrame:
                 costs = base
                 if own is not None:
                     costs = base | {w: -math.log((listed.get(w, 0) + int(n)) / total) for w, n in zip(own, seen)}
-                words.append(segment(name, costs, unknown))
+                parts = segment(name, costs, unknown)
+                words.append(parts if all(part in costs for part in parts) else [name])
             yield pd.DataFrame({"name": frame["name"], "words": words})
 
     return stored(names.join(known, "name", "left").mapInPandas(split, "name string, words array<string>"), "url-words")
@@ -155,8 +165,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` for every row of ``pages`` (``page_id``, ``url``).
 
     ``verdict`` is the longest fitting rule's, else the classifier's; ``score`` is its
-    probability that the URL is unwanted, at least 0.9 if an unwanted word is in the host. NULL and malformed URLs have an empty host and
-    path and are allowed. Other columns are ignored.
+    probability that the URL is unwanted, at least 0.9 if an unwanted word is in the host.
+    NULL and malformed URLs have an empty host and path and are allowed. Other columns are
+    ignored.
     """
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumns(
