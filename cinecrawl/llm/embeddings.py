@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,12 +31,11 @@ CHUNK_ROWS = 4000
 MOST_PIVOTS = 2000
 
 
-def _comparable(vectors: DataFrame) -> DataFrame:
-    """Rows with a label and a vector that is finite, without nulls and not zero."""
-    usable = F.col("label").isNotNull() & F.forall(
+def _is_comparable() -> Column:
+    """Whether a row has a label and a vector that is finite, without nulls and not zero."""
+    return F.col("label").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf"))
     ) & F.exists("embedding", lambda x: x != 0)
-    return vectors.select("vec_id", "label", "embedding").where(usable)
 
 
 def _choose_pivots(classes: DataFrame, seed: int = 3) -> dict:
@@ -119,9 +118,10 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> Da
     ``least_cosine``. ``n_links`` counts the others linked directly, ``component_id`` is
     the smallest id reachable by links, and ``kept`` marks the rows with that id.
     Vectors with a NULL label, of different length, NULL, empty, zero or with a NULL or
-    non-finite component link with nothing. Other columns are ignored.
+    non-finite component link with nothing. Rows that repeat an id each give a row and
+    count as vectors of their own. Other columns are ignored.
     """
-    usable = stored(_comparable(vectors), "vectors")
+    usable = stored(vectors.select("vec_id", "label", "embedding").where(_is_comparable()), "vectors")
     classes = stored(
         usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")),
         "vector-classes",
@@ -148,12 +148,12 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> Da
         "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("root", "vec_id").alias("component_id"),
     )
-    members = usable.join(judged, ["label", "embedding"]).select(
-        F.col("vec_id").alias("member"), "n_links", "component_id"
-    )
-    rows = vectors.select("vec_id").join(members, F.col("vec_id") == F.col("member"), "left")
+    # Every row keeps its own place: ids may repeat, so rows are never matched by them.
     component = F.coalesce("component_id", "vec_id")
-    return rows.select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
+    alone = vectors.where(~F.coalesce(_is_comparable(), F.lit(False))).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.lit(None).cast("long").alias("component_id")
+    )
+    linked = usable.join(judged, ["label", "embedding"]).select("vec_id", F.col("n_links").cast("long"), "component_id")
+    return linked.unionByName(alone).select(
+        "vec_id", "n_links", component.alias("component_id"), (F.col("vec_id") == component).alias("kept")
     )
