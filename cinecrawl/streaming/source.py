@@ -9,8 +9,11 @@ from cinecrawl import schemas
 
 def read_pages_stream(spark: SparkSession, folder: str, pattern: str = "crawl_pages*.parquet",
                       fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pages as a stream with the fixed crawl schema; only files matching ``pattern`` are read."""
-    reader = spark.readStream.schema(schemas.CRAWL_PAGES).option("pathGlobFilter", pattern)
+    """Pages as a stream with the fixed crawl schema, from what matches ``pattern`` in ``folder``.
+
+    A match may be one file or a table folder of part files with any names.
+    """
+    reader = spark.readStream.schema(schemas.CRAWL_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.format(fmt).load(folder)
+    return reader.format(fmt).load(f"{folder.rstrip('/')}/{pattern}")

@@ -15,7 +15,7 @@ import pytest
 
 from cinecrawl.operators import pages as page_ops
 from cinecrawl.operators import scores
-from cinecrawl.plans import jobs
+from cinecrawl.plans import jobs, streams
 from cinecrawl.plans.inputs import CrawlInputs
 from cinecrawl.sources import tables
 from cinecrawl.streaming import jobs as stream_jobs
@@ -109,6 +109,26 @@ def test_stream_quarantine_equals_batch(spark, small_dir, split_crawl, tmp_path)
     assert rows_of(got, want.columns) == rows_of(want)
 
 
+@pytest.fixture(scope="module")
+def parts_dir(small_dir, tmp_path_factory):
+    """The smallest tables with ``crawl_pages.parquet`` as a folder of part files."""
+    folder = tmp_path_factory.mktemp("page-parts")
+    pages = folder / "crawl_pages.parquet"
+    pages.mkdir()
+    table = pq.read_table(os.path.join(small_dir, "crawl_pages.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), pages / "part-0.parquet")
+    pq.write_table(table.slice(half), pages / "part-1.parquet")
+    pq.write_table(pq.read_table(os.path.join(small_dir, "stored_movies.parquet")), folder / "stored_movies.parquet")
+    return str(folder)
+
+
+def test_catalog_stream_reads_a_folder_of_parts(spark, small_dir, parts_dir):
+    got = streams.catalog_stream_ingest(spark, parts_dir)
+    want = CrawlInputs(spark, small_dir, kinds=("title", "listing")).catalog
+    assert rows_of(got, want.columns) == rows_of(want)
+
+
 def test_batch_catalog_job_returns_the_written_catalog(spark, small_dir):
     movies = jobs.movie_catalog_build(spark, small_dir)
     want = CrawlInputs(spark, small_dir, kinds=("title", "listing")).catalog
