@@ -141,6 +141,13 @@ def test_dedupe_stream_reads_a_folder_of_parts(spark, small_dir, parts_dir):
     assert rows_of(got, want.columns) == rows_of(want)
 
 
+def test_hourly_stream_reads_a_folder_of_parts(spark, small_dir, parts_dir):
+    got = streams.stream_hourly_fetches(spark, parts_dir)
+    want = streams.stream_hourly_fetches(spark, small_dir)
+    assert rows_of(got) == rows_of(want)
+    assert sum(r.fetches for r in got.collect()) == tables.read_pages(spark, small_dir).count()
+
+
 def test_batch_catalog_job_returns_the_written_catalog(spark, small_dir):
     movies = jobs.movie_catalog_build(spark, small_dir)
     want = CrawlInputs(spark, small_dir, kinds=("title", "listing")).catalog
