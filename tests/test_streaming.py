@@ -148,6 +148,13 @@ def test_hourly_stream_reads_a_folder_of_parts(spark, small_dir, parts_dir):
     assert sum(r.fetches for r in got.collect()) == tables.read_pages(spark, small_dir).count()
 
 
+def test_ratings_stream_reads_a_folder_of_parts(spark, small_dir, parts_dir):
+    got = streams.stream_latest_ratings(spark, parts_dir)
+    rated = CrawlInputs(spark, small_dir).fetch_ratings.where("score IS NOT NULL")
+    assert {r.movie_id for r in got.collect()} == {r.movie_id for r in rated.collect()}
+    assert rows_of(got) == rows_of(streams.stream_latest_ratings(spark, small_dir))
+
+
 def test_batch_catalog_job_returns_the_written_catalog(spark, small_dir):
     movies = jobs.movie_catalog_build(spark, small_dir)
     want = CrawlInputs(spark, small_dir, kinds=("title", "listing")).catalog
