@@ -155,6 +155,12 @@ def test_ratings_stream_reads_a_folder_of_parts(spark, small_dir, parts_dir):
     assert rows_of(got) == rows_of(streams.stream_latest_ratings(spark, small_dir))
 
 
+def test_quarantine_stream_reads_a_folder_of_parts(spark, small_dir, parts_dir):
+    got = streams.stream_page_quarantine(spark, parts_dir)
+    want = page_ops.page_quarantine(tables.read_pages(spark, small_dir))
+    assert rows_of(got, want.columns) == rows_of(want)
+
+
 def test_batch_catalog_job_returns_the_written_catalog(spark, small_dir):
     movies = jobs.movie_catalog_build(spark, small_dir)
     want = CrawlInputs(spark, small_dir, kinds=("title", "listing")).catalog
