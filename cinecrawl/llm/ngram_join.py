@@ -31,6 +31,8 @@ from cinecrawl.llm.groups import LocalGroups, connected_groups
 
 BLOCK_NGRAMS = 4_000_000
 BROADCAST_ROWS = 1_000_000
+# Bytes of text hashed at once; hashing takes about forty times as much memory.
+HASHED_BYTES = 1 << 20
 # The quarter of the hash space whose n-grams come first in the global order. It is more than
 # the prefixes need, so that common n-grams, which would join most documents, stay behind them.
 FIRST_PART = np.uint64(1 << 62)
@@ -71,6 +73,18 @@ def ngram_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
 
     A text with fewer words than ``size`` is one n-gram, one without words has none.
     """
+    found, first = [], 0
+    while first < len(texts):
+        last, taken = first + 1, len(texts[first])
+        while last < len(texts) and taken + len(texts[last]) <= HASHED_BYTES:
+            taken += len(texts[last])
+            last += 1
+        found += _hashed_sets(texts[first:last], size)
+        first = last
+    return found
+
+
+def _hashed_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
     words, starts = word_hashes(np.frombuffer(b" ".join(texts), dtype=np.uint8))
     offsets = np.cumsum([0, *[len(t) + 1 for t in texts]])
     bounds = np.searchsorted(starts, offsets)
@@ -196,17 +210,35 @@ def prefix_tree(sets: list[np.ndarray], sizes: np.ndarray) -> Branch:
     return root[0]
 
 
+def _shared_ngrams(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams in more than one set, sorted, and the rank of each, commonest first."""
+    every = np.concatenate(sets)
+    every.sort()
+    starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[: len(every)])
+    counts = np.diff(starts, append=len(every))
+    shared, counts = every[starts[counts > 1]], counts[counts > 1]
+    rank = np.empty(len(shared), dtype=np.int64)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(shared))
+    return shared, rank
+
+
+def _ranks(ngrams: np.ndarray, shared: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The sorted ranks of those of a set's n-grams that are in ``shared``."""
+    if not len(shared):
+        return rank
+    at = np.minimum(np.searchsorted(shared, ngrams), len(shared) - 1)
+    return np.sort(rank[at[shared[at] == ngrams]])
+
+
 def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> np.ndarray:
     """The group label of each set; sets that share ``percent`` of their union are in one group.
 
     With ``side`` given (0 or 1 for each set), only pairs of different sides are compared.
     """
     full = np.array([len(s) for s in sets], dtype=np.int64)
-    every, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # Commonest first; what only one set has cannot overlap and only counts in its size.
-    rank = np.empty(len(every), dtype=np.int64)
-    rank[np.argsort(-counts, kind="stable")] = np.arange(len(every))
-    ranked = [np.sort(rank[c[counts[c] > 1]]) for c in np.split(codes, np.cumsum(full)[:-1])]
+    # What only one set has cannot overlap and only counts in its size.
+    shared = _shared_ngrams(sets)
+    ranked = [_ranks(s, *shared) for s in sets]
     order = sorted(range(len(sets)), key=lambda k: ranked[k].astype(">u4").tobytes())
     if side is not None:
         order.sort(key=lambda k: side[k])
@@ -215,7 +247,7 @@ def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
     groups = LocalGroups(len(sets))
     if in_tree and len(sets) > 1:
         tree = prefix_tree(ranked[:in_tree], sizes[:in_tree])
-        present = np.zeros(int((counts > 1).sum()) + 1, dtype=bool)
+        present = np.zeros(len(shared[0]) + 1, dtype=bool)
         for probe in range(in_tree if side is not None else 1, len(sets)):
             present[ranked[probe]] = True
             upto = min(probe, in_tree)  # a set is compared with those before it
