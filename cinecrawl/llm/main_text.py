@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinecrawl.llm.common import batch_slices
+from cinecrawl.functions.batches import batch_slices
 
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(

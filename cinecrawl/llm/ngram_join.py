@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinecrawl.llm.common import batch_slices, stored
+from cinecrawl.functions.batches import batch_slices
+from cinecrawl.llm.common import stored
 from cinecrawl.llm.groups import LocalGroups, connected_groups
 
 BLOCK_NGRAMS = 4_000_000

@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinecrawl.llm.common import batch_slices, stored
+from cinecrawl.functions.batches import batch_slices
+from cinecrawl.llm.common import stored
 from cinecrawl.llm.ngram_join import AS_WRITTEN, mixed, word_hashes
 
 KMER = 7

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinecrawl.functions import html_places
+from cinecrawl.functions import batches, html_places
 from cinecrawl.functions.fields import (
     aspect_ratio_value, clean_name, gross_value, runtime_minutes, score_value, year_value,
 )
@@ -24,6 +24,7 @@ from cinecrawl.session import write_and_read
 from cinecrawl.site import DEFAULT_SITE, Site
 
 cloudpickle.register_pickle_by_value(html_places)
+cloudpickle.register_pickle_by_value(batches)
 
 TEXT_FIELDS = {
     "name": clean_name, "score": score_value, "release_year": year_value, "gross": gross_value,
