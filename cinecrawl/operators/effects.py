@@ -65,10 +65,11 @@ def person_effects(titles: DataFrame, penalty: float = PENALTY, precision: float
     spread = now["spread"]
     # No effect is further from the solution than the length of what is left, over the penalty.
     while sqrt(now["error"]) > penalty * precision:
-        others = state.select(F.col("person").alias("other"), F.col("step").alias("other_step"))
+        # Merge joins: a broadcast would send everyone's step through the driver in each round.
+        others = state.select(F.col("person").alias("other"), F.col("step").alias("other_step")).hint("merge")
         pulled = shared.join(others, "other").groupBy("person").agg(F.sum(F.col("together") * F.col("other_step")).alias("pulled"))
         pull = F.col("pulled") + penalty * F.col("step") - F.col("titles") * (spread / number)
-        state = write_and_read(state.join(pulled, "person").withColumn("pull", pull).drop("pulled"), "effects")
+        state = write_and_read(state.join(pulled.hint("merge"), "person").withColumn("pull", pull).drop("pulled"), "effects")
         length = now["slope"] / sums(state, along=F.col("step") * F.col("pull"))["along"]
         state = state.withColumn("effect", F.col("effect") + length * F.col("step")).withColumn(
             "left", F.col("left") - length * F.col("pull")

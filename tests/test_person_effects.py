@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinecrawl.operators import effects
 from cinecrawl.operators.effects import person_effects
 from cinecrawl.plans.inputs import CrawlInputs
 
@@ -72,3 +73,20 @@ def test_without_titles_or_credits(spark):
         "*", *[F.lit(None).cast("string").alias(c) for c in PEOPLE]
     )
     assert person_effects(alone).collect() == []
+
+
+def test_rounds_send_no_table_through_the_driver(spark, monkeypatch, request):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    plans, write = [], effects.write_and_read
+
+    def noted(frame, label):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return write(frame, label)
+
+    monkeypatch.setattr(effects, "write_and_read", noted)
+    titles = spark.createDataFrame([("a", 8.0, "x", "y", None, None), ("b", 5.0, "x", "z", None, None)], SCHEMA.replace("decimal(3,1)", "double"))
+    assert person_effects(titles).count() == 3
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
