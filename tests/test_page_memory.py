@@ -31,3 +31,16 @@ def test_a_large_batch_is_parsed_in_pieces(parse):
     tracemalloc.stop()
     assert rows == 800
     assert peak < 20 << 20
+
+
+def test_a_long_filmography_is_read_without_a_tree():
+    # Made-up person page that lists 20,000 titles.
+    rows = "".join(f'<div class="row"><b><a href="/title/tt{k:07}/">T</a></b><br></div>' for k in range(20_000))
+    html = f'<span class="itemprop">Jo</span><div>{rows}</div><div id="filmo-head-director"></div><div>{rows}</div>'
+    tracemalloc.start()
+    fields = html_fields.page_fields("person", html)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert fields["person_name"] == "Jo"
+    assert fields["directed_hrefs"] == [f"/title/tt{k:07}/" for k in range(20_000)]
+    assert peak < 4 * len(html)
