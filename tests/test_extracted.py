@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinecrawl.operators import pages as page_ops
 from cinecrawl.plans.inputs import CrawlInputs
+from cinecrawl.session import LEAST_SCANS
 from cinecrawl.sources import extracted, tables
 from tests.compare import _norm
 
@@ -52,3 +56,20 @@ def test_chosen_pages_equal_dedupe(spark, small_dir):
         "kind IN ('title', 'person', 'listing')"
     ).select(*chosen.columns)
     assert rows_of(chosen) == rows_of(direct)
+
+
+def test_a_shared_table_is_built_in_short_tasks(spark, tmp_path):
+    path = str(tmp_path / "rows.parquet")
+    pq.write_table(pa.table({"n": list(range(40_000))}), path, row_group_size=1000)
+    spark.conf.set("spark.sql.files.openCostInBytes", "4096")
+    try:
+        table = extracted.shared_table(
+            spark, "short_tasks", tmp_path.name,
+            lambda: spark.read.parquet(path).where("n >= 0").select(F.spark_partition_id().alias("task")),
+            T.StructType([T.StructField("task", T.IntegerType())]),
+        )
+        assert table.count() == 40_000
+        assert table.groupBy("task").count().agg(F.max("count")).first()[0] <= 2000
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert spark.conf.get(LEAST_SCANS, None) is None
