@@ -20,7 +20,7 @@ from cinecrawl.functions.urls import person_id_of_href
 from cinecrawl.operators.catalog import read_stored_catalog
 from cinecrawl.operators.pages import usable_fetches
 from cinecrawl.schemas import CATALOG, TITLE_COLUMNS
-from cinecrawl.session import short_scan_tasks, write_and_read
+from cinecrawl.session import short_scan_tasks, small_arrow_batches, write_and_read
 from cinecrawl.site import DEFAULT_SITE, Site
 
 cloudpickle.register_pickle_by_value(html_places)
@@ -126,7 +126,7 @@ def layout_report(places: DataFrame, reliable: DataFrame, stored_movies: DataFra
 
 def recover_titles(pages: DataFrame, stored_movies: DataFrame, site: Site = DEFAULT_SITE) -> tuple[DataFrame, DataFrame]:
     """The typed record of every title page, and the report on the layouts it was read from."""
-    with short_scan_tasks(pages.sparkSession):
+    with short_scan_tasks(pages.sparkSession), small_arrow_batches(pages.sparkSession):
         places = write_and_read(title_places(pages, site), "title_places")
     reliable = write_and_read(reliable_places(field_places(places, stored_movies)), "reliable_places")
     return recovered_titles(places, reliable), layout_report(places, reliable, stored_movies)

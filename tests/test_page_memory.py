@@ -6,8 +6,12 @@ import tracemalloc
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
 from cinecrawl.functions import html_fields, html_places
+from cinecrawl.session import BATCH_BYTES
+from cinecrawl.sources import extracted
+from cinecrawl.streaming.output import run_available
 
 
 def _batch(pages: int) -> pa.RecordBatch:
@@ -57,3 +61,29 @@ def test_choosing_the_earliest_fetches_copies_no_long_page():
         assert pa.total_allocated_bytes() - before < 1 << 20
         kept += part.column("page_id").to_pylist()
     assert kept == [1, 3]
+
+
+def _batch_sizes(batches):
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+
+SIZES = T.StructType([T.StructField("rows", T.LongType()), T.StructField("size", T.LongType())])
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_workers_get_a_few_mb_of_pages_at_a_time(spark, tmp_path, streamed):
+    # Made-up pages of 50 KB.
+    pages, out = str(tmp_path / "pages"), str(tmp_path / "sizes")
+    spark.range(400, numPartitions=1).selectExpr("id", "repeat(char(97 + id % 26), 50000) AS html").write.parquet(pages)
+    before = spark.conf.get(BATCH_BYTES)
+    if streamed:
+        sizes = spark.readStream.schema("id long, html string").parquet(pages).mapInArrow(_batch_sizes, SIZES)
+        run_available(sizes.writeStream.format("parquet").option("path", out), str(tmp_path / "checkpoint"))
+        found = spark.read.parquet(out).collect()
+    else:
+        sizes = spark.read.parquet(pages).mapInArrow(_batch_sizes, SIZES)
+        found = extracted.shared_table(spark, "batch_sizes", tmp_path.name, lambda: sizes, SIZES).collect()
+    assert sum(r["rows"] for r in found) == 400
+    assert max(r["size"] for r in found) < 5 << 20
+    assert spark.conf.get(BATCH_BYTES) == before
