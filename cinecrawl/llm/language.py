@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinecrawl.functions.batches import batch_slices
 from cinecrawl.llm.common import sample_per_class
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
 GRAM_SIZES = (2, 3, 4)
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 # Short texts count as if they had so many more subwords of usual familiarity.
 USUAL_SUBWORDS = 30
 
@@ -277,14 +278,14 @@ PREDICTION = T.StructType([
 ])
 
 
-def _predict_batch(model: LanguageModel, batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    texts = batch.column(batch.schema.get_field_index("text")).cast(pa.large_binary()).fill_null(b"")
+def _predicted(model: LanguageModel, texts: pa.Array, has_letter: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, dtype=np.uint8)
     scores, familiarity = judged_texts(model, data, offsets)
     sure = probabilities(scores, model.temperature)
-    lettered = np.asarray(batch.column(batch.schema.get_field_index("has_letter")).to_pylist(), dtype=bool)
+    lettered = has_letter.to_numpy(zero_copy_only=False)
     best, score = sure.argmax(axis=1), np.where(lettered, sure.max(axis=1), 0.0)
     names = np.where(lettered, np.array(model.languages, dtype=object)[best], UNDETERMINED)
     return pa.array(names, pa.string()), score, lettered & (familiarity >= model.threshold)
@@ -302,26 +303,32 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            names, score, accepted = _predict_batch(shared.value, batch)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), names, pa.array(score), pa.array(accepted)],
-                names=["doc_id", "lang_pred", "score", "accepted"],
-            )
+            for part in batch_slices(batch, column=1):
+                names, score, accepted = _predicted(shared.value, part.column(1), part.column(2))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), names, pa.array(score), pa.array(accepted)],
+                    names=["doc_id", "lang_pred", "score", "accepted"],
+                )
 
     schema = T.StructType([docs.select("doc_id").schema[0], *PREDICTION.fields])
     return docs.select("doc_id", "text", lettered.alias("has_letter")).mapInArrow(run, schema)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose language the model accepts, all columns as they were."""
+    """The rows of ``docs`` whose language the model accepts, all columns as they were.
+
+    Each text goes to the Python workers once, inside its row, and is judged a few MB at a time.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    carried = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    text = docs.columns.index("text")
     lettered = F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False))
-    packed = docs.select(carried, docs["text"].alias("text"), lettered.alias("has_letter"))
+    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), lettered.alias("has_letter"))
 
     def run(batches):
         for batch in batches:
-            _, _, accepted = _predict_batch(shared.value, batch)
-            yield pa.RecordBatch.from_arrays([batch.column(0)], names=["row"]).filter(pa.array(accepted))
+            whole = pa.RecordBatch.from_arrays([*batch.columns, batch.column(0).field(text)], names=["row", "has_letter", "text"])
+            for part in batch_slices(whole, column=2):
+                _, _, accepted = _predicted(shared.value, part.column(2), part.column(1))
+                yield part.select(["row"]).filter(pa.array(accepted))
 
     return packed.mapInArrow(run, packed.select("row").schema).select("row.*")
