@@ -9,9 +9,9 @@ text. A merge ``u v -> w`` adds one gadget:
 * an arc w bridges it. It can be taken wherever u could, and leads to a state that
   starts with the exits the state after v had at that moment.
 
-A word has one accepted path. It is found from left to right: a second automaton, over
-letters, names the tokens that end at each position, and one of them may follow the path
-up to its start.
+A word has one accepted path, and so has each of its endings. It is found from right to
+left: a second automaton, over letters, names the longest token that ends at each
+position, and that or a shorter one leads into the path from there on.
 Whether an arc leaves a state is looked up in a transition table; rows of that table
 fill as words need them, since a table of all pairs of tokens would hold billions of
 cells. Decoding emits the labels of the arcs.
@@ -35,7 +35,13 @@ from cinecrawl.functions.batches import batch_slices
 
 SPACE = r"\t-\r \x85\p{Z}"
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
-CACHED_WORDS = 50_000
+# White space to str.split(), but symbols to a vocabulary.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+RUNS = regex.compile(rf"[^{SPACE}]+")
+# Runs of up to LONGEST_CACHED characters are kept encoded: about 40 MB in a Python worker.
+CACHED_RUNS = 150_000
+LONGEST_CACHED = 40
+MOST_CELLS = 500_000
 # Closes a word in the letter automaton; no byte is written as this character.
 END = "\n"
 
@@ -56,9 +62,13 @@ class MergeAutomaton:
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str):
         self.word_end = word_end
         self.matcher = ahocorasick.Automaton()
-        for label, number in vocabulary.items():
+        # Each token with its length and the next shorter one that ends in the same letters.
+        arcs: dict[str, tuple] = {}
+        for label, number in sorted(vocabulary.items(), key=lambda item: len(item[0].removesuffix(word_end))):
             letters = label.removesuffix(word_end) + END if word_end and label.endswith(word_end) else label
-            self.matcher.add_word(letters, (number, len(letters)))
+            shorter = next((arcs[letters[k:]] for k in range(1, len(letters)) if letters[k:] in arcs), None)
+            arcs[letters] = number, len(letters), shorter
+            self.matcher.add_word(letters, arcs[letters])
         self.matcher.make_automaton()
         self.labels = {number: label for label, number in vocabulary.items()}
         self.closed: dict[tuple[int, int], int] = {}
@@ -95,29 +105,32 @@ class MergeAutomaton:
 
     def encode_word(self, letters: str) -> list[int]:
         """Token ids of one word, given in the vocabulary's byte letters."""
-        size, table = len(letters), self.table
-        closed = letters + END if self.word_end else letters
-        tokens, starts = [0] * (size + 1), [0] * (size + 1)  # the token that ends at each position, and its start
-        found = 0
-        # The tokens that end at each position, in order; one of them may follow the path up to its start.
-        for last, (token, length) in self.matcher.iter(closed):
-            end = last + 1 if last < size else size
-            if end == found or (end == size and last + 1 < len(closed)):
-                continue
-            start = last + 1 - length
-            if start:
-                cell = tokens[start] << 20 | token
+        closed, table = letters + END if self.word_end else letters, self.table
+        longest = [None] * len(closed)  # the longest token that ends at each letter; the matcher names it first
+        for last, arc in self.matcher.iter(closed):
+            if longest[last] is None:
+                longest[last] = arc
+        at, path = len(closed) - 1, []
+        arc, after = longest[at], None
+        while True:
+            if after is not None:
+                cell = arc[0] << 20 | after
                 follows = table.get(cell)
                 if follows is None:
-                    follows = table[cell] = self._derive(tokens[start], token)
+                    follows = table[cell] = self._derive(arc[0], after)
                 if not follows:
+                    arc = arc[2]
+                    while arc is None:  # no token leads here, so the one taken last was wrong
+                        _, length, arc = path.pop()
+                        at += length
+                    after = path[-1][0] if path else None
                     continue
-            tokens[end], starts[end], found = token, start, end
-        path, at = [], size
-        while at > 0:
-            path.append(tokens[at])
-            at = starts[at]
-        return path[::-1]
+            path.append(arc)
+            after = arc[0]
+            at -= arc[1]
+            if at < 0:
+                return [arc[0] for arc in reversed(path)]
+            arc = longest[at]
 
 
 class Tokenizer:
@@ -133,45 +146,54 @@ class Tokenizer:
         names = sorted(self.special, key=len, reverse=True)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.letters = byte_letters()
-        # Encoded words: when the newer half is full it replaces the older, so words in use stay.
-        self.words: dict[str, tuple[tuple[int, ...], str]] = {}
-        self.older: dict[str, tuple[tuple[int, ...], str]] = {}
-
-    def _word(self, word: str) -> tuple[tuple[int, ...], str]:
-        found = self.older.get(word)
-        if found is None:
-            plain = word.isascii() and word.isprintable()  # such characters stand for themselves
-            letters = word if plain else "".join([self.letters[b] for b in word.encode("utf-8", "replace")])
-            ids = tuple(self.automaton.encode_word(letters))
-            found = ids, self.decode(ids)
-        if len(self.words) >= CACHED_WORDS:
-            self.older, self.words = self.words, {}
-            if len(self.automaton.table) > 10 * CACHED_WORDS:
+        # Encoded runs: when the newer half is full it replaces the older, so runs in use stay.
+        self.newer: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
+
+    def _word(self, word: str) -> tuple[int, ...]:
+        plain = word.isascii() and word.isprintable()  # such characters stand for themselves
+        letters = word if plain else "".join([self.letters[b] for b in word.encode("utf-8", "replace")])
+        return tuple(self.automaton.encode_word(letters))
+
+    def _run(self, run: str) -> tuple[int, ...]:
+        """Token ids of a run of characters without white space: one word, or several with their symbols."""
+        ids = self.older.get(run)
+        if ids is None:
+            pieces = [run] if run.isascii() and run.isalpha() else PIECES.findall(run)
+            ids = self._word(run) if len(pieces) == 1 else tuple(self._joined(pieces))
+        if len(run) > LONGEST_CACHED:
+            return ids
+        if len(self.newer) >= CACHED_RUNS:
+            self.older, self.newer = self.newer, {}
+            if len(self.automaton.table) > MOST_CELLS:
                 self.automaton.table.clear()
-        self.words[word] = found
-        return found
+        self.newer[run] = ids
+        return ids
+
+    def _joined(self, runs: list[str]) -> list[int]:
+        known, encoded = self.newer.get, self._run
+        return list(chain.from_iterable([known(run) or encoded(run) for run in runs]))
 
-    def _pieces(self, text: str) -> list[tuple[tuple[int, ...], str]]:
+    def _plain(self, text: str) -> list[int]:
+        """Token ids of a text without special tokens."""
         if not text.isascii():
             # Letters are lowered one by one, so a final sigma is not treated apart.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        known, word = self.words.get, self._word
-        return [known(piece) or word(piece) for piece in PIECES.findall(text.lower())]
+        text = text.lower()
+        return self._joined(RUNS.findall(text) if any(mark in text for mark in SEPARATORS) else text.split())
 
     def encode(self, text: str) -> tuple[list[int], str]:
         """Token ids of a text, and the text they decode to."""
         if self.split_special and "<" in text:
-            found = []
-            for k, part in enumerate(self.split_special.split(text)):
-                found += [((self.special[part],), part)] if k % 2 else self._pieces(part)
+            parts = self.split_special.split(text)
+            ids = [i for k, part in enumerate(parts) for i in ([self.special[part]] if k % 2 else self._plain(part))]
         else:
-            found = self._pieces(text)
-        return list(chain.from_iterable([f[0] for f in found])), " ".join([f[1] for f in found])
+            ids = self._plain(text)
+        return ids, self.decode(ids)
 
     def decode(self, ids) -> str:
         """The labels of the tokens, joined by spaces."""
-        labels = self.automaton.labels
-        return " ".join([labels[i] for i in ids])
+        return " ".join(map(self.automaton.labels.__getitem__, ids))
 
 
 @lru_cache(maxsize=1)
